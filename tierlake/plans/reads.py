@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.parse import ID_PATTERN, text_id
+from tierlake.operators.profile import schema_drift
 from tierlake.plans.tables import hot, hot_store, lake
 from tierlake.sources.files import parquet_scan as read_parquet
 from tierlake.sources.store import Store, quorum_read_level
@@ -153,3 +154,15 @@ def consistent_remote_read(
     """
     level = quorum_read_level(replication_factor, write_level)
     return remote_store(data_dir, consistency=level).table(spark, "user_sessions")
+
+
+def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare hot and lake schemas of sessions and of transactions, column by column."""
+    pairs = {
+        "sessions": (hot(spark, data_dir, "user_sessions").schema, lake(spark, data_dir, "lake_sessions").schema),
+        "transactions": (
+            hot(spark, data_dir, "user_transactions").schema,
+            lake(spark, data_dir, "archived_transactions").schema,
+        ),
+    }
+    return schema_drift(spark, pairs)

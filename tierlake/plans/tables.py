@@ -8,7 +8,7 @@ keyed store would be; the lake tables are plain Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.parse import text_amount, text_id, text_instant
@@ -46,30 +46,40 @@ def lake(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def session_parsers() -> dict[str, Column]:
+    """Typed expression for each column of the session export."""
+    return {
+        "user_id": text_id("user_id"),
+        "session_date": text_instant("session_date"),
+        "ip_address": F.col("ip_address"),
+        "mac_address": F.col("mac_address"),
+        "session_end": text_instant("session_end"),
+        "session_id": text_id("session_id"),
+        "session_start": text_instant("session_start"),
+        "user_agent": F.col("user_agent"),
+    }
+
+
+def transaction_parsers() -> dict[str, Column]:
+    """Typed expression for each column of the transaction export."""
+    return {
+        "user_id": text_id("user_id"),
+        "transaction_date": text_instant("transaction_date"),
+        "amount": text_amount("amount"),
+        "merchant": F.col("merchant"),
+        "session_id": text_id("session_id"),
+        "transaction_id": text_id("transaction_id"),
+    }
+
+
 def typed_lake_sessions(lake_sessions: DataFrame) -> DataFrame:
     """The all-string session export with ids and times typed; junk reads NULL."""
-    return lake_sessions.select(
-        text_id("user_id").alias("user_id"),
-        text_instant("session_date").alias("session_date"),
-        F.col("ip_address"),
-        F.col("mac_address"),
-        text_instant("session_end").alias("session_end"),
-        text_id("session_id").alias("session_id"),
-        text_instant("session_start").alias("session_start"),
-        F.col("user_agent"),
-    )
+    return lake_sessions.select(*[e.alias(c) for c, e in session_parsers().items()])
 
 
 def typed_lake_transactions(lake_transactions: DataFrame) -> DataFrame:
     """The all-string transaction export typed; junk reads NULL."""
-    return lake_transactions.select(
-        text_id("user_id").alias("user_id"),
-        text_instant("transaction_date").alias("transaction_date"),
-        text_amount("amount").alias("amount"),
-        F.col("merchant"),
-        text_id("session_id").alias("session_id"),
-        text_id("transaction_id").alias("transaction_id"),
-    )
+    return lake_transactions.select(*[e.alias(c) for c, e in transaction_parsers().items()])
 
 
 def keys_present(*cols: str):
