@@ -1,0 +1,54 @@
+"""Each job against its plain-SQL statement, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.conftest import assert_same_rows, duckdb_rows
+from tierlake.plans import joins, kv, landing, lifecycle, reads, tiers
+
+CASES = [
+    ("key_filter", reads.key_filter, reads.KEY_FILTER_SQL),
+    ("day_filter", reads.day_filter, reads.DAY_FILTER_SQL),
+    ("key_limit", reads.key_limit, reads.KEY_LIMIT_SQL),
+    ("coerced_filter", reads.coerced_filter, reads.COERCED_FILTER_SQL),
+    ("lake_user_lookup", reads.lake_user_lookup, reads.LAKE_USER_LOOKUP_REFERENCE_SQL),
+    ("hot_hot_join", joins.hot_hot_join, joins.HOT_HOT_JOIN_SQL),
+    ("colocated_hot_join", joins.colocated_hot_join, joins.HOT_HOT_JOIN_SQL),
+    ("cross_cluster_join", joins.cross_cluster_join, joins.HOT_HOT_JOIN_SQL),
+    ("lake_lake_join", joins.lake_lake_join, joins.LAKE_LAKE_JOIN_SQL),
+    ("join_report", joins.join_report, joins.LAKE_LAKE_JOIN_SQL),
+    ("hot_lake_join", joins.hot_lake_join, joins.HOT_LAKE_JOIN_SQL),
+    ("typed_transaction_landing", landing.typed_transaction_landing, landing.TYPED_TRANSACTION_LANDING_SQL),
+    ("landing_quarantine", landing.landing_quarantine, landing.LANDING_QUARANTINE_SQL),
+    ("typed_session_landing", landing.typed_session_landing, landing.TYPED_SESSION_LANDING_SQL),
+    ("landing_profile", landing.landing_profile, landing.LANDING_PROFILE_SQL),
+    ("ttl_expire", lifecycle.ttl_expire, lifecycle.TTL_EXPIRE_SQL),
+    ("ttl_expire_columns", lifecycle.ttl_expire_columns, lifecycle.TTL_EXPIRE_COLUMNS_SQL),
+    ("expiring_unarchived", lifecycle.expiring_unarchived, lifecycle.EXPIRING_UNARCHIVED_SQL),
+    ("late_row_merge", lifecycle.late_row_merge, lifecycle.LATE_ROW_MERGE_SQL),
+    ("archive_completed", lifecycle.archive_completed, lifecycle.ARCHIVE_COMPLETED_SQL),
+    ("offload_restart", lifecycle.offload_restart, lifecycle.OFFLOAD_RESTART_SQL),
+    ("tier_union_transactions", tiers.tier_union_transactions, tiers.TIER_UNION_TRANSACTIONS_SQL),
+    ("daily_tier_totals", tiers.daily_tier_totals, tiers.DAILY_TIER_TOTALS_SQL),
+    ("session_totals", tiers.session_totals, tiers.SESSION_TOTALS_SQL),
+    ("lake_dedupe", tiers.lake_dedupe, tiers.LAKE_DEDUPE_SQL),
+    ("tier_reconcile", tiers.tier_reconcile, tiers.TIER_RECONCILE_SQL),
+    ("compaction_summary", tiers.compaction_summary, tiers.COMPACTION_SUMMARY_SQL),
+    ("device_sharing_report", tiers.device_sharing_report, tiers.DEVICE_SHARING_REPORT_SQL),
+    ("latest_sessions_per_user", tiers.latest_sessions_per_user, tiers.LATEST_SESSIONS_PER_USER_SQL),
+    ("session_enrichment", tiers.session_enrichment, tiers.SESSION_ENRICHMENT_SQL),
+    ("orphan_transactions", tiers.orphan_transactions, tiers.ORPHAN_TRANSACTIONS_SQL),
+    ("tier_union", tiers.tier_union, tiers.TIER_UNION_SQL),
+    ("user_timeline", tiers.user_timeline, tiers.USER_TIMELINE_SQL),
+    ("upsert_batch_settle", kv.upsert_batch_settle, kv.UPSERT_BATCH_SETTLE_SQL),
+    ("keyed_table_write", kv.keyed_table_write, kv.KEYED_TABLE_WRITE_SQL),
+    ("kv_state_as_of", kv.kv_state_as_of, kv.KV_STATE_AS_OF_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, name, job, sql, folder):
+    data_dir = str(data_root / folder)
+    assert_same_rows(job(spark, data_dir), duckdb_rows(data_dir, sql))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.parse import text_id
+from tierlake.functions.sql_rules import sql_id
 from tierlake.operators.joins import filtered_key_join, key_join, schema_merge_join as merge_join
 from tierlake.operators.unions import union_strict as union_by_position
 from tierlake.plans.reads import remote_store
@@ -130,3 +131,30 @@ def schema_merge_join(spark: SparkSession, data_dir: str, user_id: int = 1) -> D
         F.col("user_id") == uid
     )
     return merge_join(hot_sessions, lake_sessions)
+
+
+# Reference SQL: what the jobs above return, over the tables by their own names.
+HOT_HOT_JOIN_SQL = """
+SELECT coalesce(t.user_id, s.user_id) AS user_id, coalesce(t.session_id, s.session_id) AS session_id,
+       t.transaction_id, t.transaction_day, t.transaction_date, t.amount, t.merchant, t.status, t.written_at,
+       t.ttl_seconds, s.session_date, s.ip_address, s.mac_address, s.session_end, s.session_start,
+       s.user_agent, s.app_version
+FROM user_transactions t FULL JOIN user_sessions s ON t.user_id = s.user_id AND t.session_id = s.session_id
+"""
+
+LAKE_LAKE_JOIN_SQL = """
+SELECT coalesce(t.user_id, s.user_id) AS user_id, coalesce(t.session_id, s.session_id) AS session_id,
+       t.transaction_date, t.amount, t.merchant, t.transaction_id,
+       s.session_date, s.ip_address, s.mac_address, s.session_end, s.session_start, s.user_agent
+FROM lake_transactions t FULL JOIN lake_sessions s ON t.user_id = s.user_id AND t.session_id = s.session_id
+"""
+
+HOT_LAKE_JOIN_SQL = f"""
+WITH s AS (SELECT {sql_id('user_id')} AS user_id, {sql_id('session_id')} AS session_id, session_date, ip_address,
+                  mac_address, session_end, session_start, user_agent FROM lake_sessions),
+t AS (SELECT * FROM user_transactions WHERE user_id = 1)
+SELECT coalesce(t.user_id, s.user_id) AS user_id, coalesce(t.session_id, s.session_id) AS session_id,
+       t.transaction_id, t.transaction_day, t.transaction_date, t.amount, t.merchant, t.status, t.written_at,
+       t.ttl_seconds, s.session_date, s.ip_address, s.mac_address, s.session_end, s.session_start, s.user_agent
+FROM t FULL JOIN (SELECT * FROM s WHERE user_id = 1) s ON t.user_id = s.user_id AND t.session_id = s.session_id
+"""

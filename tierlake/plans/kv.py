@@ -54,3 +54,31 @@ def kv_state_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01T
     return ttl_expire_columns(
         table, ["k"], {"v": ("written_at", "ttl_seconds"), "w": ("w_written_at", "w_ttl_seconds")}, instant(as_of)
     )
+
+
+# Reference SQL: what the jobs above return, over the tables by their own names.
+UPSERT_BATCH_SETTLE_SQL = """
+SELECT k, v, w, written_at, ttl_seconds FROM (
+  SELECT *, row_number() OVER (PARTITION BY k
+    ORDER BY written_at DESC NULLS LAST, v DESC NULLS LAST, w DESC NULLS LAST, ttl_seconds DESC NULLS LAST) AS rn
+  FROM kv_updates WHERE k IS NOT NULL) WHERE rn = 1
+"""
+
+KEYED_TABLE_WRITE_SQL = f"""
+WITH b AS ({UPSERT_BATCH_SETTLE_SQL})
+SELECT k, v, written_at, ttl_seconds, w, written_at AS w_written_at, ttl_seconds AS w_ttl_seconds FROM b
+UNION ALL
+SELECT k, v, written_at, ttl_seconds, w, w_written_at, w_ttl_seconds FROM kv_store
+WHERE k NOT IN (SELECT k FROM b)
+"""
+
+KV_STATE_AS_OF_SQL = f"""
+WITH t AS ({KEYED_TABLE_WRITE_SQL}),
+f AS (SELECT k, v, w,
+        written_at IS NOT NULL AND (ttl_seconds IS NULL
+          OR written_at + to_seconds(ttl_seconds) > TIMESTAMPTZ '2026-04-01 01:00:00+00') AS v_live,
+        w_written_at IS NOT NULL AND (w_ttl_seconds IS NULL
+          OR w_written_at + to_seconds(w_ttl_seconds) > TIMESTAMPTZ '2026-04-01 01:00:00+00') AS w_live
+      FROM t)
+SELECT k, CASE WHEN v_live THEN v END AS v, CASE WHEN w_live THEN w END AS w FROM f WHERE v_live OR w_live
+"""

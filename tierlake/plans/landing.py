@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.parse import fails, text_amount, text_id, text_instant
+from tierlake.functions.sql_rules import sql_amount, sql_id, sql_instant, typed_lake_sessions_sql
 from tierlake.operators.profile import column_profile
 from tierlake.plans.tables import (
     LAKE_SESSION_COLUMNS,
@@ -140,3 +141,53 @@ def csv_to_parquet(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> lis
         out.append(spark.read.parquet(parquet_path))
     return out
 
+
+
+# Reference SQL: what the jobs above return, over the tables by their own names.
+_CHECKED_TRANSACTIONS_SQL = f"""
+SELECT *, {sql_id('user_id')} AS p_user_id, {sql_id('transaction_id')} AS p_transaction_id,
+       {sql_instant('transaction_date')} AS p_transaction_date, {sql_amount('amount')} AS p_amount,
+       {sql_id('session_id')} AS p_session_id
+FROM lake_transactions
+"""
+
+TYPED_TRANSACTION_LANDING_SQL = f"""
+SELECT p_user_id AS user_id, p_transaction_date AS transaction_date, p_amount AS amount, merchant,
+       p_session_id AS session_id, p_transaction_id AS transaction_id
+FROM ({_CHECKED_TRANSACTIONS_SQL})
+WHERE p_user_id IS NOT NULL AND p_transaction_id IS NOT NULL AND p_transaction_date IS NOT NULL
+  AND p_amount IS NOT NULL AND (session_id IS NULL OR p_session_id IS NOT NULL)
+"""
+
+LANDING_QUARANTINE_SQL = f"""
+SELECT user_id, transaction_date, amount, merchant, session_id, transaction_id,
+       CASE WHEN p_user_id IS NULL THEN 'user_id' WHEN p_transaction_id IS NULL THEN 'transaction_id'
+            WHEN p_transaction_date IS NULL THEN 'transaction_date' WHEN p_amount IS NULL THEN 'amount'
+            ELSE 'session_id' END AS reason
+FROM ({_CHECKED_TRANSACTIONS_SQL})
+WHERE p_user_id IS NULL OR p_transaction_id IS NULL OR p_transaction_date IS NULL OR p_amount IS NULL
+   OR (session_id IS NOT NULL AND p_session_id IS NULL)
+"""
+
+TYPED_SESSION_LANDING_SQL = f"""
+SELECT * FROM ({typed_lake_sessions_sql()})
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND session_start IS NOT NULL
+"""
+
+
+def _profile_sql(column: str, parsed: str | None) -> str:
+    bad = (f"count(*) FILTER (WHERE {column} IS NOT NULL AND trim({column}) <> '' AND {parsed} IS NULL)"
+           if parsed else "0")
+    return f"""SELECT '{column}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {column} IS NULL) AS nulls,
+       count(*) FILTER (WHERE trim({column}) = '') AS blanks, {bad} AS bad,
+       count(DISTINCT {column}) AS distinct_values FROM lake_transactions"""
+
+
+LANDING_PROFILE_SQL = "\nUNION ALL\n".join([
+    _profile_sql("user_id", sql_id("user_id")),
+    _profile_sql("transaction_date", sql_instant("transaction_date")),
+    _profile_sql("amount", sql_amount("amount")),
+    _profile_sql("merchant", None),
+    _profile_sql("session_id", sql_id("session_id")),
+    _profile_sql("transaction_id", sql_id("transaction_id")),
+])

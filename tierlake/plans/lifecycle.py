@@ -381,3 +381,53 @@ def json_write(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 def json_single_file(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write hot sessions as JSON Lines in exactly one part file and read it back."""
     return _json_copy(spark, data_dir, True, out)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain-SQL statements of what the jobs above return, over the tables by name.
+
+TTL_EXPIRE_SQL = """
+SELECT * FROM user_transactions
+WHERE ttl_seconds IS NULL OR written_at + to_seconds(ttl_seconds) > TIMESTAMPTZ '2026-04-01 00:00:00+00'
+"""
+
+TTL_EXPIRE_COLUMNS_SQL = """
+WITH f AS (SELECT k, v, w,
+        written_at IS NOT NULL AND (ttl_seconds IS NULL
+          OR written_at + to_seconds(ttl_seconds) > TIMESTAMPTZ '2026-04-01 00:00:00+00') AS v_live,
+        w_written_at IS NOT NULL AND (w_ttl_seconds IS NULL
+          OR w_written_at + to_seconds(w_ttl_seconds) > TIMESTAMPTZ '2026-04-01 00:00:00+00') AS w_live
+      FROM kv_store)
+SELECT k, CASE WHEN v_live THEN v END AS v, CASE WHEN w_live THEN w END AS w FROM f WHERE v_live OR w_live
+"""
+
+EXPIRING_UNARCHIVED_SQL = """
+SELECT user_id, transaction_id, transaction_day, written_at, written_at + to_seconds(ttl_seconds) AS expires_at
+FROM user_transactions t
+WHERE written_at + to_seconds(ttl_seconds) > TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  AND written_at + to_seconds(ttl_seconds) <= TIMESTAMPTZ '2026-04-03 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM archived_transactions a
+                  WHERE a.user_id = t.user_id AND a.transaction_id = t.transaction_id)
+"""
+
+LATE_ROW_MERGE_SQL = """
+WITH scope AS (SELECT DISTINCT transaction_day FROM archived_transactions),
+h AS (SELECT user_id, transaction_id, transaction_day, transaction_date, session_id, amount, merchant,
+             written_at, ttl_seconds FROM user_transactions
+      WHERE transaction_day IN (SELECT transaction_day FROM scope)),
+a AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id, transaction_id
+          ORDER BY written_at DESC NULLS LAST, transaction_day, transaction_date, session_id, amount, merchant,
+                   ttl_seconds) AS rn
+        FROM archived_transactions) WHERE rn = 1)
+SELECT * FROM h
+UNION ALL
+SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.user_id = a.user_id AND h.transaction_id = a.transaction_id)
+"""
+
+ARCHIVE_COMPLETED_SQL = "SELECT * FROM user_transactions WHERE status IS DISTINCT FROM 'completed'"
+
+OFFLOAD_RESTART_SQL = """
+SELECT * FROM user_transactions
+WHERE transaction_day > (SELECT max(transaction_day) FROM archived_transactions)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.parse import ID_PATTERN, text_id
+from tierlake.functions.sql_rules import sql_id
 from tierlake.operators.profile import schema_drift
 from tierlake.plans.tables import hot, hot_store, lake
 from tierlake.sources.files import parquet_scan as read_parquet
@@ -166,3 +167,11 @@ def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     }
     return schema_drift(spark, pairs)
+
+
+# Reference SQL: what the jobs above return, over the tables by their own names.
+KEY_FILTER_SQL = "SELECT * FROM user_transactions WHERE user_id = 1"
+DAY_FILTER_SQL = "SELECT * FROM user_transactions WHERE transaction_day = DATE '2026-03-21'"
+KEY_LIMIT_SQL = "SELECT * FROM user_sessions WHERE user_id = 1 ORDER BY session_date DESC, session_id DESC LIMIT 5"
+COERCED_FILTER_SQL = f"SELECT * FROM lake_transactions WHERE {sql_id('user_id')} = 1"
+LAKE_USER_LOOKUP_REFERENCE_SQL = f"SELECT * FROM lake_sessions WHERE {sql_id('user_id')} = 1"

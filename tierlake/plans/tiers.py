@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.parse import text_id
+from tierlake.functions.sql_rules import sql_id, typed_lake_sessions_sql
 from tierlake.operators.components import connected_components
 from tierlake.operators.dedupe import distinct_rows, earliest_per_key, pick_one_per_key
 from tierlake.operators.ordering import global_row_number, top_n_per_group
@@ -320,3 +321,149 @@ def compaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("compacted_at").alias("first_at"),
         F.max("compacted_at").alias("last_at"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain-SQL statements of what the jobs above return, over the tables
+# registered under their own names; tests run them on another engine.
+
+_UNIFIED_TRANSACTIONS_SQL = """
+WITH both_tiers AS (
+  SELECT user_id, transaction_id, transaction_day, transaction_date, session_id, amount, merchant,
+         status, written_at, ttl_seconds, 'hot' AS source
+  FROM user_transactions
+  UNION ALL
+  SELECT user_id, transaction_id, transaction_day, transaction_date, session_id, amount, merchant,
+         CAST(NULL AS VARCHAR) AS status, written_at, ttl_seconds, 'lake' AS source
+  FROM archived_transactions
+)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id, transaction_id
+    ORDER BY source, written_at DESC NULLS LAST, transaction_day, transaction_date, session_id,
+             amount, merchant, status, ttl_seconds) AS rn
+  FROM both_tiers) WHERE rn = 1
+"""
+
+TIER_UNION_TRANSACTIONS_SQL = _UNIFIED_TRANSACTIONS_SQL
+
+DAILY_TIER_TOTALS_SQL = f"""
+SELECT transaction_day, count(*) AS transactions, coalesce(sum(amount), 0) AS amount,
+       count(DISTINCT user_id) AS users
+FROM ({_UNIFIED_TRANSACTIONS_SQL}) GROUP BY transaction_day
+"""
+
+SESSION_TOTALS_SQL = f"""
+WITH t AS ({_UNIFIED_TRANSACTIONS_SQL})
+SELECT s.user_id, s.session_id, count(t.transaction_id) AS transactions,
+       coalesce(sum(t.amount), 0) AS amount
+FROM user_sessions s LEFT JOIN t ON s.user_id = t.user_id AND s.session_id = t.session_id
+GROUP BY s.user_id, s.session_id
+"""
+
+LAKE_DEDUPE_SQL = "SELECT DISTINCT * FROM archived_transactions"
+
+TIER_RECONCILE_SQL = """
+WITH h AS (SELECT DISTINCT user_id, transaction_id, transaction_day, amount FROM user_transactions),
+l AS (SELECT user_id, transaction_id, transaction_day, count(*) AS copies, max(amount) AS amount
+      FROM archived_transactions GROUP BY ALL),
+b AS (SELECT coalesce(h.transaction_day, l.transaction_day) AS transaction_day,
+             h.user_id IS NOT NULL AS in_hot, l.user_id IS NOT NULL AS in_lake,
+             h.amount AS hot_amount, l.amount AS lake_amount, l.copies
+      FROM h FULL JOIN l USING (user_id, transaction_id, transaction_day))
+SELECT transaction_day, count(*) FILTER (WHERE in_hot) AS hot_keys, count(*) FILTER (WHERE in_lake) AS lake_keys,
+       coalesce(sum(copies), 0) AS lake_rows,
+       count(*) FILTER (WHERE in_hot AND NOT in_lake) AS only_hot,
+       count(*) FILTER (WHERE in_lake AND NOT in_hot) AS only_lake,
+       count(*) FILTER (WHERE in_hot AND in_lake) AS both,
+       coalesce(sum(hot_amount), 0) AS hot_amount, coalesce(sum(lake_amount), 0) AS lake_amount
+FROM b GROUP BY transaction_day
+"""
+
+COMPACTION_SUMMARY_SQL = """
+SELECT keyspace_name, columnfamily_name, count(*) AS compactions, sum(bytes_in) AS bytes_in,
+       sum(bytes_out) AS bytes_out,
+       sum(coalesce(list_sum(list_transform(rows_merged, lambda x: coalesce(x.rows, 0))), 0)) AS rows_merged,
+       min(compacted_at) AS first_at, max(compacted_at) AS last_at
+FROM compaction_history GROUP BY keyspace_name, columnfamily_name
+"""
+
+_DEVICE_SESSIONS_SQL = f"""
+SELECT user_id, session_id, mac_address FROM user_sessions
+UNION ALL
+SELECT {sql_id('user_id')}, {sql_id('session_id')}, mac_address FROM lake_sessions
+WHERE {sql_id('user_id')} IS NOT NULL AND {sql_id('session_id')} IS NOT NULL
+"""
+
+DEVICE_SHARING_REPORT_SQL = f"""
+SELECT mac_address, count(DISTINCT user_id) AS users, count(DISTINCT (user_id, session_id)) AS sessions
+FROM ({_DEVICE_SESSIONS_SQL}) WHERE mac_address IS NOT NULL
+GROUP BY mac_address HAVING count(DISTINCT user_id) >= 2
+"""
+
+_LAKE_SESSION_ROWS_SQL = f"""
+SELECT DISTINCT * FROM ({typed_lake_sessions_sql()})
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL
+"""
+
+LATEST_SESSIONS_PER_USER_SQL = f"""
+WITH lk AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, session_id
+      ORDER BY session_start, session_date, ip_address, mac_address, session_end, user_agent) AS rn
+    FROM ({_LAKE_SESSION_ROWS_SQL}) WHERE session_start IS NOT NULL) WHERE rn = 1),
+s AS (
+  SELECT user_id, session_id, session_start FROM user_sessions
+  UNION ALL
+  SELECT user_id, session_id, session_start FROM lk
+  WHERE (user_id, session_id) NOT IN (SELECT (user_id, session_id) FROM user_sessions))
+SELECT user_id, session_id, session_start, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY session_start DESC, session_id DESC) AS rank
+  FROM s) WHERE rank <= 3
+"""
+
+SESSION_ENRICHMENT_SQL = f"""
+WITH lk AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, session_id
+      ORDER BY session_start NULLS LAST, session_date, ip_address, mac_address, session_end, user_agent) AS rn
+    FROM ({_LAKE_SESSION_ROWS_SQL})) WHERE rn = 1),
+s AS (
+  SELECT user_id, session_id, session_start, ip_address, mac_address, 'hot' AS session_tier FROM user_sessions
+  UNION ALL
+  SELECT user_id, session_id, session_start, ip_address, mac_address, 'lake' FROM lk
+  WHERE (user_id, session_id) NOT IN (SELECT (user_id, session_id) FROM user_sessions))
+SELECT t.user_id, t.transaction_id, t.session_id, t.amount, s.session_start, s.ip_address, s.mac_address,
+       s.session_tier
+FROM user_transactions t LEFT JOIN s ON t.user_id = s.user_id AND t.session_id = s.session_id
+"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""
+WITH t AS (SELECT user_id, transaction_id, session_id FROM ({_UNIFIED_TRANSACTIONS_SQL})
+           WHERE session_id IS NOT NULL),
+k AS (SELECT user_id, session_id FROM ({_DEVICE_SESSIONS_SQL}))
+SELECT user_id, transaction_id, session_id FROM t
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.user_id = t.user_id AND k.session_id = t.session_id)
+"""
+
+TIER_UNION_SQL = f"""
+WITH lk AS ({typed_lake_sessions_sql()})
+SELECT * FROM user_sessions
+UNION ALL
+SELECT *, CAST(NULL AS VARCHAR) AS app_version FROM lk
+WHERE NOT EXISTS (SELECT 1 FROM user_sessions h WHERE h.user_id = lk.user_id AND h.session_id = lk.session_id)
+"""
+
+USER_TIMELINE_SQL = f"""
+WITH t AS (SELECT 'transaction' AS kind, transaction_id AS id, transaction_date AS "at", amount
+           FROM ({_UNIFIED_TRANSACTIONS_SQL}) WHERE user_id = 1),
+lk AS (SELECT DISTINCT user_id, session_id, session_start FROM ({typed_lake_sessions_sql()})
+       WHERE user_id = 1 AND session_id IS NOT NULL),
+s AS (SELECT 'session' AS kind, session_id AS id, session_start AS "at", CAST(NULL AS DECIMAL(12,2)) AS amount
+      FROM user_sessions WHERE user_id = 1
+      UNION ALL
+      SELECT 'session', session_id, session_start, NULL FROM lk
+      WHERE NOT EXISTS (SELECT 1 FROM user_sessions h WHERE h.user_id = 1 AND h.session_id = lk.session_id))
+SELECT *, row_number() OVER (ORDER BY "at" DESC NULLS LAST, kind, id DESC) AS seq
+FROM (SELECT * FROM t UNION ALL SELECT * FROM s)
+"""
