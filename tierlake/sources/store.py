@@ -102,7 +102,8 @@ def quorum_read_level(replication_factor: int, write_level: str) -> str:
     """The weakest read level whose replicas overlap every acknowledged write.
 
     A read sees all acknowledged writes when read replicas plus write replicas
-    exceed the replication factor (R + W > RF).
+    exceed the replication factor (R + W > RF). Only the levels that scale
+    with the replication factor (ONE, QUORUM, ALL) are considered.
     """
     needed = {
         "ONE": 1, "LOCAL_ONE": 1, "ANY": 1, "TWO": 2, "THREE": 3,
@@ -112,7 +113,7 @@ def quorum_read_level(replication_factor: int, write_level: str) -> str:
         "ALL": replication_factor,
     }
     w = needed[write_level.upper()]
-    for level in ("ONE", "TWO", "THREE", "QUORUM", "ALL"):
+    for level in ("ONE", "QUORUM", "ALL"):
         if needed[level] <= replication_factor and needed[level] + w > replication_factor:
             return level
     return "ALL"
