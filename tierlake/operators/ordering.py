@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.session import work_root
+
 
 def top_n_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank"
@@ -28,13 +30,19 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq")
     Instead the rows are range-partitioned and sorted by ``order`` across
     tasks, numbered within each task, and shifted by the row counts of the
     earlier tasks. The offsets table has one row per task, so its broadcast
-    is bounded by the partition count, not the data. ``order`` should be a
-    total order for the numbering to be repeatable.
+    is bounded by the partition count, not the data. The sorted rows are
+    checkpointed to the session's checkpoint folder, which also cuts the
+    lineage. ``order`` should be a total order for the numbering to be
+    repeatable.
     """
+    work_root(df.sparkSession)
+    # Checkpointed once so the counts and the rows come from the same
+    # partitions: range bounds are sampled, and two evaluations could differ.
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("__id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         # The id holds the task number in its upper bits and the row's
         # position within the task (in sorted order) in its lower 33 bits.
         .withColumn("__part", F.shiftright("__id", 33))

@@ -39,33 +39,43 @@ def _sum_amount(col: str = "amount"):
 # ---------------------------------------------------------------- transactions
 
 
-def unified_transactions(hot_txn: DataFrame, archive: DataFrame) -> DataFrame:
+def unified_transactions(hot_txn: DataFrame, archive: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (user_id, transaction_id) across the tiers.
 
     A key stored hot takes all values from the hot row (``source`` 'hot');
     otherwise the archive row, status NULL (``source`` 'lake'). Identical
     archive repeats count once; differing copies resolve to the latest
     written_at. Expiry is not applied.
+
+    ``columns`` limits the output to the keys, ``source`` and those columns;
+    only they (and written_at) are read, so a report that needs three columns
+    does not scan ten.
     """
-    hot_rows = hot_txn.select(*HOT_TRANSACTION_COLUMNS).withColumn("source", F.lit("hot"))
-    lake_rows = archive.select(*ARCHIVE_COLUMNS).withColumn("status", F.lit(None).cast("string")) \
-        .withColumn("source", F.lit("lake")).select(*HOT_TRANSACTION_COLUMNS, "source")
+    keep = HOT_TRANSACTION_COLUMNS if columns is None else [
+        c for c in HOT_TRANSACTION_COLUMNS if c in TRANSACTION_KEYS or c == "written_at" or c in columns
+    ]
+    hot_rows = hot_txn.select(*keep).withColumn("source", F.lit("hot"))
+    lake_cols = [F.lit(None).cast("string").alias(c) if c == "status" else F.col(c) for c in keep]
+    lake_rows = archive.select(*lake_cols).withColumn("source", F.lit("lake"))
     both = hot_rows.unionByName(lake_rows)
-    return pick_one_per_key(
+    picked = pick_one_per_key(
         both, TRANSACTION_KEYS, [F.col("source").asc(), F.col("written_at").desc_nulls_last()]
     )
+    if columns is None:
+        return picked
+    return picked.select(*TRANSACTION_KEYS, *[c for c in columns if c not in TRANSACTION_KEYS], "source")
 
 
-def tier_union_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_union_transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One row per transaction across the hot tier and the archive, hot winning."""
     return unified_transactions(hot(spark, data_dir, "user_transactions"),
-                                lake(spark, data_dir, "archived_transactions"))
+                                lake(spark, data_dir, "archived_transactions"), columns)
 
 
 def daily_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: transactions, exact amount and distinct users, each transaction once."""
     return (
-        tier_union_transactions(spark, data_dir)
+        tier_union_transactions(spark, data_dir, ["transaction_day", "amount"])
         .groupBy("transaction_day")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
@@ -82,7 +92,7 @@ def session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     meets one row per session on each side.
     """
     per_session = (
-        tier_union_transactions(spark, data_dir)
+        tier_union_transactions(spark, data_dir, ["session_id", "amount"])
         .where(F.col("session_id").isNotNull())
         .groupBy(*SESSION_KEYS)
         .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount"))
@@ -163,21 +173,25 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def lake_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed lake sessions with a full key; identical repeats once."""
+    """Typed lake sessions with a full key (junk ids dropped)."""
     typed = typed_lake_sessions(lake(spark, data_dir, "lake_sessions"))
-    return typed.where(keys_present(*SESSION_KEYS)).dropDuplicates()
+    return typed.where(keys_present(*SESSION_KEYS))
 
 
-def all_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hot sessions plus lake sessions whose key is not hot.
+def session_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, session_id, session_start) of hot sessions plus lake sessions
+    whose key is not hot.
 
-    Lake rows need both key parts and a start; if lake copies of a key
-    differ, the earliest start wins.
+    Lake rows need both key parts and a start; if lake copies of a key differ,
+    the earliest start wins. That choice is a grouped minimum, combined
+    map-side, so repeated exports shrink before the shuffle.
     """
-    hot_sessions = hot(spark, data_dir, "user_sessions")
-    lake_sessions = earliest_per_key(
-        lake_session_rows(spark, data_dir).where(F.col("session_start").isNotNull()),
-        SESSION_KEYS, "session_start",
+    hot_sessions = hot(spark, data_dir, "user_sessions").select(*SESSION_KEYS, "session_start")
+    lake_sessions = (
+        lake_session_rows(spark, data_dir)
+        .where(F.col("session_start").isNotNull())
+        .groupBy(*SESSION_KEYS)
+        .agg(F.min("session_start").alias("session_start"))
     )
     return union_tiers(hot_sessions, lake_sessions, SESSION_KEYS)
 
@@ -199,7 +213,7 @@ def latest_sessions_per_user(spark: SparkSession, data_dir: str, n: int = 3) ->
     ``n`` rows per user before the shuffle, so a heavy user costs no more than
     a light one in the final step.
     """
-    sessions = all_sessions(spark, data_dir).select("user_id", "session_id", "session_start")
+    sessions = session_starts(spark, data_dir)
     ranked = top_n_per_group(sessions, ["user_id"],
                              [F.col("session_start").desc(), F.col("session_id").desc()], n)
     return ranked.select("user_id", "session_id", "session_start", F.col("rank").cast("int"))
@@ -223,7 +237,7 @@ def session_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions naming a session that neither tier holds."""
-    txn = tier_union_transactions(spark, data_dir).select(*TRANSACTION_KEYS, "session_id").where(
+    txn = tier_union_transactions(spark, data_dir, ["session_id"]).select(*TRANSACTION_KEYS, "session_id").where(
         F.col("session_id").isNotNull()
     )
     hot_keys = hot(spark, data_dir, "user_sessions").select(*SESSION_KEYS)
@@ -245,6 +259,7 @@ def user_timeline(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataF
     txn = unified_transactions(
         hot(spark, data_dir, "user_transactions").where(F.col("user_id") == uid),
         lake(spark, data_dir, "archived_transactions").where(F.col("user_id") == uid),
+        ["transaction_date", "amount"],
     ).select(
         F.lit("transaction").alias("kind"), F.col("transaction_id").alias("id"),
         F.col("transaction_date").alias("at"), "amount",
