@@ -111,8 +111,8 @@ def test_event_day_and_hour_layouts(spark, data_root, scratch):
     assert all(len(data_files(p)) == 1 for p in glob.glob(f"{scratch}/days/event_day=*"))
     assert days.count() == spark.read.parquet(f"{d}/events.parquet").count()
     hours = lifecycle.events_hourly_compact(spark, d, out=f"{scratch}/hours")
-    for p in glob.glob(f"{scratch}/hours/window_hour=*"):
-        assert len(data_files(p)) == 1
+    hour_dirs = glob.glob(f"{scratch}/hours/window_day=*/window_hour=*")
+    assert hour_dirs and all(len(data_files(p)) == 1 for p in hour_dirs)
     bad = hours.where(
         (F.col("ts") < F.col("window_start")) | (F.col("ts") >= F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
     )

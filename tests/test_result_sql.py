@@ -1,4 +1,4 @@
-"""Each job against its plain-SQL statement, run by DuckDB over the same tables."""
+"""Each job against the plain-SQL statement of its result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ CASES = [
     ("day_filter", reads.day_filter, reads.DAY_FILTER_SQL),
     ("key_limit", reads.key_limit, reads.KEY_LIMIT_SQL),
     ("coerced_filter", reads.coerced_filter, reads.COERCED_FILTER_SQL),
-    ("lake_user_lookup", reads.lake_user_lookup, reads.LAKE_USER_LOOKUP_REFERENCE_SQL),
+    ("lake_user_lookup", reads.lake_user_lookup, reads.LAKE_USER_LOOKUP_RESULT_SQL),
     ("hot_hot_join", joins.hot_hot_join, joins.HOT_HOT_JOIN_SQL),
     ("colocated_hot_join", joins.colocated_hot_join, joins.HOT_HOT_JOIN_SQL),
     ("cross_cluster_join", joins.cross_cluster_join, joins.HOT_HOT_JOIN_SQL),
@@ -49,6 +49,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, job, sql, folder):
+def test_job_matches_result_sql(spark, data_root, name, job, sql, folder):
     data_dir = str(data_root / folder)
     assert_same_rows(job(spark, data_dir), duckdb_rows(data_dir, sql))

@@ -1,7 +1,7 @@
 """The export parsing rules as portable SQL fragments.
 
-Reference queries that state a job's result in plain SQL (for another engine
-to check it against) need the same rules as :mod:`tierlake.functions.parse`;
+Plain-SQL statements of a job's result (for another engine to check it
+against) need the same rules as :mod:`tierlake.functions.parse`;
 these helpers spell them out once.
 """
 

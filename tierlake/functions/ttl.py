@@ -2,9 +2,8 @@
 
 A stored value written at ``written_at`` with ``ttl_seconds`` expires at
 ``written_at + ttl_seconds``. It is live while that instant is later than the
-reference instant ``as_of``; equal means expired. A NULL TTL never expires.
-The reference instant is always a parameter, never the clock, so results are
-repeatable.
+instant ``as_of``; equal means expired. A NULL TTL never expires. ``as_of`` is
+always a parameter, never the clock, so results are repeatable.
 """
 
 from __future__ import annotations

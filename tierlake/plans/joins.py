@@ -133,7 +133,8 @@ def schema_merge_join(spark: SparkSession, data_dir: str, user_id: int = 1) -> D
     return merge_join(hot_sessions, lake_sessions)
 
 
-# Reference SQL: what the jobs above return, over the tables by their own names.
+# Result SQL: plain-SQL statements of what the jobs above return, over the tables
+# registered under their own names.
 HOT_HOT_JOIN_SQL = """
 SELECT coalesce(t.user_id, s.user_id) AS user_id, coalesce(t.session_id, s.session_id) AS session_id,
        t.transaction_id, t.transaction_day, t.transaction_date, t.amount, t.merchant, t.status, t.written_at,

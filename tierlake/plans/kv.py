@@ -56,7 +56,8 @@ def kv_state_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01T
     )
 
 
-# Reference SQL: what the jobs above return, over the tables by their own names.
+# Result SQL: plain-SQL statements of what the jobs above return, over the tables
+# registered under their own names.
 UPSERT_BATCH_SETTLE_SQL = """
 SELECT k, v, w, written_at, ttl_seconds FROM (
   SELECT *, row_number() OVER (PARTITION BY k

@@ -143,7 +143,8 @@ def csv_to_parquet(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> lis
 
 
 
-# Reference SQL: what the jobs above return, over the tables by their own names.
+# Result SQL: plain-SQL statements of what the jobs above return, over the tables
+# registered under their own names.
 _CHECKED_TRANSACTIONS_SQL = f"""
 SELECT *, {sql_id('user_id')} AS p_user_id, {sql_id('transaction_id')} AS p_transaction_id,
        {sql_instant('transaction_date')} AS p_transaction_date, {sql_amount('amount')} AS p_amount,

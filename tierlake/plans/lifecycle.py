@@ -272,11 +272,19 @@ def expiring_unarchived(spark: SparkSession, data_dir: str, as_of: str = SNAPSHO
 # ---------------------------------------------------------------- time-window compaction
 
 
-def _hour_key(ts: Column, dtype: DataType) -> Column:
-    """A time-zone-free partition key for the hour of ``ts``."""
+def _window_keys(ts: Column, dtype: DataType) -> tuple[Column, Column]:
+    """Time-zone-free partition keys (calendar day, hour of day) of ``ts``.
+
+    A ``timestamp_ntz`` is read as written; a ``timestamp`` (an instant) by its
+    UTC calendar, computed from epoch microseconds so the session time zone
+    never enters.
+    """
     if isinstance(dtype, TimestampNTZType):
-        return F.date_format(ts, "yyyyMMddHH")
-    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
+        return F.to_date(ts), F.hour(ts)
+    micros = F.unix_micros(ts)
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+    hour = (F.floor(micros / F.lit(3_600_000_000)) % 24).cast("int")
+    return day, hour
 
 
 def compact_by_window(df: DataFrame, time_col: str, out: str, size: str = "1 hour") -> None:
@@ -284,20 +292,22 @@ def compact_by_window(df: DataFrame, time_col: str, out: str, size: str = "1 hou
 
     The window start is kept as ``window_start`` (same type as ``time_col``;
     a time on the boundary opens its window). Rows are hashed by window to one
-    task and written under one directory per window, sorted by time; no file
-    mixes windows. Directory names are an hour number, independent of the
-    session time zone.
+    task and written under ``window_day=<date>/window_hour=<h>`` sorted by
+    time, so no file mixes windows and no directory level grows past a day's
+    24 hours or the span's days. The keys do not depend on the session time
+    zone.
     """
     if size != "1 hour":
-        raise ValueError("only hourly windows are laid out by hour directories")
+        raise ValueError("only hourly windows are laid out by day and hour directories")
     dtype = df.schema[time_col].dataType
     shaped = df.withColumn("window_start", F.window(time_col, size).start)
-    shaped = shaped.withColumn("window_hour", _hour_key(F.col("window_start"), dtype))
+    day, hour = _window_keys(F.col("window_start"), dtype)
+    shaped = shaped.withColumn("window_day", day).withColumn("window_hour", hour)
     (
-        shaped.repartition("window_hour")
-        .sortWithinPartitions("window_hour", time_col)
+        shaped.repartition("window_day", "window_hour")
+        .sortWithinPartitions("window_day", "window_hour", time_col)
         .write.mode("errorifexists")
-        .partitionBy("window_hour")
+        .partitionBy("window_day", "window_hour")
         .parquet(out)
     )
 
@@ -383,7 +393,7 @@ def json_single_file(spark: SparkSession, data_dir: str, out: str | None = None)
     return _json_copy(spark, data_dir, True, out)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Plain-SQL statements of what the jobs above return, over the tables by name.
 
 TTL_EXPIRE_SQL = """

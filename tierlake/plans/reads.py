@@ -169,9 +169,10 @@ def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(spark, pairs)
 
 
-# Reference SQL: what the jobs above return, over the tables by their own names.
+# Result SQL: plain-SQL statements of what the jobs above return, over the tables
+# registered under their own names.
 KEY_FILTER_SQL = "SELECT * FROM user_transactions WHERE user_id = 1"
 DAY_FILTER_SQL = "SELECT * FROM user_transactions WHERE transaction_day = DATE '2026-03-21'"
 KEY_LIMIT_SQL = "SELECT * FROM user_sessions WHERE user_id = 1 ORDER BY session_date DESC, session_id DESC LIMIT 5"
 COERCED_FILTER_SQL = f"SELECT * FROM lake_transactions WHERE {sql_id('user_id')} = 1"
-LAKE_USER_LOOKUP_REFERENCE_SQL = f"SELECT * FROM lake_sessions WHERE {sql_id('user_id')} = 1"
+LAKE_USER_LOOKUP_RESULT_SQL = f"SELECT * FROM lake_sessions WHERE {sql_id('user_id')} = 1"

@@ -338,7 +338,7 @@ def compaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Plain-SQL statements of what the jobs above return, over the tables
 # registered under their own names; tests run them on another engine.
 
