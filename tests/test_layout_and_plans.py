@@ -120,6 +120,14 @@ def test_event_day_and_hour_layouts(spark, data_root, scratch):
     assert dict(hours.dtypes)["window_start"] == "timestamp_ntz"
 
 
+def test_compaction_keeps_rows_without_a_time(spark, data_root, scratch):
+    d = str(data_root / "odd")
+    events = spark.read.parquet(f"{d}/events.parquet")
+    out = lifecycle.events_hourly_compact(spark, d, out=f"{scratch}/hours")
+    assert as_multiset(out.drop("window_start").collect()) == as_multiset(events.collect())
+    assert out.where("ts IS NULL AND window_start IS NOT NULL").count() == 0
+
+
 def test_time_window_compact_keeps_rows_and_windows(spark, sf001, scratch):
     out = f"{scratch}/hours"
     df = lifecycle.time_window_compact(spark, sf001, out=out)

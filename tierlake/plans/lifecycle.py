@@ -291,7 +291,8 @@ def compact_by_window(df: DataFrame, time_col: str, out: str, size: str = "1 hou
     """Rewrite ``df`` so that each time window's rows sit in exactly one file.
 
     The window start is kept as ``window_start`` (same type as ``time_col``;
-    a time on the boundary opens its window). Rows are hashed by window to one
+    a time on the boundary opens its window; a NULL time keeps its row with a
+    NULL window). Rows are hashed by window to one
     task and written under ``window_day=<date>/window_hour=<h>`` sorted by
     time, so no file mixes windows and no directory level grows past a day's
     24 hours or the span's days. The keys do not depend on the session time
@@ -300,7 +301,11 @@ def compact_by_window(df: DataFrame, time_col: str, out: str, size: str = "1 hou
     if size != "1 hour":
         raise ValueError("only hourly windows are laid out by day and hour directories")
     dtype = df.schema[time_col].dataType
-    shaped = df.withColumn("window_start", F.window(time_col, size).start)
+    ts = F.col(time_col)
+    # A window expression drops rows whose time is NULL; such rows are kept
+    # here with a NULL window_start (they land in the NULL partition).
+    anchor = F.coalesce(ts, F.lit(0).cast("timestamp").cast(dtype))
+    shaped = df.withColumn("window_start", F.when(ts.isNotNull(), F.window(anchor, size).start))
     day, hour = _window_keys(F.col("window_start"), dtype)
     shaped = shaped.withColumn("window_day", day).withColumn("window_hour", hour)
     (
