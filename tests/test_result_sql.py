@@ -29,6 +29,7 @@ CASES = [
     ("late_row_merge", lifecycle.late_row_merge, lifecycle.LATE_ROW_MERGE_SQL),
     ("archive_completed", lifecycle.archive_completed, lifecycle.ARCHIVE_COMPLETED_SQL),
     ("offload_restart", lifecycle.offload_restart, lifecycle.OFFLOAD_RESTART_SQL),
+    ("offload_backlog", lifecycle.offload_backlog, lifecycle.OFFLOAD_BACKLOG_SQL),
     ("tier_union_transactions", tiers.tier_union_transactions, tiers.TIER_UNION_TRANSACTIONS_SQL),
     ("daily_tier_totals", tiers.daily_tier_totals, tiers.DAILY_TIER_TOTALS_SQL),
     ("session_totals", tiers.session_totals, tiers.SESSION_TOTALS_SQL),

@@ -269,6 +269,33 @@ def expiring_unarchived(spark: SparkSession, data_dir: str, as_of: str = SNAPSHO
     )
 
 
+def offload_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the hot tier: how much is still only hot, and when it starts to expire.
+
+    Output per ``transaction_day``: ``hot_rows``; ``archived`` (rows whose key
+    has a lake copy); ``unarchived``; ``first_expiry``, the earliest instant an
+    unarchived row expires (NULL if none has a TTL); ``never_expiring``,
+    unarchived rows without a TTL. Days whose ``first_expiry`` is near are the
+    ones to offload first. Lake keys are reduced to distinct pairs before the
+    join, and the per-day counts combine map-side.
+    """
+    txn = hot(spark, data_dir, "user_transactions").select(
+        *TRANSACTION_KEYS, "transaction_day", expires_at("written_at", "ttl_seconds").alias("expires_at"),
+        F.col("ttl_seconds").isNull().alias("no_ttl"),
+    )
+    copied = lake(spark, data_dir, "archived_transactions").select(*TRANSACTION_KEYS).distinct() \
+        .withColumn("copied", F.lit(True))
+    rows = txn.join(copied, TRANSACTION_KEYS, "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
+    pending = ~F.col("copied")
+    return rows.groupBy("transaction_day").agg(
+        F.count(F.lit(1)).alias("hot_rows"),
+        F.count(F.when(F.col("copied"), 1)).alias("archived"),
+        F.count(F.when(pending, 1)).alias("unarchived"),
+        F.min(F.when(pending, F.col("expires_at"))).alias("first_expiry"),
+        F.count(F.when(pending & F.col("no_ttl"), 1)).alias("never_expiring"),
+    )
+
+
 # ---------------------------------------------------------------- time-window compaction
 
 
@@ -442,6 +469,18 @@ SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.user_id = a.user_id AN
 
 ARCHIVE_COMPLETED_SQL = "SELECT * FROM user_transactions WHERE status IS DISTINCT FROM 'completed'"
 
+OFFLOAD_BACKLOG_SQL = """
+WITH copied AS (SELECT DISTINCT user_id, transaction_id FROM archived_transactions),
+t AS (SELECT h.transaction_day, h.ttl_seconds IS NULL AS no_ttl,
+             h.written_at + to_seconds(h.ttl_seconds) AS expires_at, c.user_id IS NOT NULL AS is_copied
+      FROM user_transactions h LEFT JOIN copied c USING (user_id, transaction_id))
+SELECT transaction_day, count(*) AS hot_rows, count(*) FILTER (WHERE is_copied) AS archived,
+       count(*) FILTER (WHERE NOT is_copied) AS unarchived,
+       min(expires_at) FILTER (WHERE NOT is_copied) AS first_expiry,
+       count(*) FILTER (WHERE NOT is_copied AND no_ttl) AS never_expiring
+FROM t GROUP BY transaction_day
+"""
+
 OFFLOAD_RESTART_SQL = """
 SELECT * FROM user_transactions
 WHERE transaction_day > (SELECT max(transaction_day) FROM archived_transactions)
