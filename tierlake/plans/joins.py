@@ -55,6 +55,10 @@ def colocated_hot_join(spark: SparkSession, data_dir: str, buckets: int | None =
         name = f"{table}_by_session_{tag}"
         (
             hot(spark, data_dir, table)
+            # Hashing by the bucket keys into n partitions puts each bucket in
+            # one task, so the table gets one file per bucket, not one per
+            # task and bucket.
+            .repartition(n, *SESSION_KEYS)
             .write.bucketBy(n, *SESSION_KEYS)
             .sortBy(*SESSION_KEYS)
             .option("path", new_path(spark, name))

@@ -176,39 +176,54 @@ def offload_restart(spark: SparkSession, data_dir: str, out: str | None = None)
     return read_partitioned(spark, out, _select_schema(txn, HOT_TRANSACTION_COLUMNS), HOT_TRANSACTION_COLUMNS)
 
 
+def _day_stats(df: DataFrame) -> DataFrame:
+    return df.groupBy("transaction_day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*[F.col(c) for c in ARCHIVE_COLUMNS]).cast("decimal(38,0)")).alias("h"),
+    )
+
+
 def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) -> list[dt.date]:
     """Merge hot rows into the day-partitioned lake dataset at ``lake_path``.
 
     Scope: the days the lake holds. Per (user_id, transaction_id) of those
     days, a hot row wins (its status is dropped); otherwise the lake row,
-    identical repeats once and, if copies differ, the latest written_at. Only
-    days whose content changes are rewritten; rows already purged from the hot
-    tier stay. Returns the rewritten days.
+    identical repeats once and, if copies differ, the latest written_at. Rows
+    already purged from the hot tier stay. Returns the rewritten days.
+
+    Only candidate days are read whole: days that hold hot rows, and days
+    whose lake keys repeat (found from the key columns alone). Their merged
+    rows are staged once, and only days whose content differs from the lake
+    (by row count and checksum) are replaced, through dynamic partition
+    overwrite; all other days are never rewritten.
     """
     stored = spark.read.parquet(lake_path).select(*ARCHIVE_COLUMNS)
     scope = stored.select("transaction_day").distinct()
     incoming = hot_rows.select(*ARCHIVE_COLUMNS).join(scope, "transaction_day", "left_semi")
-    kept = stored.join(incoming.select(*TRANSACTION_KEYS), TRANSACTION_KEYS, "left_anti")
+    repeated = (
+        stored.groupBy("transaction_day", *TRANSACTION_KEYS).count().where("count > 1").select("transaction_day")
+    )
+    # One row per calendar day: bounded by the span of the data, not its size.
+    candidates = sorted(
+        r[0] for r in incoming.select("transaction_day").union(repeated).distinct().collect()
+    )
+    if not candidates:
+        return []
+    lake_days = stored.where(F.col("transaction_day").isin(candidates))
+    kept = lake_days.join(incoming.select(*TRANSACTION_KEYS), TRANSACTION_KEYS, "left_anti")
     merged = latest_per_key(kept, TRANSACTION_KEYS, "written_at").unionByName(incoming)
-
-    def per_day(df: DataFrame) -> DataFrame:
-        return df.groupBy("transaction_day").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64(*[F.col(c) for c in ARCHIVE_COLUMNS]).cast("decimal(38,0)")).alias("h"),
-        )
-
-    before, after = per_day(stored).alias("b"), per_day(merged).alias("a")
+    staged = f"{lake_path}_merge_{uuid.uuid4().hex[:8]}"
+    # Staged first: the rewrite must not read the partitions it replaces.
+    parquet_partitioned(merged, staged, ["transaction_day"], mode="errorifexists")
+    staged_rows = spark.read.parquet(staged).select(*ARCHIVE_COLUMNS)
+    before, after = _day_stats(lake_days).alias("b"), _day_stats(staged_rows).alias("a")
     changed = before.join(after, "transaction_day", "full").where(
         ~F.col("b.n").eqNullSafe(F.col("a.n")) | ~F.col("b.h").eqNullSafe(F.col("a.h"))
     )
-    # One row per changed calendar day.
     days = sorted(r[0] for r in changed.select("transaction_day").collect())
     if days:
-        staged = f"{lake_path}_merge_{uuid.uuid4().hex[:8]}"
-        # Stage the merged days first: the rewrite reads the dataset it replaces.
-        parquet_partitioned(merged.where(F.col("transaction_day").isin(days)), staged, ["transaction_day"],
-                            mode="errorifexists")
-        parquet_partitioned(spark.read.parquet(staged).select(*ARCHIVE_COLUMNS), lake_path, ["transaction_day"])
+        parquet_partitioned(staged_rows.where(F.col("transaction_day").isin(days)), lake_path,
+                            ["transaction_day"])
     return days
 
 
