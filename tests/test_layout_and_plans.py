@@ -253,3 +253,16 @@ def test_work_root_is_the_checkpoint_folder(spark):
     root = work_root(spark)
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     assert new_path(spark, "x").startswith(root) and not os.path.exists(new_path(spark, "x"))
+
+
+def test_outer_joins_spread_rows_that_cannot_match(spark):
+    from tierlake.operators.joins import key_join
+
+    left = spark.createDataFrame([(1, None, i) for i in range(400)] + [(1, 5, -1)], "u long, s long, x long")
+    right = spark.createDataFrame([(1, 5, "y"), (1, None, "z")], "u long, s long, y string")
+    out = key_join(left, right, ["u", "s"])
+    assert "hashpartitioning(u#" in plan_text(out) and "__spread" in plan_text(out)
+    plain = left.join(right, ["u", "s"], "full")
+    assert as_multiset(out.collect()) == as_multiset(plain.collect())
+    spread = left.withColumn("p", F.spark_partition_id()).where("s IS NULL")
+    assert out.where("s IS NULL AND y IS NULL").count() == 400 and spread.count() == 400

@@ -15,12 +15,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
-    """Join on ``keys`` by name; the output carries each key once."""
+def _spread_null_keys(df: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """Add ``__spread``: 0 for rows with a full key, else 1..parts by a row hash.
+
+    A row with a NULL key part matches nothing, but hashing it by its key
+    would still send every such row of a heavy key prefix to one task.
+    Spreading them is free: they stay unmatched whichever task they meet.
+    """
+    any_null = None
+    for k in keys:
+        term = F.col(k).isNull()
+        any_null = term if any_null is None else any_null | term
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(parts)) + 1
+    return df.withColumn("__spread", F.when(any_null, spread).otherwise(F.lit(0)))
+
+
+def key_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "full",
+    spread_null_keys: bool = True,
+) -> DataFrame:
+    """Join on ``keys`` by name; the output carries each key once.
+
+    For outer joins, rows with a NULL key part are spread over the shuffle
+    partitions instead of meeting in one task (``spread_null_keys``). Turn it
+    off when both inputs are already partitioned or bucketed on ``keys``, so
+    the join keeps using that layout.
+    """
     missing = [k for k in keys if k not in left.columns or k not in right.columns]
     if missing:
         raise ValueError(f"join keys missing from an input: {missing}")
-    return left.join(right, list(keys), how)
+    if not spread_null_keys or how not in ("full", "outer", "fullouter", "full_outer", "left", "leftouter",
+                                            "left_outer", "right", "rightouter", "right_outer"):
+        return left.join(right, list(keys), how)
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = _spread_null_keys(left, keys, parts).join(
+        _spread_null_keys(right, keys, parts), [*keys, "__spread"], how
+    )
+    return joined.drop("__spread")
 
 
 def filtered_key_join(
@@ -65,7 +99,7 @@ def schema_merge_join(left: DataFrame, right: DataFrame, null_safe: bool = False
         if types[c].startswith("map") or rtypes[c].startswith("map"):
             raise ValueError(f"map column {c!r} cannot be compared")
     if not null_safe:
-        return left.join(right, on, "full")
+        return key_join(left, right, on, "full")
     lft = left.select(*[F.col(c).alias(f"__l_{c}") for c in left.columns])
     rgt = right.select(*[F.col(c).alias(f"__r_{c}") for c in right.columns])
     cond = None

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.parse import text_id
 from tierlake.functions.sql_rules import sql_id, typed_lake_sessions_sql
 from tierlake.operators.components import connected_components
+from tierlake.operators.joins import key_join
 from tierlake.operators.dedupe import distinct_rows, earliest_per_key, pick_one_per_key
 from tierlake.operators.ordering import global_row_number, top_n_per_group
 from tierlake.operators.unions import tier_union as union_tiers
@@ -229,7 +230,9 @@ def session_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         *SESSION_KEYS, "session_start", "ip_address", "mac_address", F.lit("lake").alias("session_tier")
     )
     sessions = union_tiers(hot_s, lake_s, SESSION_KEYS)
-    return txn.join(sessions, SESSION_KEYS, "left").select(
+    # Purchases outside a session (NULL session_id) find nothing; key_join
+    # spreads them instead of sending a heavy user's share to one task.
+    return key_join(txn, sessions, SESSION_KEYS, "left").select(
         "user_id", "transaction_id", "session_id", "amount",
         "session_start", "ip_address", "mac_address", "session_tier",
     )
