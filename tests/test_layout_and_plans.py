@@ -35,9 +35,13 @@ def test_key_and_day_filters_reach_the_scan(spark, sf001):
 
 def test_hot_lake_join_filters_both_inputs_before_the_join(spark, sf001):
     df = joins.hot_lake_join(spark, sf001)
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    join_at = text.index("Join FullOuter")
-    assert text.count("Filter") >= 2 and text.index("Filter", join_at) > join_at
+    plan = plan_text(df)
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    hot_scans = [line for line in scans if "user_transactions.parquet" in line]
+    lake_scans = [line for line in scans if "lake_sessions.parquet" in line]
+    assert hot_scans and all("EqualTo(user_id,1)" in line for line in hot_scans)
+    # The lake id is text, so its filter runs right above the scan, below every join.
+    assert lake_scans and plan.count("= 1)") >= len(lake_scans)
     assert all(r.user_id == 1 for r in df.select("user_id").collect())
 
 
@@ -260,9 +264,10 @@ def test_outer_joins_spread_rows_that_cannot_match(spark):
 
     left = spark.createDataFrame([(1, None, i) for i in range(400)] + [(1, 5, -1)], "u long, s long, x long")
     right = spark.createDataFrame([(1, 5, "y"), (1, None, "z")], "u long, s long, y string")
-    out = key_join(left, right, ["u", "s"])
-    assert "hashpartitioning(u#" in plan_text(out) and "__spread" in plan_text(out)
-    plain = left.join(right, ["u", "s"], "full")
-    assert as_multiset(out.collect()) == as_multiset(plain.collect())
-    spread = left.withColumn("p", F.spark_partition_id()).where("s IS NULL")
-    assert out.where("s IS NULL AND y IS NULL").count() == 400 and spread.count() == 400
+    out = key_join(left, right, ["u", "s"], "left")
+    assert "__spread" in plan_text(out)
+    assert as_multiset(out.collect()) == as_multiset(left.join(right, ["u", "s"], "left").collect())
+    full = key_join(left, right, ["u", "s"])
+    plan = plan_text(full)
+    assert "FullOuter" not in plan and "LeftAnti" in plan and "Inner" in plan
+    assert as_multiset(full.collect()) == as_multiset(left.join(right, ["u", "s"], "full").collect())

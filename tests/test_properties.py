@@ -112,3 +112,22 @@ def test_expiry_partitions_rows(spark, rows):
     live = {r.id for r in ttl_expire(df, "written_at", "ttl_seconds", instant(BASE)).collect()}
     want = {i for i, (off, ttl) in enumerate(rows) if ttl is None or off + ttl > 0}
     assert live == want
+
+
+join_side = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 9)),
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(join_side, join_side)
+def test_full_join_by_parts_equals_full_outer_join(spark, left_rows, right_rows):
+    from tierlake.operators.joins import full_outer_by_parts
+
+    left = spark.createDataFrame(left_rows, "u long, s long, x long")
+    right = spark.createDataFrame(right_rows, "u long, s long, y long")
+    want = left.join(right, ["u", "s"], "full")
+    got = full_outer_by_parts(left, right, ["u", "s"])
+    assert got.columns == want.columns
+    assert as_multiset(got.collect()) == as_multiset(want.collect())

@@ -30,6 +30,33 @@ def _spread_null_keys(df: DataFrame, keys: Sequence[str], parts: int) -> DataFra
     return df.withColumn("__spread", F.when(any_null, spread).otherwise(F.lit(0)))
 
 
+_FULL = ("full", "outer", "fullouter", "full_outer")
+_LEFT = ("left", "leftouter", "left_outer")
+_RIGHT = ("right", "rightouter", "right_outer")
+
+
+def full_outer_by_parts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer equi-join written as matched pairs plus each side's unmatched rows.
+
+    The result equals ``left.join(right, keys, "full")`` row for row (NULL
+    keys never match, duplicates multiply). Spark cannot split a skewed
+    partition of a full outer join, nor broadcast either side of one; an
+    inner join and two anti joins can do both, so a key holding a large share
+    of the rows is split across tasks, and a side under the broadcast
+    threshold (checked by Spark from its size) is broadcast. The full-row
+    shuffle of each side is shared by its inner and anti join.
+    """
+    left_cols = [c for c in left.columns if c not in keys]
+    right_cols = [c for c in right.columns if c not in keys]
+    matched = left.join(right, list(keys), "inner")
+    left_only = left.join(right.select(*keys), list(keys), "left_anti")
+    right_only = right.join(left.select(*keys), list(keys), "left_anti")
+    out = matched.unionByName(left_only, allowMissingColumns=True).unionByName(
+        right_only, allowMissingColumns=True
+    )
+    return out.select(*keys, *left_cols, *right_cols)
+
+
 def key_join(
     left: DataFrame,
     right: DataFrame,
@@ -39,16 +66,23 @@ def key_join(
 ) -> DataFrame:
     """Join on ``keys`` by name; the output carries each key once.
 
-    For outer joins, rows with a NULL key part are spread over the shuffle
-    partitions instead of meeting in one task (``spread_null_keys``). Turn it
-    off when both inputs are already partitioned or bucketed on ``keys``, so
-    the join keeps using that layout.
+    Full outer joins run as matched pairs plus unmatched rows
+    (:func:`full_outer_by_parts`), so hot keys are split and small sides
+    broadcast. For left and right outer joins, rows with a NULL key part are
+    spread over the shuffle partitions instead of meeting in one task
+    (``spread_null_keys``). Turn ``spread_null_keys`` off when both inputs
+    are already bucketed on ``keys``: the join then runs as one sort-merge
+    join over the buckets, with no exchange.
     """
     missing = [k for k in keys if k not in left.columns or k not in right.columns]
     if missing:
         raise ValueError(f"join keys missing from an input: {missing}")
-    if not spread_null_keys or how not in ("full", "outer", "fullouter", "full_outer", "left", "leftouter",
-                                            "left_outer", "right", "rightouter", "right_outer"):
+    how = how.lower()
+    if not spread_null_keys:
+        return left.join(right, list(keys), how)
+    if how in _FULL:
+        return full_outer_by_parts(left, right, keys)
+    if how not in _LEFT + _RIGHT:
         return left.join(right, list(keys), how)
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     joined = _spread_null_keys(left, keys, parts).join(
