@@ -214,7 +214,7 @@ def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) ->
     merged = latest_per_key(kept, TRANSACTION_KEYS, "written_at").unionByName(incoming)
     staged = f"{lake_path}_merge_{uuid.uuid4().hex[:8]}"
     # Staged first: the rewrite must not read the partitions it replaces.
-    parquet_partitioned(merged, staged, ["transaction_day"], mode="errorifexists")
+    parquet_partitioned(merged, staged, ["transaction_day"], one_file_per_partition=False, mode="errorifexists")
     staged_rows = spark.read.parquet(staged).select(*ARCHIVE_COLUMNS)
     before, after = _day_stats(lake_days).alias("b"), _day_stats(staged_rows).alias("a")
     changed = before.join(after, "transaction_day", "full").where(
@@ -223,7 +223,7 @@ def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) ->
     days = sorted(r[0] for r in changed.select("transaction_day").collect())
     if days:
         parquet_partitioned(staged_rows.where(F.col("transaction_day").isin(days)), lake_path,
-                            ["transaction_day"])
+                            ["transaction_day"], one_file_per_partition=False)
     return days
 
 
@@ -231,7 +231,7 @@ def late_row_merge(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Lay the archive out by day, merge late hot rows into it, and read it back."""
     out = out or new_path(spark, "lake_by_day")
     archive = lake(spark, data_dir, "archived_transactions")
-    parquet_partitioned(archive, out, ["transaction_day"], mode="errorifexists")
+    parquet_partitioned(archive, out, ["transaction_day"], one_file_per_partition=False, mode="errorifexists")
     merge_late_rows(spark, out, hot(spark, data_dir, "user_transactions"))
     return read_partitioned(spark, out, _select_schema(archive, ARCHIVE_COLUMNS), ARCHIVE_COLUMNS)
 

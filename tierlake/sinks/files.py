@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.sources.files import CSV_OPTIONS, TEXT_TIMESTAMP_FORMAT, TEXT_TIMESTAMP_NTZ_FORMAT
@@ -46,11 +46,17 @@ def parquet_partitioned(
 
     Overwrites are dynamic: only the partitions present in ``df`` are replaced
     and all others stay, so rerunning a load is repeatable and an empty load
-    changes nothing. With ``one_file_per_partition`` the rows of each partition
-    value are hashed to one task first, which then writes one file for it.
+    changes nothing.
+
+    With ``one_file_per_partition`` the rows of each partition value are
+    hashed to one task, which writes one file for it (the layout day and
+    hour archives promise). Otherwise rows are rebalanced by the partition
+    columns: adaptive execution splits a heavy partition value across tasks
+    and packs light ones together, so files stay near the advisory partition
+    size whatever the skew.
     """
-    if one_file_per_partition:
-        df = df.repartition(*[F.col(c) for c in partition_cols])
+    cols = [F.col(c) for c in partition_cols]
+    df = df.repartition(*cols) if one_file_per_partition else df.hint("rebalance", *partition_cols)
     (
         df.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -81,8 +87,3 @@ def csv_write(df: DataFrame, path: str, single_file: bool = False) -> None:
     if single_file:
         df = df.repartition(1)
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-
-
-def one_file_per_value(df: DataFrame, key: Column) -> DataFrame:
-    """Hash rows by ``key`` so that each key value is written by one task."""
-    return df.repartition(key)
