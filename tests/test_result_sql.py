@@ -7,7 +7,33 @@ import pytest
 from tests.conftest import assert_same_rows, duckdb_rows
 from tierlake.plans import joins, kv, landing, lifecycle, reads, tiers
 
+from tierlake.streaming import jobs as streams
+
 CASES = [
+    ("keyed_table_scan", reads.keyed_table_scan, reads.KEYED_TABLE_SCAN_SQL),
+    ("hot_table_sql_read", reads.hot_table_sql_read, reads.HOT_TABLE_SQL_READ_SQL),
+    ("source_view", reads.source_view, reads.SOURCE_VIEW_SQL),
+    ("dataframe_view", reads.dataframe_view, reads.DATAFRAME_VIEW_SQL),
+    ("parquet_scan", reads.parquet_scan, reads.PARQUET_SCAN_SQL),
+    ("remote_table_scan", reads.remote_table_scan, reads.REMOTE_TABLE_SCAN_SQL),
+    ("consistent_remote_read", reads.consistent_remote_read, reads.CONSISTENT_REMOTE_READ_SQL),
+    ("union_strict", joins.union_strict, joins.UNION_STRICT_SQL),
+    ("schema_merge_join", joins.schema_merge_join, joins.SCHEMA_MERGE_JOIN_SQL),
+    ("parquet_create", lifecycle.parquet_create, lifecycle.PARQUET_CREATE_SQL),
+    ("parquet_append", lifecycle.parquet_append, lifecycle.PARQUET_APPEND_SQL),
+    ("parquet_single_file", lifecycle.parquet_single_file, lifecycle.PARQUET_SINGLE_FILE_SQL),
+    ("offload_day", lifecycle.offload_day, lifecycle.OFFLOAD_DAY_SQL),
+    ("offload_partitioned", lifecycle.offload_partitioned, lifecycle.OFFLOAD_PARTITIONED_SQL),
+    ("json_write", lifecycle.json_write, lifecycle.JSON_COPY_SQL),
+    ("json_single_file", lifecycle.json_single_file, lifecycle.JSON_COPY_SQL),
+    ("time_window_compact", lifecycle.time_window_compact, lifecycle.TIME_WINDOW_COMPACT_SQL),
+    ("events_hourly_compact", lifecycle.events_hourly_compact, lifecycle.EVENTS_HOURLY_COMPACT_SQL),
+    ("events_offload_by_day", lifecycle.events_offload_by_day, lifecycle.EVENTS_OFFLOAD_BY_DAY_SQL),
+    ("parquet_schema_merge", lifecycle.parquet_schema_merge, lifecycle.PARQUET_SCHEMA_MERGE_SQL),
+    ("add_column", lifecycle.add_column, lifecycle.ADD_COLUMN_SQL),
+    ("stream_offload_completed", streams.stream_offload_completed, streams.STREAM_OFFLOAD_COMPLETED_SQL),
+    ("stream_hourly_totals", streams.stream_hourly_totals, streams.STREAM_HOURLY_TOTALS_SQL),
+    ("stream_kv_upsert", streams.stream_kv_upsert, kv.KEYED_TABLE_WRITE_SQL),
     ("key_filter", reads.key_filter, reads.KEY_FILTER_SQL),
     ("day_filter", reads.day_filter, reads.DAY_FILTER_SQL),
     ("key_limit", reads.key_limit, reads.KEY_LIMIT_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.parse import text_id
-from tierlake.functions.sql_rules import sql_id
+from tierlake.functions.sql_rules import sql_id, typed_lake_sessions_sql
 from tierlake.operators.joins import filtered_key_join, key_join, schema_merge_join as merge_join
 from tierlake.operators.unions import union_strict as union_by_position
 from tierlake.plans.reads import remote_store
@@ -163,3 +163,19 @@ SELECT coalesce(t.user_id, s.user_id) AS user_id, coalesce(t.session_id, s.sessi
        t.ttl_seconds, s.session_date, s.ip_address, s.mac_address, s.session_end, s.session_start, s.user_agent
 FROM t FULL JOIN (SELECT * FROM s WHERE user_id = 1) s ON t.user_id = s.user_id AND t.session_id = s.session_id
 """
+
+CROSS_CLUSTER_JOIN_SQL = HOT_HOT_JOIN_SQL
+
+UNION_STRICT_SQL = "SELECT * FROM lake_sessions UNION ALL SELECT * FROM lake_sessions"
+
+_SHARED_SESSION_COLUMNS = [
+    "user_id", "session_date", "ip_address", "mac_address", "session_end", "session_id", "session_start",
+    "user_agent",
+]
+
+SCHEMA_MERGE_JOIN_SQL = f"""
+WITH h AS (SELECT * FROM user_sessions WHERE user_id = 1),
+l AS (SELECT * FROM ({typed_lake_sessions_sql()}) WHERE user_id = 1)
+SELECT {", ".join(f"coalesce(h.{c}, l.{c}) AS {c}" for c in _SHARED_SESSION_COLUMNS)}, h.app_version
+FROM h FULL JOIN l ON {" AND ".join(f"h.{c} = l.{c}" for c in _SHARED_SESSION_COLUMNS)}
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructField, StructType, TimestampNTZType
 
+from tierlake.functions.sql_rules import typed_lake_sessions_sql
 from tierlake.functions.ttl import expires_at, instant
 from tierlake.operators.dedupe import latest_per_key
 from tierlake.operators.expiry import ttl_expire as expire_rows
@@ -500,3 +501,34 @@ OFFLOAD_RESTART_SQL = """
 SELECT * FROM user_transactions
 WHERE transaction_day > (SELECT max(transaction_day) FROM archived_transactions)
 """
+
+PARQUET_CREATE_SQL = "SELECT * FROM archived_transactions"
+PARQUET_APPEND_SQL = "SELECT * FROM archived_transactions UNION ALL SELECT * FROM archived_transactions"
+PARQUET_SINGLE_FILE_SQL = "SELECT * FROM user_transactions WHERE transaction_day = DATE '2026-03-01'"
+OFFLOAD_DAY_SQL = (
+    "SELECT * FROM user_transactions WHERE transaction_day IN (DATE '2026-03-20', DATE '2026-03-21')"
+)
+OFFLOAD_PARTITIONED_SQL = OFFLOAD_DAY_SQL
+JSON_COPY_SQL = "SELECT * FROM user_sessions"
+
+# Hours are cut on the UTC clock: epoch seconds rounded down to a multiple of 3600.
+TIME_WINDOW_COMPACT_SQL = """
+SELECT *, to_timestamp(floor(epoch(transaction_date) / 3600) * 3600) AS window_start FROM user_transactions
+"""
+EVENTS_HOURLY_COMPACT_SQL = "SELECT *, date_trunc('hour', ts) AS window_start FROM events"
+EVENTS_OFFLOAD_BY_DAY_SQL = "SELECT *, CAST(ts AS DATE) AS event_day FROM events"
+
+PARQUET_SCHEMA_MERGE_SQL = """
+SELECT *, CAST(NULL AS VARCHAR) AS status FROM archived_transactions
+UNION ALL
+SELECT user_id, transaction_id, transaction_day, transaction_date, session_id, amount, merchant, written_at,
+       ttl_seconds, status
+FROM user_transactions WHERE transaction_day >= DATE '2026-03-20'
+"""
+
+ADD_COLUMN_SQL = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS app_version FROM ({typed_lake_sessions_sql()})
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL
+UNION ALL
+SELECT * FROM user_sessions WHERE session_start >= TIMESTAMPTZ '2026-03-10 00:00:00+00'
+"""

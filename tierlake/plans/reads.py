@@ -176,3 +176,10 @@ DAY_FILTER_SQL = "SELECT * FROM user_transactions WHERE transaction_day = DATE '
 KEY_LIMIT_SQL = "SELECT * FROM user_sessions WHERE user_id = 1 ORDER BY session_date DESC, session_id DESC LIMIT 5"
 COERCED_FILTER_SQL = f"SELECT * FROM lake_transactions WHERE {sql_id('user_id')} = 1"
 LAKE_USER_LOOKUP_RESULT_SQL = f"SELECT * FROM lake_sessions WHERE {sql_id('user_id')} = 1"
+KEYED_TABLE_SCAN_SQL = "SELECT * FROM user_transactions"
+HOT_TABLE_SQL_READ_SQL = "SELECT * FROM user_sessions"
+SOURCE_VIEW_SQL = "SELECT * FROM user_transactions"
+DATAFRAME_VIEW_SQL = "SELECT * FROM lake_sessions"
+PARQUET_SCAN_SQL = "SELECT * FROM lake_transactions"
+REMOTE_TABLE_SCAN_SQL = "SELECT * FROM compaction_history"
+CONSISTENT_REMOTE_READ_SQL = "SELECT * FROM user_sessions"

@@ -44,7 +44,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     """A CSV file or folder with a header row.
 
     Column names come from the header. Without ``schema`` there is no type
-    inference: every column is a string, and an empty field reads as NULL.
+    inference: every column is a string, and an empty field reads as NULL (so
+    does an empty string written by :func:`tierlake.sinks.files.csv_write`).
     """
     reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:

@@ -190,3 +190,18 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, work: str | None =
     run_until_drained(start_hourly_totals(source, f"{work}/totals",
                                           f"{work}/checkpoint"))
     return hourly_totals(spark, f"{work}/totals")
+
+
+# Result SQL: plain-SQL statements of what the jobs above return once the
+# stream is drained, over the tables registered under their own names.
+STREAM_OFFLOAD_COMPLETED_SQL = "SELECT * FROM user_transactions WHERE status = 'completed'"
+
+STREAM_HOURLY_TOTALS_SQL = """
+WITH w AS (
+  SELECT to_timestamp(floor(epoch(transaction_date) / 3600) * 3600) AS window_start, amount, written_at
+  FROM user_transactions WHERE transaction_date IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS transactions,
+       coalesce(sum(amount), 0) AS amount
+FROM w WHERE written_at < window_start + INTERVAL 3 HOUR
+GROUP BY window_start
+"""
