@@ -271,3 +271,58 @@ def test_outer_joins_spread_rows_that_cannot_match(spark):
     plan = plan_text(full)
     assert "FullOuter" not in plan and "LeftAnti" in plan and "Inner" in plan
     assert as_multiset(full.collect()) == as_multiset(left.join(right, ["u", "s"], "full").collect())
+
+
+def test_shared_device_groups_against_union_find(spark, data_root):
+    d = str(data_root / "odd")
+    from tierlake.functions.parse import text_id
+
+    hot_use = spark.read.parquet(f"{d}/user_sessions.parquet").select("user_id", "mac_address")
+    lake_use = spark.read.parquet(f"{d}/lake_sessions.parquet").select(text_id("user_id").alias("user_id"),
+                                                                       "mac_address")
+    pairs = {(r.user_id, r.mac_address) for r in hot_use.unionByName(lake_use).collect()
+             if r.user_id is not None and r.mac_address is not None}
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_user = {}
+    for user, mac in pairs:
+        find(user)
+        if mac in first_user:
+            a, b = find(user), find(first_user[mac])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            first_user[mac] = user
+    members = {}
+    for user in parent:
+        members.setdefault(find(user), []).append(user)
+    want = {u: (min(m), len(m)) for m in members.values() for u in m}
+    got = {r.user_id: (r.group_id, r.group_size) for r in tiers.shared_device_groups(spark, d).collect()}
+    assert got == want
+
+
+def test_schema_drift_states(spark, sf001):
+    rows = {(r.pair, r.column_name): (r.hot_type, r.lake_type, r.state)
+            for r in reads.schema_drift_check(spark, sf001).collect()}
+    assert rows[("sessions", "user_id")] == ("bigint", "string", "type_differs")
+    assert rows[("sessions", "app_version")] == ("string", None, "hot_only")
+    assert rows[("sessions", "ip_address")] == ("string", "string", "same")
+    assert rows[("transactions", "status")] == ("string", None, "hot_only")
+    assert rows[("transactions", "amount")] == ("decimal(12,2)", "decimal(12,2)", "same")
+    assert len([k for k in rows if k[0] == "sessions"]) == 9 and len([k for k in rows if k[0] == "transactions"]) == 10
+
+
+def test_previews_are_rows_of_their_input(spark, data_root):
+    d = str(data_root / "odd")
+    for job, table in ((reads.preview, "lake_sessions"), (reads.access_check, "compaction_history")):
+        source = as_multiset(spark.read.parquet(f"{d}/{table}.parquet").collect())
+        shown = as_multiset(job(spark, d).collect())
+        assert sum(shown.values()) == min(20, sum(source.values()))
+        assert not shown - source
