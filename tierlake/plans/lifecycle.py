@@ -10,6 +10,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructField, StructType, TimestampNTZType
@@ -151,9 +152,10 @@ def offload_pending_days(spark: SparkSession, hot_rows: DataFrame, after: dt.dat
         pending = pending.where(F.col("transaction_day") > F.lit(after))
     done = set()
     try:
+        # One row per finished day.
         done = {r[0] for r in spark.read.schema("transaction_day date").parquet(ledger).collect()}
-    except Exception as err:  # no ledger yet: nothing finished
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
     # One row per calendar day: bounded by the span of the data, not its size.
     days = sorted(r[0] for r in pending.collect() if r[0] not in done)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,8 +89,8 @@ def kv_table_with_changes(spark: SparkSession, table: DataFrame, changes: str) -
         logged = spark.read.schema(
             "k string, v bigint, w string, written_at timestamp, ttl_seconds int"
         ).parquet(changes)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return table.select(*KV_COLUMNS)
     winners = settle_batch(logged.select(*UPDATE_COLUMNS), ["k"], WRITE_ORDER)
