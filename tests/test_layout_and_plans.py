@@ -326,3 +326,11 @@ def test_previews_are_rows_of_their_input(spark, data_root):
         shown = as_multiset(job(spark, d).collect())
         assert sum(shown.values()) == min(20, sum(source.values()))
         assert not shown - source
+
+
+def test_filters_through_a_source_view_reach_the_scan(spark, sf001):
+    s = reads.scoped_session(spark)
+    source_view(s, "user_sessions", file_store(sf001), "user_sessions")
+    df = s.sql("SELECT * FROM user_sessions WHERE user_id = 1")
+    assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,1)]" in plan_text(df)
+    assert df.count() == hot(spark, sf001, "user_sessions").where("user_id = 1").count()
