@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         small = _undirected(_small_star(_undirected(_large_star(current)))).checkpoint()
         # Converged when small-star leaves the edge set as large-star made it.
-        changed = small.exceptAll(current).limit(1).count() + current.exceptAll(small).limit(1).count()
+        changed = small.exceptAll(current).unionByName(current.exceptAll(small)).limit(1).count()
         current = small
         if changed == 0:
             break

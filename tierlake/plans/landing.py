@@ -67,10 +67,11 @@ def land(classified: DataFrame, columns: list[str], typed_path: str, quarantine_
     """Write good rows typed to ``typed_path`` and failing rows, as received
     plus their reason, to ``quarantine_path``. Both paths must be new.
 
-    The classified rows are kept on executors' disks for the two writes, so
-    the export is scanned and parsed once.
+    The classified rows are kept by the executors for the two writes
+    (spilling to disk when memory is short), so the export is scanned and
+    parsed once.
     """
-    kept = classified.persist(StorageLevel.DISK_ONLY)
+    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = kept.where(F.col("reason").isNull()).select(
             *[F.col(f"typed_{c}").alias(c) for c in columns]
