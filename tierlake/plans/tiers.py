@@ -267,9 +267,10 @@ def user_timeline(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataF
         F.col("transaction_date").alias("at"), "amount",
     )
     hot_s = hot(spark, data_dir, "user_sessions").where(F.col("user_id") == uid).select(*SESSION_KEYS, "session_start")
+    # One item per lake session; differing copies give their earliest start.
     lake_s = typed_lake_sessions(lake(spark, data_dir, "lake_sessions")).where(
         (F.col("user_id") == uid) & F.col("session_id").isNotNull()
-    ).select(*SESSION_KEYS, "session_start").dropDuplicates()
+    ).groupBy(*SESSION_KEYS).agg(F.min("session_start").alias("session_start"))
     sessions = union_tiers(hot_s, lake_s, SESSION_KEYS).select(
         F.lit("session").alias("kind"), F.col("session_id").alias("id"),
         F.col("session_start").alias("at"), F.lit(None).cast("decimal(12,2)").alias("amount"),
@@ -474,8 +475,8 @@ WHERE NOT EXISTS (SELECT 1 FROM user_sessions h WHERE h.user_id = lk.user_id AND
 USER_TIMELINE_SQL = f"""
 WITH t AS (SELECT 'transaction' AS kind, transaction_id AS id, transaction_date AS "at", amount
            FROM ({_UNIFIED_TRANSACTIONS_SQL}) WHERE user_id = 1),
-lk AS (SELECT DISTINCT user_id, session_id, session_start FROM ({typed_lake_sessions_sql()})
-       WHERE user_id = 1 AND session_id IS NOT NULL),
+lk AS (SELECT user_id, session_id, min(session_start) AS session_start FROM ({typed_lake_sessions_sql()})
+       WHERE user_id = 1 AND session_id IS NOT NULL GROUP BY user_id, session_id),
 s AS (SELECT 'session' AS kind, session_id AS id, session_start AS "at", CAST(NULL AS DECIMAL(12,2)) AS amount
       FROM user_sessions WHERE user_id = 1
       UNION ALL
