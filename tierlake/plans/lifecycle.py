@@ -353,8 +353,11 @@ def compact_by_window(df: DataFrame, time_col: str, out: str, size: str = "1 hou
     shaped = df.withColumn("window_start", F.when(ts.isNotNull(), F.window(anchor, size).start))
     day, hour = _window_keys(F.col("window_start"), dtype)
     shaped = shaped.withColumn("window_day", day).withColumn("window_hour", hour)
+    # An explicit task count: the write costs per file as much as per byte, so
+    # adaptive coalescing by bytes would leave too few writers for many hours.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        shaped.repartition("window_day", "window_hour")
+        shaped.repartition(tasks, "window_day", "window_hour")
         .sortWithinPartitions("window_day", "window_hour", time_col)
         .write.mode("errorifexists")
         .partitionBy("window_day", "window_hour")
