@@ -194,3 +194,20 @@ def test_column_profile_counts(spark):
     df = spark.createDataFrame([("1",), ("1",), (" ",), ("",), ("x",), (None,), ("02",)], "a string")
     row = column_profile(df, {"a": text_id("a")}).collect()[0]
     assert (row.rows, row.nulls, row.blanks, row.bad, row.distinct_values) == (7, 1, 2, 1, 5)
+
+
+def test_store_addresses_tables_and_carries_connection_settings():
+    from tierlake.sources.store import Store, file_store
+
+    remote = Store(format="org.apache.spark.sql.cassandra", keyspace="shop").with_connection(
+        host="10.1.2.3", port=9042, consistency="local_quorum")
+    opts = remote.table_options("user_sessions")
+    assert opts["table"] == "user_sessions" and opts["keyspace"] == "shop"
+    assert opts["spark.cassandra.connection.host"] == "10.1.2.3"
+    assert opts["spark.cassandra.connection.port"] == "9042"
+    assert opts["spark.cassandra.input.consistency.level"] == "LOCAL_QUORUM"
+    # The settings belong to this store's reads only; the original is unchanged.
+    assert "spark.cassandra.connection.host" not in Store(format="x").table_options("t")
+    with pytest.raises(ValueError):
+        remote.with_connection(consistency="SOMETIMES")
+    assert file_store("/data/shop").table_options("kv_store")["path"] == "/data/shop/kv_store.parquet"
