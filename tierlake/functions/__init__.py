@@ -1,0 +1 @@
+"""Column expressions: export parsing rules, time-to-live, and their SQL forms."""

@@ -1,0 +1 @@
+"""Writing Parquet, CSV and JSON Lines datasets with explicit save modes."""

@@ -1,0 +1 @@
+"""Reading stores, lake files and SQL views."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed, replay-safe progress."""
