@@ -34,16 +34,35 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(app_name: str = "tierlake", master: str | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution on."""
+def build_session(
+    app_name: str = "tierlake",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    advisory_partition_bytes: str = "256m",
+    scan_partition_bytes: str = "256m",
+) -> SparkSession:
+    """A session configured the way the jobs expect.
+
+    UTC session time, adaptive execution with skew-join splitting and
+    partition coalescing. ``shuffle_partitions`` is the starting partition
+    count adaptive execution coalesces from: size it for the largest shuffle
+    (about its bytes / ``advisory_partition_bytes``). Scans split files into
+    ``scan_partition_bytes`` pieces.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(shuffle_partitions)
+        )
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", scan_partition_bytes)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
