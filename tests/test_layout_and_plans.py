@@ -265,12 +265,53 @@ def test_outer_joins_spread_rows_that_cannot_match(spark):
     left = spark.createDataFrame([(1, None, i) for i in range(400)] + [(1, 5, -1)], "u long, s long, x long")
     right = spark.createDataFrame([(1, 5, "y"), (1, None, "z")], "u long, s long, y string")
     out = key_join(left, right, ["u", "s"], "left")
-    assert "__spread" in plan_text(out)
+    assert "hashpartitioning(__key" in plan_text(out)
     assert as_multiset(out.collect()) == as_multiset(left.join(right, ["u", "s"], "left").collect())
     full = key_join(left, right, ["u", "s"])
     plan = plan_text(full)
-    assert "FullOuter" not in plan and "LeftAnti" in plan and "Inner" in plan
+    assert "FullOuter" not in plan and "LeftAnti" in plan and "LeftOuter" in plan
     assert as_multiset(full.collect()) == as_multiset(left.join(right, ["u", "s"], "full").collect())
+    swapped = key_join(left, right, ["u", "s"], "right")
+    assert swapped.columns == ["u", "s", "x", "y"]
+    assert as_multiset(swapped.collect()) == as_multiset(left.join(right, ["u", "s"], "right").collect())
+
+
+def test_full_join_shuffles_each_side_once(spark, sf001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = joins.hot_hot_join(spark, sf001)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Left rows, right rows (shared by both joins) and the left keys alone.
+    shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning" in line and "Reused" not in line]
+    assert len(shuffles) == 3 and "ReusedExchange" in final
+
+
+def test_hourly_totals_survive_a_restart(spark, sf001, scratch):
+    txn = spark.read.parquet(f"{sf001}/user_transactions.parquet")
+    src = f"{scratch}/txn"
+    parquet_create(txn.repartitionByRange(5, "written_at"), src)
+    out, cp = f"{scratch}/totals", f"{scratch}/cp"
+    first = streams.start_hourly_totals(streams.stream_table(spark, src, txn.schema, max_files=1), out, cp)
+    first.processAllAvailable()
+    first.stop()
+    second = streams.start_hourly_totals(streams.stream_table(spark, src, txn.schema, max_files=1), out, cp)
+    streams.run_until_drained(second)
+    got = {r.window_start: (r.transactions, r.amount) for r in streams.hourly_totals(spark, out).collect()}
+    want = streams.on_time_rows(txn).groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a"))
+    assert got == {r.window.start: (r.n, r.a or 0) for r in want.collect()}
+
+
+def test_day_reads_prune_partitions(spark, sf001, scratch):
+    out = f"{scratch}/by_day"
+    lifecycle.offload_partitioned(spark, sf001, out=out)
+    one_day = spark.read.parquet(out).where(F.col("transaction_day") == F.lit("2026-03-21").cast("date"))
+    plan = plan_text(one_day)
+    assert "PartitionFilters: [isnotnull(transaction_day" in plan and "2026-03-21" in plan
+    assert one_day.count() == hot(spark, sf001, "user_transactions").where("transaction_day = DATE'2026-03-21'").count()
 
 
 def test_shared_device_groups_against_union_find(spark, data_root):
@@ -334,27 +375,3 @@ def test_filters_through_a_source_view_reach_the_scan(spark, sf001):
     df = s.sql("SELECT * FROM user_sessions WHERE user_id = 1")
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,1)]" in plan_text(df)
     assert df.count() == hot(spark, sf001, "user_sessions").where("user_id = 1").count()
-
-
-def test_hourly_totals_survive_a_restart(spark, sf001, scratch):
-    txn = spark.read.parquet(f"{sf001}/user_transactions.parquet")
-    src = f"{scratch}/txn"
-    parquet_create(txn.repartitionByRange(5, "written_at"), src)
-    out, cp = f"{scratch}/totals", f"{scratch}/cp"
-    first = streams.start_hourly_totals(streams.stream_table(spark, src, txn.schema, max_files=1), out, cp)
-    first.processAllAvailable()
-    first.stop()
-    second = streams.start_hourly_totals(streams.stream_table(spark, src, txn.schema, max_files=1), out, cp)
-    streams.run_until_drained(second)
-    got = {r.window_start: (r.transactions, r.amount) for r in streams.hourly_totals(spark, out).collect()}
-    want = streams.on_time_rows(txn).groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a"))
-    assert got == {r.window.start: (r.n, r.a or 0) for r in want.collect()}
-
-
-def test_day_reads_prune_partitions(spark, sf001, scratch):
-    out = f"{scratch}/by_day"
-    lifecycle.offload_partitioned(spark, sf001, out=out)
-    one_day = spark.read.parquet(out).where(F.col("transaction_day") == F.lit("2026-03-21").cast("date"))
-    plan = plan_text(one_day)
-    assert "PartitionFilters: [isnotnull(transaction_day" in plan and "2026-03-21" in plan
-    assert one_day.count() == hot(spark, sf001, "user_transactions").where("transaction_day = DATE'2026-03-21'").count()

@@ -1,94 +1,151 @@
 """Equi-joins across tiers.
 
-All joins here are full outer equi-joins on named key columns, the way the
-tiers are compared: each key appears once (the non-NULL side), then the other
-left columns, then the other right columns. NULL keys never match and
-duplicate keys multiply. Spark plans them as a sort-merge join on the keys;
-when both inputs are bucketed on the keys the join moves no rows.
+The tiers are compared with outer equi-joins on named key columns: each key
+appears once (the non-NULL side), then the other left columns, then the other
+right columns. NULL keys never match and duplicate keys multiply.
+
+Outer joins are planned for skew: rows whose key has a NULL part are spread
+over all tasks, and a full outer join runs as a left outer join plus an anti
+join, which adaptive execution can split when a key is hot and can broadcast
+when a side is small. When both inputs are bucketed on the keys the join runs
+over the buckets and moves no rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _spread_null_keys(df: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    """Add ``__spread``: 0 for rows with a full key, else 1..parts by a row hash.
+_FULL = ("full", "outer", "fullouter", "full_outer")
+_LEFT = ("left", "leftouter", "left_outer")
+_RIGHT = ("right", "rightouter", "right_outer")
 
-    A row with a NULL key part matches nothing, but hashing it by its key
-    would still send every such row of a heavy key prefix to one task.
-    Spreading them is free: they stay unmatched whichever task they meet.
-    """
-    any_null = None
+
+def _default(dtype: T.DataType) -> Column | None:
+    """A non-NULL literal of ``dtype`` to stand in for a NULL key part."""
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                          T.DecimalType)):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.DateType):
+        return F.lit(dt.date(1970, 1, 1))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(dt.datetime(1970, 1, 1)).cast(dtype)
+    return None
+
+
+def _any_null(keys: Sequence[str]) -> Column:
+    cond = None
     for k in keys:
         term = F.col(k).isNull()
-        any_null = term if any_null is None else any_null | term
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(parts)) + 1
-    return df.withColumn("__spread", F.when(any_null, spread).otherwise(F.lit(0)))
+        cond = term if cond is None else cond | term
+    return cond
 
 
-_FULL = ("full", "outer", "fullouter", "full_outer")
-_LEFT = ("left", "leftouter", "left_outer")
-_RIGHT = ("right", "rightouter", "right_outer")
+def _join_key(df: DataFrame, keys: Sequence[str], side: int, parts: int) -> Column:
+    """One non-NULL struct per row to join on.
 
+    Rows with a full key get (key parts, 0). A row with a NULL key part can
+    match nothing, so it gets a salt from a hash of the row instead: 1..parts
+    on one side and -1..-parts on the other, so such rows spread over all
+    tasks and never meet each other. A struct (never NULL, never split into
+    parts by the optimizer) keeps the join from growing inferred filters,
+    which lets both joins of a side read one shared shuffle.
+    """
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    salt = (F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(parts)) + 1) * F.lit(side)
+    salt = F.coalesce(F.when(_any_null(keys), salt), F.lit(0).cast("bigint"))
+    parts_ = [F.coalesce(F.col(k), _default(types[k])).alias(f"k{i}") for i, k in enumerate(keys)]
+    return F.struct(*parts_, salt.alias("s"))
 
-def full_outer_by_parts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A full outer equi-join written as matched pairs plus each side's unmatched rows.
 
-    The result equals ``left.join(right, keys, "full")`` row for row (NULL
-    keys never match, duplicates multiply). Spark cannot split a skewed
-    partition of a full outer join, nor broadcast either side of one; an
-    inner join and two anti joins can do both, so a key holding a large share
-    of the rows is split across tasks, and a side under the broadcast
-    threshold (checked by Spark from its size) is broadcast. The full-row
-    shuffle of each side is shared by its inner and anti join.
-    """
+def _full_key(df: DataFrame, keys: Sequence[str]) -> Column:
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    parts_ = [F.coalesce(F.col(k), _default(types[k])).alias(f"k{i}") for i, k in enumerate(keys)]
+    return F.struct(*parts_, F.lit(0).cast("bigint").alias("s"))
+
+
+def _outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], full: bool) -> DataFrame:
+    """Left outer (or, with ``full``, full outer) equi-join on ``keys``; keys once,
+    then the other left columns, then the other right columns."""
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
-    matched = left.join(right, list(keys), "inner")
-    left_only = left.join(right.select(*keys), list(keys), "left_anti")
-    right_only = right.join(left.select(*keys), list(keys), "left_anti")
-    out = matched.unionByName(left_only, allowMissingColumns=True).unionByName(
-        right_only, allowMissingColumns=True
+    lhs = left.select(_join_key(left, keys, 1, parts).alias("__key"), *[F.col(c).alias(f"__l_{c}") for c in left.columns])
+    rhs = right.select(_join_key(right, keys, -1, parts).alias("__key"), *[F.col(c).alias(f"__r_{c}") for c in right.columns])
+    # Every right column is referenced here and below, so both joins see the
+    # same right-hand plan and its shuffle is written once and reused.
+    matched = lhs.join(rhs, "__key", "left").select(
+        *[F.coalesce(F.col(f"__l_{k}"), F.col(f"__r_{k}")).alias(k) for k in keys],
+        *[F.col(f"__l_{c}").alias(c) for c in left_cols],
+        *[F.col(f"__r_{c}").alias(c) for c in right_cols],
+    )
+    if not full:
+        return matched
+    left_keys = left.where(~_any_null(keys)).select(_full_key(left, keys).alias("__key"))
+    types = dict((f.name, f.dataType) for f in left.schema.fields)
+    right_only = rhs.join(left_keys, "__key", "left_anti").select(
+        *[F.col(f"__r_{k}").alias(k) for k in keys],
+        *[F.lit(None).cast(types[c]).alias(c) for c in left_cols],
+        *[F.col(f"__r_{c}").alias(c) for c in right_cols],
     )
-    return out.select(*keys, *left_cols, *right_cols)
+    return matched.unionByName(right_only)
 
 
-def key_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "full",
-    spread_null_keys: bool = True,
-) -> DataFrame:
-    """Join on ``keys`` by name; the output carries each key once.
-
-    Full outer joins run as matched pairs plus unmatched rows
-    (:func:`full_outer_by_parts`), so hot keys are split and small sides
-    broadcast. For left and right outer joins, rows with a NULL key part are
-    spread over the shuffle partitions instead of meeting in one task
-    (``spread_null_keys``). Turn ``spread_null_keys`` off when both inputs
-    are already bucketed on ``keys``: the join then runs as one sort-merge
-    join over the buckets, with no exchange.
+def full_outer_by_parts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer equi-join written as a left outer join plus the right rows
+    that match nothing.
+
+    The result equals ``left.join(right, keys, "full")`` row for row (NULL
+    keys never match, duplicates multiply). Spark can neither split a skewed
+    partition of a full outer join nor broadcast either side of one; a left
+    outer join and an anti join can do both, so a key holding a large share
+    of the rows is split across tasks (hot left keys in the outer join, hot
+    right keys in the anti join) and a side under the broadcast threshold
+    (checked by Spark from its size) is broadcast. Each side's rows are
+    shuffled once: the right side's shuffle is shared by both joins, and the
+    anti join reads only the left side's key columns. Put the larger input on
+    the left. Key types without a stand-in literal fall back to Spark's own
+    full outer join.
+    """
+    if any(_default(f.dataType) is None for f in left.schema.fields if f.name in keys):
+        return left.join(right, list(keys), "full")
+    return _outer_join(left, right, keys, full=True)
+
+
+def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full",
+             colocated: bool = False) -> DataFrame:
+    """Join on ``keys`` by name; the output carries each key once, then the other
+    left columns, then the other right columns.
+
+    Full outer joins run by parts (:func:`full_outer_by_parts`); left and
+    right outer joins spread rows with a NULL key part over all tasks instead
+    of hashing them together. With ``colocated`` (both inputs already
+    bucketed on ``keys``) the join runs as Spark's own sort-merge join over
+    the buckets, with no exchange.
     """
     missing = [k for k in keys if k not in left.columns or k not in right.columns]
     if missing:
         raise ValueError(f"join keys missing from an input: {missing}")
     how = how.lower()
-    if not spread_null_keys:
+    plain = colocated or any(_default(f.dataType) is None for f in left.schema.fields if f.name in keys)
+    if plain or how not in _FULL + _LEFT + _RIGHT:
         return left.join(right, list(keys), how)
     if how in _FULL:
-        return full_outer_by_parts(left, right, keys)
-    if how not in _LEFT + _RIGHT:
-        return left.join(right, list(keys), how)
-    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = _spread_null_keys(left, keys, parts).join(
-        _spread_null_keys(right, keys, parts), [*keys, "__spread"], how
-    )
-    return joined.drop("__spread")
+        return _outer_join(left, right, keys, full=True)
+    if how in _LEFT:
+        return _outer_join(left, right, keys, full=False)
+    swapped = _outer_join(right, left, keys, full=False)
+    return swapped.select(*keys, *[c for c in left.columns if c not in keys],
+                          *[c for c in right.columns if c not in keys])
 
 
 def filtered_key_join(

@@ -66,7 +66,7 @@ def colocated_hot_join(spark: SparkSession, data_dir: str, buckets: int | None =
         )
         names[table] = name
     return key_join(spark.table(names["user_transactions"]), spark.table(names["user_sessions"]),
-                    SESSION_KEYS, spread_null_keys=False)
+                    SESSION_KEYS, colocated=True)
 
 
 def cross_cluster_join(spark: SparkSession, data_dir: str) -> DataFrame:
