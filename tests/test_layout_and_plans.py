@@ -264,23 +264,24 @@ def test_outer_joins_spread_rows_that_cannot_match(spark):
 
     left = spark.createDataFrame([(1, None, i) for i in range(400)] + [(1, 5, -1)], "u long, s long, x long")
     right = spark.createDataFrame([(1, 5, "y"), (1, None, "z")], "u long, s long, y string")
-    out = key_join(left, right, ["u", "s"], "left")
-    assert "hashpartitioning(__key" in plan_text(out)
-    assert as_multiset(out.collect()) == as_multiset(left.join(right, ["u", "s"], "left").collect())
-    full = key_join(left, right, ["u", "s"])
-    plan = plan_text(full)
+    for how in ("left", "full", "right"):
+        out = key_join(left, right, ["u", "s"], how)
+        assert "__s" in plan_text(out) and out.columns == ["u", "s", "x", "y"]
+        assert as_multiset(out.collect()) == as_multiset(left.join(right, ["u", "s"], how).collect())
+    split = key_join(left, right, ["u", "s"], split_hot_keys=True)
+    plan = plan_text(split)
     assert "FullOuter" not in plan and "LeftAnti" in plan and "LeftOuter" in plan
-    assert as_multiset(full.collect()) == as_multiset(left.join(right, ["u", "s"], "full").collect())
-    swapped = key_join(left, right, ["u", "s"], "right")
-    assert swapped.columns == ["u", "s", "x", "y"]
-    assert as_multiset(swapped.collect()) == as_multiset(left.join(right, ["u", "s"], "right").collect())
+    assert as_multiset(split.collect()) == as_multiset(left.join(right, ["u", "s"], "full").collect())
 
 
-def test_full_join_shuffles_each_side_once(spark, sf001):
+def test_split_full_join_shuffles_each_side_once(spark, sf001):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = joins.hot_hot_join(spark, sf001)
+        from tierlake.operators.joins import key_join
+
+        df = key_join(hot(spark, sf001, "user_transactions"), hot(spark, sf001, "user_sessions"),
+                      ["user_id", "session_id"], split_hot_keys=True)
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     finally:

@@ -122,12 +122,12 @@ join_side = st.lists(
 
 @SETTINGS
 @given(join_side, join_side)
-def test_full_join_by_parts_equals_full_outer_join(spark, left_rows, right_rows):
-    from tierlake.operators.joins import full_outer_by_parts
+def test_full_joins_equal_spark_full_outer_join(spark, left_rows, right_rows):
+    from tierlake.operators.joins import full_outer_by_parts, key_join
 
     left = spark.createDataFrame(left_rows, "u long, s long, x long")
     right = spark.createDataFrame(right_rows, "u long, s long, y long")
     want = left.join(right, ["u", "s"], "full")
-    got = full_outer_by_parts(left, right, ["u", "s"])
-    assert got.columns == want.columns
-    assert as_multiset(got.collect()) == as_multiset(want.collect())
+    for got in (full_outer_by_parts(left, right, ["u", "s"]), key_join(left, right, ["u", "s"])):
+        assert got.columns == want.columns
+        assert as_multiset(got.collect()) == as_multiset(want.collect())

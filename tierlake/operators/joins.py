@@ -5,10 +5,10 @@ appears once (the non-NULL side), then the other left columns, then the other
 right columns. NULL keys never match and duplicate keys multiply.
 
 Outer joins are planned for skew: rows whose key has a NULL part are spread
-over all tasks, and a full outer join runs as a left outer join plus an anti
-join, which adaptive execution can split when a key is hot and can broadcast
-when a side is small. When both inputs are bucketed on the keys the join runs
-over the buckets and moves no rows.
+over all tasks at no extra cost. For inputs with a hot matching key, a full
+outer join can run as a left outer join plus an anti join, which adaptive
+execution can split and whose small sides it can broadcast. When both inputs
+are bucketed on the keys the join runs over the buckets and moves no rows.
 """
 
 from __future__ import annotations
@@ -121,16 +121,52 @@ def full_outer_by_parts(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return _outer_join(left, right, keys, full=True)
 
 
+def _salted(df: DataFrame, keys: Sequence[str], side: int, parts: int, prefix: str) -> DataFrame:
+    """``df`` with non-NULL join columns ``__k<i>`` and ``__s`` and its own
+    columns renamed with ``prefix``; see :func:`_join_key` for the salt."""
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    salt = (F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(parts)) + 1) * F.lit(side)
+    return df.select(
+        *[F.coalesce(F.col(k), _default(types[k])).alias(f"__k{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.when(_any_null(keys), salt), F.lit(0).cast("bigint")).alias("__s"),
+        *[F.col(c).alias(f"{prefix}{c}") for c in df.columns],
+    )
+
+
+def _spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """One full or left outer join on non-NULL key columns plus a salt that
+    spreads rows with a NULL key part (which never match) over all tasks."""
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on = [f"__k{i}" for i in range(len(keys))] + ["__s"]
+    joined = _salted(left, keys, 1, parts, "__l_").join(_salted(right, keys, -1, parts, "__r_"), on, how)
+    key_cols = (
+        [F.coalesce(F.col(f"__l_{k}"), F.col(f"__r_{k}")).alias(k) for k in keys]
+        if how == "full" else [F.col(f"__l_{k}").alias(k) for k in keys]
+    )
+    return joined.select(
+        *key_cols,
+        *[F.col(f"__l_{c}").alias(c) for c in left.columns if c not in keys],
+        *[F.col(f"__r_{c}").alias(c) for c in right.columns if c not in keys],
+    )
+
+
 def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full",
-             colocated: bool = False) -> DataFrame:
+             colocated: bool = False, split_hot_keys: bool = False) -> DataFrame:
     """Join on ``keys`` by name; the output carries each key once, then the other
     left columns, then the other right columns.
 
-    Full outer joins run by parts (:func:`full_outer_by_parts`); left and
-    right outer joins spread rows with a NULL key part over all tasks instead
-    of hashing them together. With ``colocated`` (both inputs already
-    bucketed on ``keys``) the join runs as Spark's own sort-merge join over
-    the buckets, with no exchange.
+    Outer joins run on non-NULL join columns with a salt for rows whose key
+    has a NULL part: such rows can never match, and instead of hashing every
+    one of them to the same task (a heavy user's purchases outside any session,
+    say) they spread over all tasks. This costs no extra shuffle.
+
+    ``split_hot_keys`` runs a full outer join by parts
+    (:func:`full_outer_by_parts`): adaptive execution can then split a hot key
+    and broadcast a small side, for the price of a second join and a key-only
+    shuffle of the left side. Use it when one key holds a large share of the
+    rows. With ``colocated`` (both inputs already bucketed on ``keys``) the
+    join runs as Spark's own sort-merge join over the buckets, with no
+    exchange.
     """
     missing = [k for k in keys if k not in left.columns or k not in right.columns]
     if missing:
@@ -140,10 +176,10 @@ def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     if plain or how not in _FULL + _LEFT + _RIGHT:
         return left.join(right, list(keys), how)
     if how in _FULL:
-        return _outer_join(left, right, keys, full=True)
+        return _outer_join(left, right, keys, full=True) if split_hot_keys else _spread_join(left, right, keys, "full")
     if how in _LEFT:
-        return _outer_join(left, right, keys, full=False)
-    swapped = _outer_join(right, left, keys, full=False)
+        return _spread_join(left, right, keys, "left")
+    swapped = _spread_join(right, left, keys, "left")
     return swapped.select(*keys, *[c for c in left.columns if c not in keys],
                           *[c for c in right.columns if c not in keys])
 
