@@ -79,3 +79,16 @@ CASES = [
 def test_job_matches_result_sql(spark, data_root, name, job, sql, folder):
     data_dir = str(data_root / folder)
     assert_same_rows(job(spark, data_dir), duckdb_rows(data_dir, sql))
+
+
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in (
+    "time_window_compact", "stream_hourly_totals", "expiring_unarchived", "kv_state_as_of",
+    "typed_transaction_landing", "add_column", "user_timeline")], ids=lambda v: v if isinstance(v, str) else "")
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        data_dir = str(data_root / "sf0.01")
+        assert_same_rows(job(spark, data_dir), duckdb_rows(data_dir, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
