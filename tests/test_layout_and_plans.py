@@ -192,6 +192,8 @@ def test_streams_survive_restarts(spark, sf001, scratch):
     streams.run_until_drained(second)
     final = streams.kv_table_with_changes(spark, hot(spark, sf001, "kv_store"), f"{work}/changes")
     assert as_multiset(final.collect()) == as_multiset(kv.keyed_table_write(spark, sf001).collect())
+    compacted = streams.compact_kv_log(spark, hot(spark, sf001, "kv_store"), f"{work}/changes", f"{work}/v2")
+    assert as_multiset(compacted.collect()) == as_multiset(final.collect())
 
 
 def test_stream_offload_exactly_once(spark, sf001, scratch):

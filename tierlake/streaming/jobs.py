@@ -97,6 +97,18 @@ def kv_table_with_changes(spark: SparkSession, table: DataFrame, changes: str) -
     return upsert(table.select(*KV_COLUMNS), as_table_rows(winners), ["k"])
 
 
+def compact_kv_log(spark: SparkSession, table: DataFrame, changes: str, out: str) -> DataFrame:
+    """Fold the change log into the table and write it as a new version at ``out``.
+
+    Reads of :func:`kv_table_with_changes` get slower as the log grows; a
+    compacted version becomes the table of later reads, and a stream can keep
+    logging to a fresh change folder from then on. ``out`` must be new; the
+    earlier version and the log are left as they are.
+    """
+    kv_table_with_changes(spark, table, changes).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def stream_kv_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Apply the stream of key-value writes to the table; return the table after it."""
     work = work or new_path(spark, "kv_stream")
