@@ -215,8 +215,9 @@ def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) ->
     lake_days = stored.where(F.col("transaction_day").isin(candidates))
     kept = lake_days.join(incoming.select(*TRANSACTION_KEYS), TRANSACTION_KEYS, "left_anti")
     merged = latest_per_key(kept, TRANSACTION_KEYS, "written_at").unionByName(incoming)
-    staged = f"{lake_path}_merge_{uuid.uuid4().hex[:8]}"
-    # Staged first: the rewrite must not read the partitions it replaces.
+    # Staged first, under the work root: the rewrite must not read the
+    # partitions it replaces.
+    staged = new_path(spark, "late_row_merge_stage")
     parquet_partitioned(merged, staged, ["transaction_day"], one_file_per_partition=False, mode="errorifexists")
     staged_rows = spark.read.parquet(staged).select(*ARCHIVE_COLUMNS)
     before, after = _day_stats(lake_days).alias("b"), _day_stats(staged_rows).alias("a")
