@@ -378,3 +378,31 @@ def test_filters_through_a_source_view_reach_the_scan(spark, sf001):
     df = s.sql("SELECT * FROM user_sessions WHERE user_id = 1")
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,1)]" in plan_text(df)
     assert df.count() == hot(spark, sf001, "user_sessions").where("user_id = 1").count()
+
+
+def test_key_lookup_on_a_bucketed_table_reads_one_bucket(spark, sf001, scratch):
+    name = "sessions_by_user_for_lookup"
+    hot(spark, sf001, "user_sessions").write.bucketBy(8, "user_id").option("path", f"{scratch}/t").saveAsTable(name)
+    previous = spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        lookup = spark.table(name).where("user_id = 1")
+        assert "SelectedBucketsCount: 1 out of 8" in plan_text(lookup)
+        assert lookup.count() == hot(spark, sf001, "user_sessions").where("user_id = 1").count()
+    finally:
+        spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", previous)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_offload_restart_replaces_a_half_written_day(spark, sf001, scratch):
+    txn = hot(spark, sf001, "user_transactions")
+    out, ledger = f"{scratch}/lake", f"{scratch}/ledger"
+    done = lifecycle.offload_pending_days(spark, txn, None, out, ledger, stop_after=2)
+    # A crash after writing part of the next day but before recording it.
+    days = sorted(r[0] for r in txn.select("transaction_day").distinct().collect())
+    half = days[len(done)]
+    partial = txn.where(F.col("transaction_day") == F.lit(half)).limit(3).drop("transaction_day")
+    partial.write.mode("append").parquet(f"{out}/transaction_day={half.isoformat()}")
+    lifecycle.offload_pending_days(spark, txn, None, out, ledger)
+    got = spark.read.schema(txn.schema).parquet(out).select(*txn.columns)
+    assert as_multiset(got.collect()) == as_multiset(txn.collect())
