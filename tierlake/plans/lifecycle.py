@@ -30,7 +30,7 @@ from tierlake.plans.tables import (
     lake,
     typed_lake_sessions,
 )
-from tierlake.session import new_path
+from tierlake.session import new_path, work_root
 from tierlake.sinks.files import parquet_append as append_files
 from tierlake.sinks.files import parquet_create as create_dataset
 from tierlake.sinks.files import json_write as write_json
@@ -243,12 +243,21 @@ def late_row_merge(spark: SparkSession, data_dir: str, out: str | None = None) -
 # ---------------------------------------------------------------- archive and expiry
 
 
-def archive_rows(spark: SparkSession, rows: DataFrame, predicate: Column, history: str) -> DataFrame:
+def archive_rows(spark: SparkSession, rows: DataFrame, predicate: Column, history: str,
+                 snapshot: bool = True) -> DataFrame:
     """Copy rows where ``predicate`` holds to ``history``, verify, return the rest.
 
     The copy is checked against the selected rows (count and checksum) before
     anything is returned; a mismatch raises. Rows whose predicate is NULL stay.
+
+    A live store can change between the copy and the rows returned (a pending
+    row turning completed would be in neither), so with ``snapshot`` the input
+    is first checkpointed to the session's checkpoint folder and every step
+    reads that one snapshot. Turn it off only for inputs that cannot change.
     """
+    if snapshot:
+        work_root(spark)
+        rows = rows.checkpoint(eager=True)
     chosen = rows.where(predicate)
     create_dataset(chosen, history)
     if row_checksum(spark.read.parquet(history).select(*rows.columns)) != row_checksum(chosen):
