@@ -16,9 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.session import new_path
+from tierlake.sinks.files import parquet_partitioned
+
+BUCKET_COLUMN = "key_bucket"
+
 
 def reject_null_keys(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split a batch into rows with a full key and rejected rows."""
@@ -51,3 +56,41 @@ def upsert(current: DataFrame, settled: DataFrame, keys: Sequence[str]) -> DataF
     """
     kept = current.join(settled.select(*keys), list(keys), "left_anti")
     return kept.unionByName(settled.select(*current.columns))
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """The storage bucket of a key: a hash of its parts modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def write_keyed_table(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write a new keyed table partitioned by key bucket, so later upserts can
+    rewrite only the buckets their batch touches."""
+    parquet_partitioned(df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets)), path, [BUCKET_COLUMN],
+                        one_file_per_partition=False, mode="errorifexists")
+
+
+def upsert_into(spark: SparkSession, path: str, settled: DataFrame, keys: Sequence[str], buckets: int) -> int:
+    """Upsert a settled batch into the keyed table at ``path``; returns the
+    number of buckets rewritten.
+
+    Only the buckets holding a batch key are read (partition pruning),
+    merged and replaced (dynamic partition overwrite); every other bucket's
+    files stay as they are, so the cost follows the batch, not the table. The
+    merged buckets are staged under the work root first, because a write may
+    not read the partitions it replaces. Repeating an upsert changes nothing.
+    """
+    batch = settled.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    # One row per touched bucket: bounded by ``buckets``.
+    touched = sorted(r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect())
+    if not touched:
+        return 0
+    in_touched = F.col(BUCKET_COLUMN).isin(touched)
+    current = spark.read.parquet(path).where(in_touched)
+    # The batch is read again here; keeping it to the touched buckets means a
+    # bucket is never replaced without its stored rows.
+    merged = upsert(current, batch.where(in_touched).select(*current.columns), keys)
+    staged = new_path(spark, "upsert_stage")
+    parquet_partitioned(merged, staged, [BUCKET_COLUMN], one_file_per_partition=False, mode="errorifexists")
+    parquet_partitioned(spark.read.parquet(staged), path, [BUCKET_COLUMN], one_file_per_partition=False)
+    return len(touched)

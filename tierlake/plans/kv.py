@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.ttl import instant
 from tierlake.operators.expiry import ttl_expire_columns
-from tierlake.operators.upsert import settle_batch, upsert
+from tierlake.operators.upsert import settle_batch, upsert, upsert_into, write_keyed_table
 from tierlake.plans.tables import hot
 from tierlake.session import new_path
 
@@ -40,12 +40,19 @@ def upsert_batch_settle(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle_updates(hot(spark, data_dir, "kv_updates"))
 
 
-def keyed_table_write(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert the update batch into the key-value table and write the new table."""
+def keyed_table_write(spark: SparkSession, data_dir: str, out: str | None = None,
+                      buckets: int | None = None) -> DataFrame:
+    """Upsert the update batch into the key-value table; return the table after it.
+
+    The table is kept partitioned by key bucket (``buckets`` defaults to the
+    shuffle partition count), and the upsert rewrites only the buckets the
+    batch touches.
+    """
     out = out or new_path(spark, "kv_table")
-    table = apply_updates(hot(spark, data_dir, "kv_store"), hot(spark, data_dir, "kv_updates"))
-    table.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_keyed_table(hot(spark, data_dir, "kv_store").select(*KV_COLUMNS), out, ["k"], n)
+    upsert_into(spark, out, as_table_rows(settle_updates(hot(spark, data_dir, "kv_updates"))), ["k"], n)
+    return spark.read.parquet(out).select(*KV_COLUMNS)
 
 
 def kv_state_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01T01:00:00Z") -> DataFrame:
