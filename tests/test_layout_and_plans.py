@@ -406,3 +406,18 @@ def test_offload_restart_replaces_a_half_written_day(spark, sf001, scratch):
     lifecycle.offload_pending_days(spark, txn, None, out, ledger)
     got = spark.read.schema(txn.schema).parquet(out).select(*txn.columns)
     assert as_multiset(got.collect()) == as_multiset(txn.collect())
+
+
+def test_landed_files_are_sorted_by_user(spark, sf001, scratch):
+    import pyarrow.parquet as pq
+
+    from tierlake.plans.landing import classify_transactions, land
+    from tierlake.plans.tables import LAKE_TRANSACTION_COLUMNS
+
+    raw = spark.read.parquet(f"{sf001}/lake_transactions.parquet")
+    land(classify_transactions(raw), LAKE_TRANSACTION_COLUMNS, f"{scratch}/typed", f"{scratch}/bad")
+    files = data_files(f"{scratch}/typed")
+    assert files
+    for f in files:
+        users = pq.read_table(f, columns=["user_id"]).column("user_id").to_pylist()
+        assert users == sorted(users)

@@ -63,13 +63,15 @@ def classify_sessions(raw: DataFrame) -> DataFrame:
     )
 
 
-def land(classified: DataFrame, columns: list[str], typed_path: str, quarantine_path: str) -> None:
+def land(classified: DataFrame, columns: list[str], typed_path: str, quarantine_path: str,
+         sort_by: tuple[str, ...] = ("user_id",)) -> None:
     """Write good rows typed to ``typed_path`` and failing rows, as received
     plus their reason, to ``quarantine_path``. Both paths must be new.
 
     The classified rows are kept by the executors for the two writes
     (spilling to disk when memory is short), so the export is scanned and
-    parsed once.
+    parsed once. Typed rows are sorted by ``sort_by`` within each file, so
+    lookups on the typed copy (by user, typically) skip most row groups.
     """
     kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -79,7 +81,7 @@ def land(classified: DataFrame, columns: list[str], typed_path: str, quarantine_
         bad = kept.where(F.col("reason").isNotNull()).select(
             *[F.col(f"raw_{c}").alias(c) for c in columns], "reason"
         )
-        parquet_create(good, typed_path)
+        parquet_create(good, typed_path, sort_by=sort_by)
         parquet_create(bad, quarantine_path)
     finally:
         kept.unpersist()

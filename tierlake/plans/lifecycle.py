@@ -118,7 +118,9 @@ def offload_days_partitioned(hot_rows: DataFrame, days: Sequence[str | dt.date],
     """
     wanted = [_day(d) for d in days]
     rows = hot_rows.where(F.col(day_column).isin(wanted))
-    parquet_partitioned(rows, path, [day_column])
+    # Within a day's file, rows are ordered by key so user lookups on the lake
+    # skip row groups.
+    parquet_partitioned(rows, path, [day_column], sort_by=[c for c in TRANSACTION_KEYS if c in rows.columns])
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]) -> DataFrame:

@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from tierlake.sources.files import CSV_OPTIONS, TEXT_TIMESTAMP_FORMAT, TEXT_TIMESTAMP_NTZ_FORMAT
 
 
-def parquet_create(df: DataFrame, path: str) -> None:
-    """Write a new Parquet dataset; fails with PATH_ALREADY_EXISTS if it exists."""
+def parquet_create(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet dataset; fails with PATH_ALREADY_EXISTS if it exists.
+
+    ``sort_by`` sorts rows within each written file, so filters on those
+    columns can skip row groups by their statistics.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     df.write.mode("errorifexists").parquet(path)
 
 
@@ -41,6 +47,7 @@ def parquet_partitioned(
     partition_cols: Sequence[str],
     one_file_per_partition: bool = True,
     mode: str = "overwrite",
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Write a dataset partitioned by ``partition_cols``.
 
@@ -54,9 +61,15 @@ def parquet_partitioned(
     columns: adaptive execution splits a heavy partition value across tasks
     and packs light ones together, so files stay near the advisory partition
     size whatever the skew.
+
+    ``sort_by`` sorts rows within each written file (no extra shuffle), so
+    Parquet's per-row-group minimum and maximum of those columns are tight
+    and later filters on them skip most row groups.
     """
     cols = [F.col(c) for c in partition_cols]
     df = df.repartition(*cols) if one_file_per_partition else df.hint("rebalance", *partition_cols)
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_cols, *sort_by)
     (
         df.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
