@@ -115,7 +115,7 @@ def test_event_day_and_hour_layouts(spark, data_root, scratch):
     assert all(len(data_files(p)) == 1 for p in glob.glob(f"{scratch}/days/event_day=*"))
     assert days.count() == spark.read.parquet(f"{d}/events.parquet").count()
     hours = lifecycle.events_hourly_compact(spark, d, out=f"{scratch}/hours")
-    hour_dirs = glob.glob(f"{scratch}/hours/window_day=*/window_hour=*")
+    hour_dirs = glob.glob(f"{scratch}/hours/window_day=*/window_slot=*")
     assert hour_dirs and all(len(data_files(p)) == 1 for p in hour_dirs)
     bad = hours.where(
         (F.col("ts") < F.col("window_start")) | (F.col("ts") >= F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
@@ -421,3 +421,20 @@ def test_landed_files_are_sorted_by_user(spark, sf001, scratch):
     for f in files:
         users = pq.read_table(f, columns=["user_id"]).column("user_id").to_pylist()
         assert users == sorted(users)
+
+
+def test_compaction_takes_any_window_that_divides_a_day(spark, sf001, scratch):
+    txn = hot(spark, sf001, "user_transactions")
+    lifecycle.compact_by_window(txn, "transaction_date", f"{scratch}/q", "15 minutes")
+    back = spark.read.parquet(f"{scratch}/q")
+    assert back.count() == txn.count()
+    off = back.where(
+        (F.col("transaction_date") < F.col("window_start"))
+        | (F.col("transaction_date") >= F.col("window_start") + F.expr("INTERVAL 15 MINUTES"))
+        | (F.minute("window_start") % 15 != 0)
+    )
+    assert off.count() == 0
+    per_file = back.groupBy(F.input_file_name()).agg(F.countDistinct("window_start").alias("w"))
+    assert per_file.where("w > 1").count() == 0
+    with pytest.raises(ValueError):
+        lifecycle.window_seconds("7 hours")

@@ -329,50 +329,64 @@ def offload_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- time-window compaction
 
 
-def _window_keys(ts: Column, dtype: DataType) -> tuple[Column, Column]:
-    """Time-zone-free partition keys (calendar day, hour of day) of ``ts``.
+# Seconds per unit of a window size such as "1 hour" or "15 minutes".
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def window_seconds(size: str) -> int:
+    """The length of a window size string ("1 hour", "15 minutes") in seconds."""
+    count, unit = size.split()
+    seconds = int(count) * _UNIT_SECONDS[unit.lower().rstrip("s")]
+    if seconds <= 0 or 86400 % seconds:
+        raise ValueError(f"window {size!r} must divide a day evenly")
+    return seconds
+
+
+def _window_keys(ts: Column, dtype: DataType, seconds: int) -> tuple[Column, Column]:
+    """Time-zone-free partition keys (calendar day, window number in the day) of ``ts``.
 
     A ``timestamp_ntz`` is read as written; a ``timestamp`` (an instant) by its
     UTC calendar, computed from epoch microseconds so the session time zone
     never enters.
     """
     if isinstance(dtype, TimestampNTZType):
-        return F.to_date(ts), F.hour(ts)
+        second_of_day = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts))
+        return F.to_date(ts), (F.floor(second_of_day / F.lit(seconds))).cast("int")
     micros = F.unix_micros(ts)
     day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
-    hour = (F.floor(micros / F.lit(3_600_000_000)) % 24).cast("int")
-    return day, hour
+    slot = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(seconds * 1_000_000)).cast("int")
+    return day, slot
 
 
 def compact_by_window(df: DataFrame, time_col: str, out: str, size: str = "1 hour") -> None:
     """Rewrite ``df`` so that each time window's rows sit in exactly one file.
 
-    The window start is kept as ``window_start`` (same type as ``time_col``;
-    a time on the boundary opens its window; a NULL time keeps its row with a
-    NULL window). Rows are hashed by window to one
-    task and written under ``window_day=<date>/window_hour=<h>`` sorted by
-    time, so no file mixes windows and no directory level grows past a day's
-    24 hours or the span's days. The keys do not depend on the session time
-    zone.
+    Windows of ``size`` (which must divide a day evenly) start on multiples
+    of their length from midnight UTC; a time on the boundary opens its
+    window, and a NULL time keeps its row with a NULL window. The window
+    start is kept as ``window_start`` (same type as ``time_col``). Rows are
+    hashed by window to one task and written under
+    ``window_day=<date>/window_slot=<n>`` sorted by time, so no file mixes
+    windows and no directory level grows past a day's windows or the span's
+    days. The keys do not depend on the session time zone.
     """
-    if size != "1 hour":
-        raise ValueError("only hourly windows are laid out by day and hour directories")
+    seconds = window_seconds(size)
     dtype = df.schema[time_col].dataType
     ts = F.col(time_col)
     # A window expression drops rows whose time is NULL; such rows are kept
     # here with a NULL window_start (they land in the NULL partition).
     anchor = F.coalesce(ts, F.lit(0).cast("timestamp").cast(dtype))
     shaped = df.withColumn("window_start", F.when(ts.isNotNull(), F.window(anchor, size).start))
-    day, hour = _window_keys(F.col("window_start"), dtype)
-    shaped = shaped.withColumn("window_day", day).withColumn("window_hour", hour)
+    day, slot = _window_keys(F.col("window_start"), dtype, seconds)
+    shaped = shaped.withColumn("window_day", day).withColumn("window_slot", slot)
     # An explicit task count: the write costs per file as much as per byte, so
-    # adaptive coalescing by bytes would leave too few writers for many hours.
+    # adaptive coalescing by bytes would leave too few writers for many windows.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        shaped.repartition(tasks, "window_day", "window_hour")
-        .sortWithinPartitions("window_day", "window_hour", time_col)
+        shaped.repartition(tasks, "window_day", "window_slot")
+        .sortWithinPartitions("window_day", "window_slot", time_col)
         .write.mode("errorifexists")
-        .partitionBy("window_day", "window_hour")
+        .partitionBy("window_day", "window_slot")
         .parquet(out)
     )
 
