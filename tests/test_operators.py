@@ -233,3 +233,13 @@ def test_upsert_into_rewrites_only_touched_buckets(spark, scratch):
     assert got == {**{f"k{i}": i for i in range(200)}, "k7": 700}
     assert upsert_into(spark, path, batch, ["k"], 16) == 1
     assert {r.k: r.v for r in spark.read.parquet(path).collect()} == got
+
+
+def test_store_append_adds_rows(spark, scratch):
+    from tierlake.sources.store import file_store
+
+    store = file_store(scratch)
+    first = spark.createDataFrame([("a", 1)], "k string, v long")
+    store.append(first, "kv")
+    store.append(spark.createDataFrame([("b", 2)], "k string, v long"), "kv")
+    assert sorted(tuple(r) for r in store.table(spark, "kv").collect()) == [("a", 1), ("b", 2)]

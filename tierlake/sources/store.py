@@ -92,6 +92,18 @@ class Store:
         opts.update({k: str(v) for k, v in read_options.items()})
         return spark.read.format(self.format).options(**opts).load()
 
+    def append(self, df: DataFrame, table: str, **write_options: str) -> None:
+        """Write ``df`` into ``table`` of this store.
+
+        A keyed store applies each row as an upsert by its primary key (a row
+        with an existing key replaces the stored values). A file-backed store
+        only adds files; use :func:`tierlake.operators.upsert.upsert_into` on
+        a keyed table there to get the same replace-by-key behaviour.
+        """
+        opts = self.table_options(table)
+        opts.update({k: str(v) for k, v in write_options.items()})
+        df.write.format(self.format).mode("append").options(**opts).save()
+
 
 def file_store(root: str, **options: str) -> Store:
     """A store whose tables are Parquet datasets ``<root>/<table>.parquet``."""
