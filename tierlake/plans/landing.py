@@ -14,9 +14,11 @@ from tierlake.operators.profile import column_profile
 from tierlake.plans.tables import (
     LAKE_SESSION_COLUMNS,
     LAKE_TRANSACTION_COLUMNS,
+    keys_present,
     lake,
     session_parsers,
     transaction_parsers,
+    typed_lake_transactions,
 )
 from tierlake.session import new_path
 from tierlake.sinks.files import parquet_create
@@ -131,6 +133,41 @@ def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(raw, rules)
 
 
+# Columns the text export and the typed archive both carry, besides the key.
+DRIFT_COLUMNS = ["transaction_date", "amount", "merchant", "session_id"]
+
+
+def export_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how often the typed text export and the archive disagree.
+
+    Both lake copies hold older transactions. Distinct typed export rows with
+    a full key are paired with distinct archive rows of the same
+    (user_id, transaction_id); per compared column the output counts the pairs
+    (``compared``) and those whose values differ, NULL equal to NULL
+    (``mismatched``). A column that never disagrees can be served from the
+    archive alone. Each copy is reduced to distinct rows before the join, and
+    the per-column counts combine map-side.
+    """
+    keys = ["user_id", "transaction_id"]
+    export = typed_lake_transactions(lake(spark, data_dir, "lake_transactions")).where(
+        keys_present(*keys)
+    ).select(*keys, *DRIFT_COLUMNS).dropDuplicates()
+    archive = lake(spark, data_dir, "archived_transactions").select(*keys, *DRIFT_COLUMNS).dropDuplicates()
+    pairs = export.select(*keys, *[F.col(c).alias(f"e_{c}") for c in DRIFT_COLUMNS]).join(
+        archive.select(*keys, *[F.col(c).alias(f"a_{c}") for c in DRIFT_COLUMNS]), keys
+    )
+    checks = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), (~F.col(f"e_{c}").eqNullSafe(F.col(f"a_{c}"))).alias("differs"))
+        for c in DRIFT_COLUMNS
+    ])
+    return (
+        pairs.select(F.explode(checks).alias("check"))
+        .groupBy(F.col("check.column_name").alias("column_name"))
+        .agg(F.count(F.lit(1)).alias("compared"),
+             F.count(F.when(F.col("check.differs"), 1)).alias("mismatched"))
+    )
+
+
 def csv_to_parquet(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> list[DataFrame]:
     """Convert each CSV (header names, all strings) to a new Parquet dataset.
 
@@ -195,3 +232,17 @@ LANDING_PROFILE_SQL = "\nUNION ALL\n".join([
     _profile_sql("session_id", sql_id("session_id")),
     _profile_sql("transaction_id", sql_id("transaction_id")),
 ])
+
+
+EXPORT_ARCHIVE_DRIFT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS compared,
+       count(*) FILTER (WHERE e.{c} IS DISTINCT FROM a.{c}) AS mismatched
+FROM (SELECT DISTINCT {sql_id('user_id')} AS user_id, {sql_id('transaction_id')} AS transaction_id,
+             {sql_instant('transaction_date')} AS transaction_date, {sql_amount('amount')} AS amount, merchant,
+             {sql_id('session_id')} AS session_id
+      FROM lake_transactions
+      WHERE {sql_id('user_id')} IS NOT NULL AND {sql_id('transaction_id')} IS NOT NULL) e
+JOIN (SELECT DISTINCT user_id, transaction_id, transaction_date, amount, merchant, session_id
+      FROM archived_transactions) a USING (user_id, transaction_id)"""
+    for c in DRIFT_COLUMNS
+)
