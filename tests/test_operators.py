@@ -243,3 +243,14 @@ def test_store_append_adds_rows(spark, scratch):
     store.append(first, "kv")
     store.append(spark.createDataFrame([("b", 2)], "k string, v long"), "kv")
     assert sorted(tuple(r) for r in store.table(spark, "kv").collect()) == [("a", 1), ("b", 2)]
+
+
+def test_conflicting_column_types_need_a_declared_schema(spark, scratch):
+    from tierlake.sources.files import parquet_scan, parquet_with_schema
+
+    spark.createDataFrame([(1,)], "v int").write.parquet(f"{scratch}/t/part=a")
+    spark.createDataFrame([(2**40,)], "v bigint").write.parquet(f"{scratch}/t/part=b")
+    with pytest.raises(Exception, match="(?i)merg|incompatible|conflict"):
+        parquet_scan(spark, f"{scratch}/t", merge_schema=True).collect()
+    back = parquet_with_schema(spark, f"{scratch}/t", "v bigint, part string")
+    assert sorted(r.v for r in back.collect()) == [1, 2**40]
