@@ -438,3 +438,12 @@ def test_compaction_takes_any_window_that_divides_a_day(spark, sf001, scratch):
     assert per_file.where("w > 1").count() == 0
     with pytest.raises(ValueError):
         lifecycle.window_seconds("7 hours")
+
+
+def test_plain_day_offload_appends_a_repeated_day_twice(spark, sf001, scratch):
+    txn = hot(spark, sf001, "user_transactions")
+    out = f"{scratch}/days"
+    lifecycle.offload_one_day(txn, "2026-03-20", out, "errorifexists")
+    lifecycle.offload_one_day(txn, "2026-03-20", out, "append")
+    day = txn.where("transaction_day = DATE'2026-03-20'")
+    assert as_multiset(spark.read.parquet(out).collect()) == as_multiset(day.collect() + day.collect())
