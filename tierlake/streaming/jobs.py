@@ -29,6 +29,9 @@ from tierlake.plans.tables import HOT_TRANSACTION_COLUMNS, hot
 from tierlake.session import new_path
 
 AMOUNT_SUM = "decimal(22,2)"
+# Default trigger: process everything available, then stop. Pass for example
+# {"processingTime": "1 minute"} to keep a query running.
+DRAIN = {"availableNow": True}
 
 
 def stream_table(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -65,7 +68,8 @@ def batch_folder_writer(out: str) -> Callable[[DataFrame, int], None]:
 # ---------------------------------------------------------------- key-value upserts
 
 
-def start_kv_upsert(updates: DataFrame, changes: str, checkpoint: str) -> StreamingQuery:
+def start_kv_upsert(updates: DataFrame, changes: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
     """Settle each micro-batch of key-value writes and log the winners per batch.
 
     NULL keys are rejected. The log holds, per batch, one row per key: the
@@ -77,7 +81,7 @@ def start_kv_upsert(updates: DataFrame, changes: str, checkpoint: str) -> Stream
             lambda df, n: batch_folder_writer(changes)(settle_batch(df, ["k"], WRITE_ORDER), n)
         )
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -122,7 +126,8 @@ def stream_kv_upsert(spark: SparkSession, data_dir: str, work: str | None = None
 # ---------------------------------------------------------------- completed-row offload
 
 
-def start_offload_completed(rows: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_offload_completed(rows: DataFrame, out: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
     """Append rows with status exactly 'completed' to ``out``, partitioned by day."""
     return (
         rows.where(F.col("status") == F.lit("completed"))
@@ -131,7 +136,7 @@ def start_offload_completed(rows: DataFrame, out: str, checkpoint: str) -> Strea
         .option("checkpointLocation", checkpoint)
         .partitionBy("transaction_day")
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -156,7 +161,8 @@ def on_time_rows(rows: DataFrame, lateness: str = "2 hours") -> DataFrame:
     return w.where(F.col("written_at") < F.col("window.end") + F.expr(f"INTERVAL {lateness}"))
 
 
-def start_hourly_totals(rows: DataFrame, out: str, checkpoint: str, lateness: str = "2 hours") -> StreamingQuery:
+def start_hourly_totals(rows: DataFrame, out: str, checkpoint: str, lateness: str = "2 hours",
+                        trigger: dict | None = None) -> StreamingQuery:
     """Per micro-batch, hourly counts and amounts of the on-time rows.
 
     Each batch's partial totals go to the log under its batch id; the totals
@@ -179,7 +185,7 @@ def start_hourly_totals(rows: DataFrame, out: str, checkpoint: str, lateness: st
     return (
         partial.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
