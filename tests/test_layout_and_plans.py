@@ -447,3 +447,16 @@ def test_plain_day_offload_appends_a_repeated_day_twice(spark, sf001, scratch):
     lifecycle.offload_one_day(txn, "2026-03-20", out, "append")
     day = txn.where("transaction_day = DATE'2026-03-20'")
     assert as_multiset(spark.read.parquet(out).collect()) == as_multiset(day.collect() + day.collect())
+
+
+def test_offload_audit_shows_unrecorded_and_empty_days(spark, sf001, scratch):
+    txn = hot(spark, sf001, "user_transactions")
+    out, ledger = f"{scratch}/lake", f"{scratch}/ledger"
+    done = lifecycle.offload_pending_days(spark, txn, None, out, ledger, stop_after=2)
+    days = sorted(r[0] for r in txn.select("transaction_day").distinct().collect())
+    half = days[len(done)]
+    txn.where(F.col("transaction_day") == F.lit(half)).limit(2).drop("transaction_day").write.parquet(
+        f"{out}/transaction_day={half.isoformat()}")
+    audit = {r.transaction_day: (r.in_ledger, r.rows) for r in lifecycle.audit_offload(spark, out, ledger).collect()}
+    assert audit[half] == (False, 2)
+    assert all(audit[d][0] and audit[d][1] > 0 for d in done)

@@ -56,6 +56,7 @@ CASES = [
     ("archive_completed", lifecycle.archive_completed, lifecycle.ARCHIVE_COMPLETED_SQL),
     ("offload_restart", lifecycle.offload_restart, lifecycle.OFFLOAD_RESTART_SQL),
     ("offload_backlog", lifecycle.offload_backlog, lifecycle.OFFLOAD_BACKLOG_SQL),
+    ("offload_audit", lifecycle.offload_audit, lifecycle.OFFLOAD_AUDIT_SQL),
     ("export_archive_drift", landing.export_archive_drift, landing.EXPORT_ARCHIVE_DRIFT_SQL),
     ("tier_union_transactions", tiers.tier_union_transactions, tiers.TIER_UNION_TRANSACTIONS_SQL),
     ("daily_tier_totals", tiers.daily_tier_totals, tiers.DAILY_TIER_TOTALS_SQL),

@@ -181,6 +181,31 @@ def offload_restart(spark: SparkSession, data_dir: str, out: str | None = None)
     return read_partitioned(spark, out, _select_schema(txn, HOT_TRANSACTION_COLUMNS), HOT_TRANSACTION_COLUMNS)
 
 
+def audit_offload(spark: SparkSession, path: str, ledger: str) -> DataFrame:
+    """Per day found in the offloaded dataset or its ledger: ``in_ledger`` and ``rows``.
+
+    A day recorded but holding no rows, or holding rows but not recorded, is
+    what a stopped or failed backfill leaves behind; both show here. The rows
+    are counted from the day partitions (one aggregate, combined map-side).
+    """
+    counted = spark.read.parquet(path).groupBy("transaction_day").agg(F.count(F.lit(1)).alias("rows"))
+    recorded = spark.read.schema("transaction_day date").parquet(ledger).distinct().withColumn(
+        "in_ledger", F.lit(True)
+    )
+    return counted.join(recorded, "transaction_day", "full").select(
+        "transaction_day",
+        F.coalesce("in_ledger", F.lit(False)).alias("in_ledger"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+    )
+
+
+def offload_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run the restartable offload, then audit its dataset against its ledger."""
+    out = out or new_path(spark, "offload_audited")
+    offload_restart(spark, data_dir, out=out)
+    return audit_offload(spark, out, f"{out}_ledger")
+
+
 def _day_stats(df: DataFrame) -> DataFrame:
     return df.groupBy("transaction_day").agg(
         F.count(F.lit(1)).alias("n"),
@@ -528,6 +553,12 @@ SELECT transaction_day, count(*) AS hot_rows, count(*) FILTER (WHERE is_copied)
 FROM t GROUP BY transaction_day
 """
 
+OFFLOAD_AUDIT_SQL = """
+SELECT transaction_day, true AS in_ledger, count(*) AS rows FROM user_transactions
+WHERE transaction_day > (SELECT max(transaction_day) FROM archived_transactions)
+GROUP BY transaction_day
+"""
+
 OFFLOAD_RESTART_SQL = """
 SELECT * FROM user_transactions
 WHERE transaction_day > (SELECT max(transaction_day) FROM archived_transactions)
