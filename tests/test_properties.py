@@ -131,3 +131,45 @@ def test_full_joins_equal_spark_full_outer_join(spark, left_rows, right_rows):
     for got in (full_outer_by_parts(left, right, ["u", "s"]), key_join(left, right, ["u", "s"])):
         assert got.columns == want.columns
         assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+archive_rows = st.lists(
+    st.tuples(
+        st.integers(1, 2), st.integers(1, 4),                 # user_id, transaction_id
+        st.one_of(st.none(), st.integers(1, 3)),               # session_id
+        st.one_of(st.none(), st.sampled_from(["m1", "m2"])),   # merchant
+        st.integers(0, 2),                                     # written_at offset
+    ),
+    max_size=20,
+)
+
+
+@SETTINGS
+@given(archive_rows, st.sets(st.tuples(st.integers(1, 2), st.integers(1, 4)), max_size=4))
+def test_unified_transactions_rule(spark, lake_rows, hot_keys):
+    from tierlake.plans.tables import ARCHIVE_COLUMNS, HOT_TRANSACTION_COLUMNS
+    from tierlake.plans.tiers import unified_transactions
+
+    day = dt.date(2026, 3, 1)
+
+    def row(u, t, s, m, w, status=None):
+        return (u, t, day, BASE, s, Decimal("1.00"), m, status, BASE + dt.timedelta(seconds=w), None)
+
+    schema = ("user_id long, transaction_id long, transaction_day date, transaction_date timestamp, "
+              "session_id long, amount decimal(12,2), merchant string, status string, written_at timestamp, "
+              "ttl_seconds int")
+    hot_df = spark.createDataFrame([row(u, t, 9, "hot", 5, "completed") for u, t in hot_keys], schema)
+    lake_df = spark.createDataFrame([row(*r) for r in lake_rows], schema).select(*ARCHIVE_COLUMNS)
+    got = {(r.user_id, r.transaction_id): (r.source, r.session_id, r.merchant)
+           for r in unified_transactions(hot_df, lake_df).collect()}
+    assert len(got) == len(set(got))
+    want = {k: ("hot", 9, "hot") for k in hot_keys}
+    for u, t, s, m, w in lake_rows:
+        if (u, t) in want and want[(u, t)][0] == "hot":
+            continue
+        # Latest write first, then the smaller values in column order, NULL last.
+        rank = (-w, s is None, s or 0, m is None, m or "")
+        if (u, t) not in want or rank < want[(u, t)][3]:
+            want[(u, t)] = ("lake", s, m, rank)
+    assert got == {k: v[:3] for k, v in want.items()}
+    assert list(unified_transactions(hot_df, lake_df).columns) == [*HOT_TRANSACTION_COLUMNS, "source"]
