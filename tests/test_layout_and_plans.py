@@ -460,3 +460,10 @@ def test_offload_audit_shows_unrecorded_and_empty_days(spark, sf001, scratch):
     audit = {r.transaction_day: (r.in_ledger, r.rows) for r in lifecycle.audit_offload(spark, out, ledger).collect()}
     assert audit[half] == (False, 2)
     assert all(audit[d][0] and audit[d][1] > 0 for d in done)
+
+
+def test_offloaded_history_reads_as_one_dataset(spark, sf001, scratch):
+    out = f"{scratch}/by_day"
+    history = lifecycle.offload_partitioned(spark, sf001, out=out)
+    plan = plan_text(history)
+    assert plan.count("FileScan parquet") == 1 and "Union" not in plan
