@@ -199,6 +199,7 @@ def test_column_profile_counts(spark):
 def test_store_addresses_tables_and_carries_connection_settings():
     from tierlake.sources.store import Store, file_store
 
+    # The host and keyspace are made up for the test; nothing is contacted.
     remote = Store(format="org.apache.spark.sql.cassandra", keyspace="shop").with_connection(
         host="10.1.2.3", port=9042, consistency="local_quorum")
     opts = remote.table_options("user_sessions")
