@@ -22,7 +22,9 @@ from tierlake.sources.store import Store, quorum_read_level
 from tierlake.sources.views import dataframe_view as name_dataframe
 from tierlake.sources.views import source_view as name_source
 
-# Connection settings of the second cluster whose tables the remote jobs read.
+# Connection settings of the second cluster the remote jobs read. These are
+# placeholders: pass the real host, port and level to ``remote_store``. A
+# file-backed store ignores them; a keyed-store connector uses them per read.
 REMOTE_HOST = "cluster2-node1"
 REMOTE_PORT = 9042
 REMOTE_CONSISTENCY = "ONE"
