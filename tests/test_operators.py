@@ -255,3 +255,19 @@ def test_conflicting_column_types_need_a_declared_schema(spark, scratch):
         parquet_scan(spark, f"{scratch}/t", merge_schema=True).collect()
     back = parquet_with_schema(spark, f"{scratch}/t", "v bigint, part string")
     assert sorted(r.v for r in back.collect()) == [1, 2**40]
+
+
+def test_session_settings_point_the_hot_tier_at_a_connector(spark):
+    from tierlake.plans.tables import HOT_FORMAT_CONF, HOT_KEYSPACE_CONF, hot_store
+
+    assert hot_store("/data/shop", spark).root == "/data/shop"
+    spark.conf.set(HOT_FORMAT_CONF, "org.apache.spark.sql.cassandra")
+    spark.conf.set(HOT_KEYSPACE_CONF, "shop")
+    try:
+        store = hot_store("/data/shop", spark)
+        assert store.root is None and store.format == "org.apache.spark.sql.cassandra"
+        assert store.table_options("user_sessions") == {"table": "user_sessions", "keyspace": "shop"}
+    finally:
+        spark.conf.unset(HOT_FORMAT_CONF)
+        spark.conf.unset(HOT_KEYSPACE_CONF)
+    assert hot_store("/data/shop", spark).root == "/data/shop"

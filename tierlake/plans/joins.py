@@ -75,8 +75,8 @@ def cross_cluster_join(spark: SparkSession, data_dir: str) -> DataFrame:
     Each read carries its own connection settings, so both clusters are read
     in one session without touching session-wide configuration.
     """
-    first = hot_store(data_dir).table(spark, "user_transactions")
-    second = remote_store(data_dir, consistency="LOCAL_QUORUM").table(spark, "user_sessions")
+    first = hot_store(data_dir, spark).table(spark, "user_transactions")
+    second = remote_store(data_dir, consistency="LOCAL_QUORUM", spark=spark).table(spark, "user_sessions")
     return key_join(first, second, SESSION_KEYS)
 
 

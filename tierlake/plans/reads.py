@@ -39,9 +39,9 @@ def scoped_session(spark: SparkSession) -> SparkSession:
 
 
 def remote_store(data_dir: str, host: str = REMOTE_HOST, port: int = REMOTE_PORT,
-                 consistency: str = REMOTE_CONSISTENCY) -> Store:
+                 consistency: str = REMOTE_CONSISTENCY, spark: SparkSession | None = None) -> Store:
     """The second cluster, with connection settings that apply to its reads only."""
-    return hot_store(data_dir).with_connection(host=host, port=port, consistency=consistency)
+    return hot_store(data_dir, spark).with_connection(host=host, port=port, consistency=consistency)
 
 
 def keyed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +51,17 @@ def keyed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_table_sql_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register hot sessions as ``user_sessions`` (pushdown on) and select all of it."""
+    store = hot_store(data_dir, spark)
     s = scoped_session(spark)
-    name_source(s, "user_sessions", hot_store(data_dir), "user_sessions", pushdown=True)
+    name_source(s, "user_sessions", store, "user_sessions", pushdown=True)
     return s.sql("SELECT * FROM user_sessions")
 
 
 def source_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register hot transactions as ``user_transactions``; a taken name is an error."""
+    store = hot_store(data_dir, spark)
     s = scoped_session(spark)
-    name_source(s, "user_transactions", hot_store(data_dir), "user_transactions", pushdown=True)
+    name_source(s, "user_transactions", store, "user_transactions", pushdown=True)
     return s.sql("SELECT * FROM user_transactions")
 
 
@@ -138,12 +140,12 @@ def access_check(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     The connection settings apply to this read only. An unreachable cluster
     fails the read instead of returning no rows.
     """
-    return remote_store(data_dir).table(spark, "compaction_history").limit(n)
+    return remote_store(data_dir, spark=spark).table(spark, "compaction_history").limit(n)
 
 
 def remote_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole table of the second cluster, nested columns included."""
-    return remote_store(data_dir).table(spark, "compaction_history")
+    return remote_store(data_dir, spark=spark).table(spark, "compaction_history")
 
 
 def consistent_remote_read(
@@ -156,7 +158,7 @@ def consistent_remote_read(
     level is chosen from that rule and set for this read only.
     """
     level = quorum_read_level(replication_factor, write_level)
-    return remote_store(data_dir, consistency=level).table(spark, "user_sessions")
+    return remote_store(data_dir, consistency=level, spark=spark).table(spark, "user_sessions")
 
 
 def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:

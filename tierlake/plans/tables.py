@@ -33,13 +33,28 @@ LAKE_TRANSACTION_COLUMNS = [
 ]
 
 
-def hot_store(data_dir: str) -> Store:
-    """The hot tier: a store whose tables live under ``data_dir``."""
+# Session settings that point the hot tier at a keyed-store connector instead
+# of the files under the data folder. The connector takes its connection
+# settings (hosts, port, consistency) from the session as usual.
+HOT_FORMAT_CONF = "spark.tierlake.hot.format"
+HOT_KEYSPACE_CONF = "spark.tierlake.hot.keyspace"
+
+
+def hot_store(data_dir: str, spark: SparkSession | None = None) -> Store:
+    """The hot tier.
+
+    With ``spark.tierlake.hot.format`` set in the session, the tables come from
+    that connector (in ``spark.tierlake.hot.keyspace``); otherwise they are
+    the datasets under ``data_dir``.
+    """
+    fmt = spark.conf.get(HOT_FORMAT_CONF, None) if spark is not None else None
+    if fmt:
+        return Store(format=fmt, keyspace=spark.conf.get(HOT_KEYSPACE_CONF, None))
     return file_store(data_dir)
 
 
 def hot(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return hot_store(data_dir).table(spark, table)
+    return hot_store(data_dir, spark).table(spark, table)
 
 
 def lake(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -325,7 +325,7 @@ def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table of the second cluster: compactions, bytes in and out, rows merged."""
-    history = remote_store(data_dir).table(spark, "compaction_history")
+    history = remote_store(data_dir, spark=spark).table(spark, "compaction_history")
     merged = F.aggregate(
         F.coalesce("rows_merged", F.array().cast("array<struct<sstables:int,rows:bigint>>")),
         F.lit(0).cast("bigint"),
