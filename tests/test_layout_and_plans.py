@@ -467,3 +467,10 @@ def test_offloaded_history_reads_as_one_dataset(spark, sf001, scratch):
     history = lifecycle.offload_partitioned(spark, sf001, out=out)
     plan = plan_text(history)
     assert plan.count("FileScan parquet") == 1 and "Union" not in plan
+
+
+def test_source_view_carries_connection_settings(spark, sf001):
+    s = reads.scoped_session(spark)
+    remote = reads.remote_store(sf001, host="cluster2-node1", port=9042, consistency="QUORUM")
+    view = source_view(s, "remote_sessions", remote, "user_sessions")
+    assert view.count() == hot(spark, sf001, "user_sessions").count()
