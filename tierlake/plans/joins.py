@@ -22,7 +22,7 @@ from tierlake.plans.tables import (
     typed_lake_sessions,
 )
 from tierlake.session import new_path
-from tierlake.sinks.files import json_write
+from tierlake.sinks.files import bucketed_table, json_write
 from tierlake.sources.files import json_scan
 
 REPORT_SCHEMA = ", ".join(
@@ -39,34 +39,28 @@ def hot_hot_join(spark: SparkSession, data_dir: str) -> DataFrame:
                     SESSION_KEYS)
 
 
-def colocated_hot_join(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
-    """Store both hot tables bucketed on the join keys, then full-join them.
+def colocated_hot_join(spark: SparkSession, data_dir: str, buckets: int | None = None,
+                       tables: tuple[str, str] | None = None) -> DataFrame:
+    """Full-join hot transactions and sessions stored bucketed on the join keys.
 
-    Both tables are written into the same number of buckets hashed on
+    Both tables are laid out in the same number of buckets hashed on
     (user_id, session_id) and sorted by them, so the sort-merge join reads
-    matching buckets side by side: no exchange of rows and no sort. The bucket
-    count defaults to the session's shuffle partition count; choose it so a
-    bucket of the larger table fits a task.
+    matching buckets side by side: no exchange of rows and no sort. Pass
+    ``tables`` (transactions, sessions) to join catalog tables laid out
+    earlier; otherwise both are laid out first. The bucket count defaults to
+    the session's shuffle partition count; choose it so a bucket of the
+    larger table is a task's worth.
     """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tag = uuid.uuid4().hex[:10]
-    names = {}
-    for table in ("user_transactions", "user_sessions"):
-        name = f"{table}_by_session_{tag}"
-        (
-            hot(spark, data_dir, table)
-            # Hashing by the bucket keys into n partitions puts each bucket in
-            # one task, so the table gets one file per bucket, not one per
-            # task and bucket.
-            .repartition(n, *SESSION_KEYS)
-            .write.bucketBy(n, *SESSION_KEYS)
-            .sortBy(*SESSION_KEYS)
-            .option("path", new_path(spark, name))
-            .saveAsTable(name)
-        )
-        names[table] = name
-    return key_join(spark.table(names["user_transactions"]), spark.table(names["user_sessions"]),
-                    SESSION_KEYS, colocated=True)
+    if tables is None:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tag = uuid.uuid4().hex[:10]
+        names = []
+        for table in ("user_transactions", "user_sessions"):
+            name = f"{table}_by_session_{tag}"
+            bucketed_table(hot(spark, data_dir, table), name, SESSION_KEYS, n, new_path(spark, name))
+            names.append(name)
+        tables = (names[0], names[1])
+    return key_join(spark.table(tables[0]), spark.table(tables[1]), SESSION_KEYS, colocated=True)
 
 
 def cross_cluster_join(spark: SparkSession, data_dir: str) -> DataFrame:

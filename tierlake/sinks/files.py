@@ -100,3 +100,19 @@ def csv_write(df: DataFrame, path: str, single_file: bool = False) -> None:
     if single_file:
         df = df.repartition(1)
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def bucketed_table(df: DataFrame, name: str, keys: Sequence[str], buckets: int, path: str) -> None:
+    """Save ``df`` as the catalog table ``name`` at ``path``, bucketed and sorted on ``keys``.
+
+    Rows are first hashed by the keys into ``buckets`` partitions, the same
+    hash the buckets use, so each bucket is written by one task as one file.
+    Two tables bucketed the same way join on ``keys`` with no exchange.
+    """
+    (
+        df.repartition(buckets, *keys)
+        .write.bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .option("path", path)
+        .saveAsTable(name)
+    )
