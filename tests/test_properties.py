@@ -173,3 +173,42 @@ def test_unified_transactions_rule(spark, lake_rows, hot_keys):
             want[(u, t)] = ("lake", s, m, rank)
     assert got == {k: v[:3] for k, v in want.items()}
     assert list(unified_transactions(hot_df, lake_df).columns) == [*HOT_TRANSACTION_COLUMNS, "source"]
+
+
+column_ttls = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(0, 5)),                                            # v
+        st.integers(-30, 30), st.one_of(st.none(), st.integers(0, 40)),                      # v write offset, ttl
+        st.one_of(st.none(), st.sampled_from(["x", "y"])),                                  # w
+        st.one_of(st.none(), st.integers(-30, 30)), st.one_of(st.none(), st.integers(0, 40)),  # w write offset, ttl
+    ),
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(column_ttls)
+def test_column_expiry_rule(spark, rows):
+    from tierlake.operators.expiry import ttl_expire_columns
+
+    def at(offset):
+        return None if offset is None else BASE + dt.timedelta(seconds=offset)
+
+    df = spark.createDataFrame(
+        [(f"k{i}", v, at(vw), vt, w, at(ww), wt) for i, (v, vw, vt, w, ww, wt) in enumerate(rows)],
+        "k string, v long, written_at timestamp, ttl_seconds int, w string, w_written_at timestamp, "
+        "w_ttl_seconds int",
+    )
+    got = {r.k: (r.v, r.w) for r in ttl_expire_columns(
+        df, ["k"], {"v": ("written_at", "ttl_seconds"), "w": ("w_written_at", "w_ttl_seconds")}, instant(BASE)
+    ).collect()}
+
+    def live(offset, ttl):
+        return offset is not None and (ttl is None or offset + ttl > 0)
+
+    want = {}
+    for i, (v, vw, vt, w, ww, wt) in enumerate(rows):
+        lv, lw = live(vw, vt), live(ww, wt)
+        if lv or lw:
+            want[f"k{i}"] = (v if lv else None, w if lw else None)
+    assert got == want
