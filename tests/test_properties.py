@@ -212,3 +212,19 @@ def test_column_expiry_rule(spark, rows):
         if lv or lw:
             want[f"k{i}"] = (v if lv else None, w if lw else None)
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(0, 5)), max_size=40), st.integers(1, 4))
+def test_top_n_per_group_rule(spark, rows, n):
+    from pyspark.sql import functions as F
+
+    from tierlake.operators.ordering import top_n_per_group
+
+    df = spark.createDataFrame([(u, t, i) for i, (u, t) in enumerate(rows)], "u long, t long, id long")
+    got = {(r.u, r.rank, r.id) for r in top_n_per_group(df, ["u"], [F.col("t").desc(), F.col("id").desc()], n).collect()}
+    want = set()
+    for u in {u for u, _ in rows}:
+        ranked = sorted(((t, i) for i, (g, t) in enumerate(rows) if g == u), reverse=True)[:n]
+        want |= {(u, k + 1, i) for k, (_, i) in enumerate(ranked)}
+    assert got == want
