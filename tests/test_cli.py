@@ -15,5 +15,13 @@ def test_jobs_are_listed():
 
 def test_run_writes_the_result(spark, sf001, scratch):
     out = f"{scratch}/key_filter"
-    assert main(["run", "key_filter", sf001, "--out", out]) == 0
+    # The command builds its session with getOrCreate, so it shares this one;
+    # put back the settings it applies.
+    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        assert main(["run", "key_filter", sf001, "--out", out]) == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
     assert as_multiset(spark.read.parquet(out).collect()) == as_multiset(reads.key_filter(spark, sf001).collect())
