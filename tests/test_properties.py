@@ -228,3 +228,17 @@ def test_top_n_per_group_rule(spark, rows, n):
         ranked = sorted(((t, i) for i, (g, t) in enumerate(rows) if g == u), reverse=True)[:n]
         want |= {(u, k + 1, i) for k, (_, i) in enumerate(ranked)}
     assert got == want
+
+
+@SETTINGS
+@given(join_side, join_side)
+def test_left_and_right_joins_equal_spark(spark, left_rows, right_rows):
+    from tierlake.operators.joins import key_join
+
+    left = spark.createDataFrame(left_rows, "u long, s long, x long")
+    right = spark.createDataFrame(right_rows, "u long, s long, y long")
+    for how in ("left", "right"):
+        want = left.join(right, ["u", "s"], how)
+        got = key_join(left, right, ["u", "s"], how)
+        assert got.columns == want.columns
+        assert as_multiset(got.collect()) == as_multiset(want.collect())
