@@ -38,27 +38,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(mins.select(F.col("src"), F.col("m").alias("dst")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges, whatever their order."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of ``edges`` (columns ``src``, ``dst``) with the least node id
     of its component. Output: ``node``, ``component``.
 
     Only nodes that occur in an edge are labelled; a node on its own can be
-    given as an edge to itself.
+    given as an edge to itself. Runs until a round changes nothing.
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(
         edges.select(F.col("dst").alias("node"))
     ).distinct()
     work_root(edges.sparkSession)
     current = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
-        small = _undirected(_small_star(_undirected(_large_star(current)))).checkpoint()
-        # Converged when small-star leaves the edge set as large-star made it.
-        changed = small.exceptAll(current).unionByName(current.exceptAll(small)).limit(1).count()
-        current = small
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    before, after = None, _fingerprint(current)
+    while before != after:
+        current = _undirected(_small_star(_undirected(_large_star(current)))).checkpoint()
+        before, after = after, _fingerprint(current)
     labels = current.groupBy("src").agg(F.min("dst").alias("m"))
     return (
         nodes.join(labels, nodes.node == labels.src, "left")
