@@ -23,6 +23,8 @@ from tierlake.session import work_root
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 25, 5
 COORDINATES = BANDS * BAND_ROWS
+#: Keys of 16 bytes that may be sent to every task.
+BROADCAST_KEYS = 500_000
 #: Chance that a region of one weight by one rank holds at most 0, 1, 2, ... darts: Poisson with mean 1.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(16)])
 
@@ -161,7 +163,9 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     )
     unsure = judged.where(F.col("share") < similarity + margin)
     needed = unsure.select(F.explode(F.array("a", "b")).alias("k")).select("k.doc", "k.version").distinct()
-    bodies = texts.join(needed, ["doc", "version"]).dropDuplicates(["doc", "version"])
+    # Few texts are wanted as a rule; then their keys go to all texts, and not all texts to the keys.
+    met = F.broadcast(needed) if needed.count() <= BROADCAST_KEYS else needed
+    bodies = texts.join(met, ["doc", "version"]).dropDuplicates(["doc", "version"])
     compared = (
         unsure.join(side(bodies, "a", "text"), "a").join(side(bodies, "b", "text"), "b")
         .where(F.arrow_udf(_similarity, "double")("text_a", "text_b") >= similarity)
