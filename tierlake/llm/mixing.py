@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.words import mix
+from tierlake.session import work_root
 
 #: A word, here and where sizes are counted: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,10 +67,11 @@ class Mix:
                  weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: int = 2, block_words: int = 64,
                  shards: int = 64, seed: int = 0, bin_words: int = 1 << 20):
         spark = docs.sparkSession
+        work_root(spark)
         self.docs, self.text, self.doc_id, self.source, self.block_words = docs, text, doc_id, source, block_words
         sized = docs.select(
             F.col(doc_id).alias("doc"), F.col(source).alias("source"), self._version(F.col(text)).alias("version"),
-            F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+            F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
         found = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
         found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
         sizes = np.array([r["size"] for r in found], np.int64)
@@ -125,7 +127,8 @@ class Mix:
         spread = runs.repartition("number", "at") if rows else runs
         slots = spread.select("number", "blocks", "shard", F.explode(
             F.sequence("at", F.least(F.col("at") + step, "high") - 1)).alias("slot"))
-        return slots.mapInArrow(map_slots, "number int, block long, turn int, shard int")
+        # Spark takes the slots for as few as the rows they come from, and would send them to every task.
+        return slots.mapInArrow(map_slots, "number int, block long, turn int, shard int").hint("merge")
 
     def _pieces(self) -> DataFrame:
         """Every document's part in each of its blocks: words [low, high) of the document."""
@@ -139,7 +142,7 @@ class Mix:
 
     def report(self) -> DataFrame:
         """For each row of the documents: its id as ``doc``, ``size``, ``source_size``, ``target`` and ``taken`` words."""
-        times = self.slots.groupBy("number", "block").agg(F.count("*").alias("times"))
+        times = self.slots.groupBy("number", "block").agg(F.count("*").alias("times")).hint("merge")
         key = ["number", "bin", "row", "doc", "size", "source_size", "target"]
         full = self._pieces().join(times, ["number", "block"], "left").groupBy(*key).agg(
             F.sum((F.col("high") - F.col("low")) * F.coalesce("times", F.lit(0))).alias("taken"))
