@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tierlake.llm import bpe
 from tierlake.llm.language_id import LanguageModel
+from tierlake.llm.license_scan import LicenseScanner
 from tierlake.llm.line_dedup import drop_shared_lines
 from tierlake.llm.mixing import Mix
 from tierlake.llm.near_copies import near_copy_classes
+from tierlake.llm.passage_dedup import repeated_passages
+from tierlake.llm.top_vectors import top_inner_products
 from tierlake.llm.toxicity import ToxicityModel
+from tierlake.llm.vector_dedup import near_copy_vectors
+from tierlake.llm.vectors import is_valid
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +86,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     mixed = Mix(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
     return mixed.report().withColumnRenamed("doc", "doc_id")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and how much of its wording is there."""
+    return LicenseScanner().scan(table(spark, data_dir, "documents")).withColumnRenamed("doc", "doc_id")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage that a document shares with one of a smaller id."""
+    found = repeated_passages(table(spark, data_dir, "documents"))
+    return found.withColumnsRenamed({"doc": "doc_id", "first_doc": "first_doc_id"})
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding the ten others with the highest inner product, in steps of 1/1024."""
+    vectors = table(spark, data_dir, "embeddings").where(F.col("vec_id").isNotNull() & is_valid(F.col("embedding"))).select(
+        F.col("vec_id").cast("long").alias("id"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long")).alias("vector"))
+    found = top_inner_products(vectors, vectors.where("id % 100 = 0"))
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's near copies: how many it has, and the one that stays for all."""
+    found = near_copy_vectors(table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
