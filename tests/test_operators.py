@@ -225,14 +225,14 @@ def test_upsert_into_rewrites_only_touched_buckets(spark, scratch):
     write_keyed_table(table, path, ["k"], 16)
     before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*/*.parquet")}
     batch = spark.createDataFrame([("k7", 700)], "k string, v long")
-    assert upsert_into(spark, path, batch, ["k"], 16) == 1
+    assert upsert_into(spark, path, batch, ["k"]) == 1
     after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*/*.parquet")}
     changed = {os.path.dirname(f) for f in before if after.get(f) != before[f]}
     changed |= {os.path.dirname(f) for f in after if f not in before}
     assert len(changed) == 1
     got = {r.k: r.v for r in spark.read.parquet(path).collect()}
     assert got == {**{f"k{i}": i for i in range(200)}, "k7": 700}
-    assert upsert_into(spark, path, batch, ["k"], 16) == 1
+    assert upsert_into(spark, path, batch, ["k"]) == 1
     assert {r.k: r.v for r in spark.read.parquet(path).collect()} == got
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 # Text shapes the exports use: ids are digit strings (leading zeros allowed),
 # instants are ISO 8601 with optional milliseconds and a +0000 offset, and
-# amounts are digits with an optional point and one or two decimals.
-ID_PATTERN = r"^[0-9]+$"
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\+0000$"
+# amounts are digits with an optional point and one or two decimals. (\z is the
+# very end; $ would also match before a final line break.)
+ID_PATTERN = r"^[0-9]+\z"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\+0000\z"
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]Z"
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 AMOUNT_TYPE = "decimal(12,2)"
 
 

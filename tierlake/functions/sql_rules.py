@@ -11,7 +11,7 @@ from tierlake.functions.parse import AMOUNT_PATTERN, ID_PATTERN, INSTANT_PATTERN
 
 
 def _bare(pattern: str) -> str:
-    return pattern.lstrip("^").rstrip("$")
+    return pattern.removeprefix("^").removesuffix(r"\z")
 
 
 def sql_id(col: str) -> str:

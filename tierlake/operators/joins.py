@@ -50,18 +50,25 @@ def _any_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def _salt(df: DataFrame, keys: Sequence[str], parts: int) -> Column:
+    """1..parts from the keys and one narrow column, so that no wide column is read for it."""
+    narrow = (T.NumericType, T.DatetimeType, T.BooleanType, T.TimestampNTZType)
+    more = [f.name for f in df.schema.fields if f.name not in keys and isinstance(f.dataType, narrow)][:1]
+    return F.pmod(F.xxhash64(*[F.col(c) for c in [*keys, *more]]), F.lit(parts)) + 1
+
+
 def _join_key(df: DataFrame, keys: Sequence[str], side: int, parts: int) -> Column:
     """One non-NULL struct per row to join on.
 
     Rows with a full key get (key parts, 0). A row with a NULL key part can
-    match nothing, so it gets a salt from a hash of the row instead: 1..parts
+    match nothing, so it gets a salt from a hash instead: 1..parts
     on one side and -1..-parts on the other, so such rows spread over all
     tasks and never meet each other. A struct (never NULL, never split into
     parts by the optimizer) keeps the join from growing inferred filters,
     which lets both joins of a side read one shared shuffle.
     """
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    salt = (F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(parts)) + 1) * F.lit(side)
+    salt = _salt(df, keys, parts) * F.lit(side)
     salt = F.coalesce(F.when(_any_null(keys), salt), F.lit(0).cast("bigint"))
     parts_ = [F.coalesce(F.col(k), _default(types[k])).alias(f"k{i}") for i, k in enumerate(keys)]
     return F.struct(*parts_, salt.alias("s"))
@@ -125,7 +132,7 @@ def _salted(df: DataFrame, keys: Sequence[str], side: int, parts: int, prefix: s
     """``df`` with non-NULL join columns ``__k<i>`` and ``__s`` and its own
     columns renamed with ``prefix``; see :func:`_join_key` for the salt."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    salt = (F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(parts)) + 1) * F.lit(side)
+    salt = _salt(df, keys, parts) * F.lit(side)
     return df.select(
         *[F.coalesce(F.col(k), _default(types[k])).alias(f"__k{i}") for i, k in enumerate(keys)],
         F.coalesce(F.when(_any_null(keys), salt), F.lit(0).cast("bigint")).alias("__s"),

@@ -19,10 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.session import new_path
+from tierlake.session import new_path, remove_path, work_root
 from tierlake.sinks.files import parquet_partitioned
 
 BUCKET_COLUMN = "key_bucket"
+# Beside the buckets; readers skip names that begin with an underscore.
+LAYOUT = "_layout"
 
 
 def reject_null_keys(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -68,9 +70,15 @@ def write_keyed_table(df: DataFrame, path: str, keys: Sequence[str], buckets: in
     rewrite only the buckets their batch touches."""
     parquet_partitioned(df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets)), path, [BUCKET_COLUMN],
                         one_file_per_partition=False, mode="errorifexists")
+    df.sparkSession.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(f"{path}/{LAYOUT}")
 
 
-def upsert_into(spark: SparkSession, path: str, settled: DataFrame, keys: Sequence[str], buckets: int) -> int:
+def stored_buckets(spark: SparkSession, path: str) -> int:
+    """How many buckets the keyed table at ``path`` was written with."""
+    return spark.read.schema("buckets int").parquet(f"{path}/{LAYOUT}").first()[0]
+
+
+def upsert_into(spark: SparkSession, path: str, settled: DataFrame, keys: Sequence[str]) -> int:
     """Upsert a settled batch into the keyed table at ``path``; returns the
     number of buckets rewritten.
 
@@ -80,17 +88,18 @@ def upsert_into(spark: SparkSession, path: str, settled: DataFrame, keys: Sequen
     merged buckets are staged under the work root first, because a write may
     not read the partitions it replaces. Repeating an upsert changes nothing.
     """
-    batch = settled.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    # One row per touched bucket: bounded by ``buckets``.
+    work_root(spark)
+    # Settled once, so that every step sees the same batch.
+    batch = settled.withColumn(BUCKET_COLUMN, key_bucket(keys, stored_buckets(spark, path))).checkpoint()
+    # One row per touched bucket: bounded by their number.
     touched = sorted(r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect())
     if not touched:
         return 0
     in_touched = F.col(BUCKET_COLUMN).isin(touched)
-    current = spark.read.parquet(path).where(in_touched)
-    # The batch is read again here; keeping it to the touched buckets means a
-    # bucket is never replaced without its stored rows.
-    merged = upsert(current, batch.where(in_touched).select(*current.columns), keys)
+    current = spark.read.schema(batch.schema).parquet(path).where(in_touched)
+    merged = upsert(current, batch.select(*current.columns), keys)
     staged = new_path(spark, "upsert_stage")
     parquet_partitioned(merged, staged, [BUCKET_COLUMN], one_file_per_partition=False, mode="errorifexists")
     parquet_partitioned(spark.read.parquet(staged), path, [BUCKET_COLUMN], one_file_per_partition=False)
+    remove_path(spark, staged)
     return len(touched)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.ttl import instant
 from tierlake.operators.expiry import ttl_expire_columns
 from tierlake.operators.upsert import settle_batch, upsert, upsert_into, write_keyed_table
-from tierlake.plans.tables import hot
+from tierlake.plans.tables import hot, hot_store
 from tierlake.session import new_path
 
 KV_COLUMNS = ["k", "v", "written_at", "ttl_seconds", "w", "w_written_at", "w_ttl_seconds"]
@@ -46,13 +46,20 @@ def keyed_table_write(spark: SparkSession, data_dir: str, out: str | None = None
 
     The table is kept partitioned by key bucket (``buckets`` defaults to the
     shuffle partition count), and the upsert rewrites only the buckets the
-    batch touches.
+    batch touches. If the session names a connector for the hot tier, the
+    settled batch goes to the store's own table instead, which upserts by key.
     """
+    settled = as_table_rows(settle_updates(hot(spark, data_dir, "kv_updates")))
+    store = hot_store(data_dir, spark)
+    if store.root is None:
+        store.append(settled, "kv_store")
+        return store.table(spark, "kv_store").select(*KV_COLUMNS)
     out = out or new_path(spark, "kv_table")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_keyed_table(hot(spark, data_dir, "kv_store").select(*KV_COLUMNS), out, ["k"], n)
-    upsert_into(spark, out, as_table_rows(settle_updates(hot(spark, data_dir, "kv_updates"))), ["k"], n)
-    return spark.read.parquet(out).select(*KV_COLUMNS)
+    table = hot(spark, data_dir, "kv_store").select(*KV_COLUMNS)
+    write_keyed_table(table, out, ["k"], n)
+    upsert_into(spark, out, settled, ["k"])
+    return spark.read.schema(table.schema).parquet(out)
 
 
 def kv_state_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01T01:00:00Z") -> DataFrame:

@@ -10,7 +10,6 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructField, StructType, TimestampNTZType
@@ -30,12 +29,13 @@ from tierlake.plans.tables import (
     lake,
     typed_lake_sessions,
 )
-from tierlake.session import new_path, work_root
+from tierlake.session import new_path, remove_path, work_root
 from tierlake.sinks.files import parquet_append as append_files
 from tierlake.sinks.files import parquet_create as create_dataset
 from tierlake.sinks.files import json_write as write_json
 from tierlake.sinks.files import parquet_partitioned, parquet_single_file as write_one_file
 from tierlake.sources.files import json_scan as read_json
+from tierlake.sources.files import read_if_there
 
 SNAPSHOT_AT = "2026-04-01T00:00:00Z"
 
@@ -110,8 +110,8 @@ def offload_day(spark: SparkSession, data_dir: str, first_day: str = "2026-03-20
 
 
 def offload_days_partitioned(hot_rows: DataFrame, days: Sequence[str | dt.date], path: str,
-                             day_column: str = "transaction_day") -> None:
-    """Copy the given days into ``path`` partitioned by day, one file per day.
+                             day_column: str = "transaction_day", one_file_per_day: bool = True) -> None:
+    """Copy the given days into ``path`` partitioned by day, one file per day unless told otherwise.
 
     Only the days loaded are replaced; rerunning a day gives the same content
     and a day with no rows leaves the dataset untouched.
@@ -120,12 +120,12 @@ def offload_days_partitioned(hot_rows: DataFrame, days: Sequence[str | dt.date],
     rows = hot_rows.where(F.col(day_column).isin(wanted))
     # Within a day's file, rows are ordered by key so user lookups on the lake
     # skip row groups.
-    parquet_partitioned(rows, path, [day_column], sort_by=[c for c in TRANSACTION_KEYS if c in rows.columns])
+    parquet_partitioned(rows, path, [day_column], one_file_per_day, sort_by=[c for c in TRANSACTION_KEYS if c in rows.columns])
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]) -> DataFrame:
     """A day-partitioned dataset read with a declared schema, columns in order."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    return read_if_there(spark, schema, path).select(*columns)
 
 
 def offload_partitioned(spark: SparkSession, data_dir: str, days: Sequence[str] = ("2026-03-20", "2026-03-21"),
@@ -152,20 +152,15 @@ def offload_pending_days(spark: SparkSession, hot_rows: DataFrame, after: dt.dat
     pending = hot_rows.select("transaction_day").distinct()
     if after is not None:
         pending = pending.where(F.col("transaction_day") > F.lit(after))
-    done = set()
-    try:
-        # One row per finished day.
-        done = {r[0] for r in spark.read.schema("transaction_day date").parquet(ledger).collect()}
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
+    # One row per finished day.
+    done = {r[0] for r in read_if_there(spark, "transaction_day date", ledger).collect()}
     # One row per calendar day: bounded by the span of the data, not its size.
     days = sorted(r[0] for r in pending.collect() if r[0] not in done)
     written = []
     for d in days:
         if stop_after is not None and len(written) >= stop_after:
             break
-        offload_days_partitioned(hot_rows, [d], path)
+        offload_days_partitioned(hot_rows, [d], path, one_file_per_day=False)
         spark.createDataFrame([(d,)], "transaction_day date").write.mode("append").parquet(ledger)
         written.append(d)
     return written
@@ -188,8 +183,8 @@ def audit_offload(spark: SparkSession, path: str, ledger: str) -> DataFrame:
     what a stopped or failed backfill leaves behind; both show here. The rows
     are counted from the day partitions (one aggregate, combined map-side).
     """
-    counted = spark.read.parquet(path).groupBy("transaction_day").agg(F.count(F.lit(1)).alias("rows"))
-    recorded = spark.read.schema("transaction_day date").parquet(ledger).distinct().withColumn(
+    counted = read_if_there(spark, "transaction_day date", path).groupBy("transaction_day").agg(F.count(F.lit(1)).alias("rows"))
+    recorded = read_if_there(spark, "transaction_day date", ledger).distinct().withColumn(
         "in_ledger", F.lit(True)
     )
     return counted.join(recorded, "transaction_day", "full").select(
@@ -221,21 +216,24 @@ def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) ->
     identical repeats once and, if copies differ, the latest written_at. Rows
     already purged from the hot tier stay. Returns the rewritten days.
 
-    Only candidate days are read whole: days that hold hot rows, and days
-    whose lake keys repeat (found from the key columns alone). Their merged
+    Only candidate days are read whole: days that hold hot rows, and every day
+    that holds a copy of an incoming key or of one the lake has several times
+    (found from the key columns alone). Their merged
     rows are staged once, and only days whose content differs from the lake
     (by row count and checksum) are replaced, through dynamic partition
-    overwrite; all other days are never rewritten.
+    overwrite; all other days are never rewritten. The hot rows are read once:
+    what arrives during the merge waits for the next one.
     """
-    stored = spark.read.parquet(lake_path).select(*ARCHIVE_COLUMNS)
+    stored = read_if_there(spark, _select_schema(hot_rows, ARCHIVE_COLUMNS), lake_path)
     scope = stored.select("transaction_day").distinct()
-    incoming = hot_rows.select(*ARCHIVE_COLUMNS).join(scope, "transaction_day", "left_semi")
-    repeated = (
-        stored.groupBy("transaction_day", *TRANSACTION_KEYS).count().where("count > 1").select("transaction_day")
-    )
+    work_root(spark)
+    incoming = hot_rows.select(*ARCHIVE_COLUMNS).join(scope, "transaction_day", "left_semi").checkpoint()
+    repeated = stored.groupBy(*TRANSACTION_KEYS).count().where("count > 1").select(*TRANSACTION_KEYS)
+    touched = incoming.select(*TRANSACTION_KEYS).union(repeated).distinct()
+    held = stored.select("transaction_day", *TRANSACTION_KEYS).join(touched, TRANSACTION_KEYS, "left_semi")
     # One row per calendar day: bounded by the span of the data, not its size.
     candidates = sorted(
-        r[0] for r in incoming.select("transaction_day").union(repeated).distinct().collect()
+        r[0] for r in incoming.select("transaction_day").union(held.select("transaction_day")).distinct().collect()
     )
     if not candidates:
         return []
@@ -250,11 +248,16 @@ def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) ->
     before, after = _day_stats(lake_days).alias("b"), _day_stats(staged_rows).alias("a")
     changed = before.join(after, "transaction_day", "full").where(
         ~F.col("b.n").eqNullSafe(F.col("a.n")) | ~F.col("b.h").eqNullSafe(F.col("a.h"))
-    )
-    days = sorted(r[0] for r in changed.select("transaction_day").collect())
+    ).select("transaction_day", F.col("a.n").isNull().alias("emptied")).collect()
+    days = sorted(r["transaction_day"] for r in changed)
     if days:
         parquet_partitioned(staged_rows.where(F.col("transaction_day").isin(days)), lake_path,
                             ["transaction_day"], one_file_per_partition=False)
+    # A dynamic overwrite leaves a day alone that has no rows left, so it gets an empty file.
+    for day in (r["transaction_day"] for r in changed if r["emptied"]):
+        staged_rows.drop("transaction_day").limit(0).write.mode("overwrite").parquet(
+            f"{lake_path}/transaction_day={day.isoformat()}")
+    remove_path(spark, staged)
     return days
 
 

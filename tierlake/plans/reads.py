@@ -33,11 +33,18 @@ REMOTE_CONSISTENCY = "ONE"
 def scoped_session(spark: SparkSession) -> SparkSession:
     """A session sharing ``spark``'s cluster with its own views and settings."""
     s = spark.newSession()
-    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
-        s.conf.set(key, spark.conf.get(key))
+    for key, value in spark.conf.getAll.items():
+        if s.conf.get(key, None) != value and (s.conf.isModifiable(key) or not key.startswith("spark.sql.")):
+            s.conf.set(key, value)
     return s
 
 
+def refuse_taken_name(spark: SparkSession, name: str) -> None:
+    """Fail as Spark does if the session has a temporary view of this name; the view stays as it is."""
+    spark.range(0).createTempView(name)
+    spark.catalog.dropTempView(name)
+
+
 def remote_store(data_dir: str, host: str = REMOTE_HOST, port: int = REMOTE_PORT,
                  consistency: str = REMOTE_CONSISTENCY, spark: SparkSession | None = None) -> Store:
     """The second cluster, with connection settings that apply to its reads only."""
@@ -51,6 +58,7 @@ def keyed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_table_sql_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register hot sessions as ``user_sessions`` (pushdown on) and select all of it."""
+    refuse_taken_name(spark, "user_sessions")
     store = hot_store(data_dir, spark)
     s = scoped_session(spark)
     name_source(s, "user_sessions", store, "user_sessions", pushdown=True)
@@ -59,6 +67,7 @@ def hot_table_sql_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register hot transactions as ``user_transactions``; a taken name is an error."""
+    refuse_taken_name(spark, "user_transactions")
     store = hot_store(data_dir, spark)
     s = scoped_session(spark)
     name_source(s, "user_transactions", store, "user_transactions", pushdown=True)
@@ -122,7 +131,7 @@ def coerced_filter(spark: SparkSession, data_dir: str, user_id: int = 1) -> Data
 
 LAKE_USER_LOOKUP_SQL = f"""
 SELECT * FROM user_sessions
-WHERE trim(user_id) RLIKE '{ID_PATTERN}'
+WHERE trim(user_id) RLIKE r'{ID_PATTERN}'
   AND try_cast(trim(user_id) AS BIGINT) = :user_id
 """
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,3 +62,13 @@ def json_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataF
         .option("timestampNTZFormat", TEXT_TIMESTAMP_NTZ_FORMAT)
         .json(path)
     )
+
+
+def read_if_there(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
+    """The Parquet dataset at ``path`` with a declared schema; no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -51,19 +51,20 @@ class Store:
         host: str | None = None,
         port: int | str | None = None,
         consistency: str | None = None,
+        write_consistency: str | None = None,
         **more: str,
     ) -> Store:
-        """A copy whose reads carry these connection settings."""
+        """A copy whose reads and writes carry these connection settings."""
         opts = dict(self.options)
         if host is not None:
             opts[HOST_OPTION] = str(host)
         if port is not None:
             opts[PORT_OPTION] = str(port)
-        if consistency is not None:
-            level = consistency.upper()
-            if level not in CONSISTENCY_LEVELS:
-                raise ValueError(f"unknown consistency level {consistency!r}")
-            opts[READ_CONSISTENCY_OPTION] = level
+        for option, wanted in ((READ_CONSISTENCY_OPTION, consistency), (WRITE_CONSISTENCY_OPTION, write_consistency)):
+            if wanted is not None:
+                if wanted.upper() not in CONSISTENCY_LEVELS:
+                    raise ValueError(f"unknown consistency level {wanted!r}")
+                opts[option] = wanted.upper()
         opts.update({k: str(v) for k, v in more.items()})
         return replace(self, options=opts)
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +26,7 @@ from tierlake.plans.kv import KV_COLUMNS, UPDATE_COLUMNS, WRITE_ORDER, as_table_
 from tierlake.operators.upsert import settle_batch, upsert
 from tierlake.plans.tables import HOT_TRANSACTION_COLUMNS, hot
 from tierlake.session import new_path
+from tierlake.sources.files import read_if_there
 
 AMOUNT_SUM = "decimal(22,2)"
 # Default trigger: process everything available, then stop. Pass for example
@@ -34,16 +34,17 @@ AMOUNT_SUM = "decimal(22,2)"
 DRAIN = {"availableNow": True}
 
 
-def stream_table(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
+def stream_table(spark: SparkSession, folder: str, schema, table: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """The Parquet files of ``folder`` (those matching ``file_glob``) read as a stream.
+    """The Parquet files of ``folder``, or of ``table`` in it, read as a stream.
 
-    New files landing in the folder are picked up by later micro-batches;
+    New files landing there are picked up by later micro-batches;
     ``max_files`` caps the files taken per micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if table:
+        # As a pattern the path may be a single file, which a stream refuses otherwise, or a folder of files.
+        folder = f"{folder.rstrip('/')}/{table}.parque[t]"
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -89,14 +90,7 @@ def start_kv_upsert(updates: DataFrame, changes: str, checkpoint: str,
 def kv_table_with_changes(spark: SparkSession, table: DataFrame, changes: str) -> DataFrame:
     """The table with the logged writes applied: per key the winning write
     across all batches replaces the stored row whole."""
-    try:
-        logged = spark.read.schema(
-            "k string, v bigint, w string, written_at timestamp, ttl_seconds int"
-        ).parquet(changes)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return table.select(*KV_COLUMNS)
+    logged = read_if_there(spark, "k string, v bigint, w string, written_at timestamp, ttl_seconds int", changes)
     winners = settle_batch(logged.select(*UPDATE_COLUMNS), ["k"], WRITE_ORDER)
     return upsert(table.select(*KV_COLUMNS), as_table_rows(winners), ["k"])
 
@@ -117,7 +111,7 @@ def stream_kv_upsert(spark: SparkSession, data_dir: str, work: str | None = None
     """Apply the stream of key-value writes to the table; return the table after it."""
     work = work or new_path(spark, "kv_stream")
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/kv_updates.parquet").schema
-    source = stream_table(spark, data_dir, schema, file_glob="kv_updates.parquet")
+    source = stream_table(spark, data_dir, schema, table="kv_updates")
     query = start_kv_upsert(source, f"{work}/changes", f"{work}/checkpoint")
     run_until_drained(query)
     return kv_table_with_changes(spark, hot(spark, data_dir, "kv_store"), f"{work}/changes")
@@ -145,10 +139,10 @@ def stream_offload_completed(spark: SparkSession, data_dir: str, work: str | Non
     """Stream completed hot transactions into day partitions of the lake, exactly once."""
     work = work or new_path(spark, "completed_stream")
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/user_transactions.parquet").schema
-    source = stream_table(spark, data_dir, schema, file_glob="user_transactions.parquet")
+    source = stream_table(spark, data_dir, schema, table="user_transactions")
     run_until_drained(start_offload_completed(source, f"{work}/lake",
                                               f"{work}/checkpoint"))
-    return spark.read.schema(schema).parquet(f"{work}/lake").select(*HOT_TRANSACTION_COLUMNS)
+    return read_if_there(spark, schema, f"{work}/lake").select(*HOT_TRANSACTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- hourly totals
@@ -191,10 +185,9 @@ def start_hourly_totals(rows: DataFrame, out: str, checkpoint: str, lateness: st
 
 
 def hourly_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Totals per window summed over all logged batches."""
-    logged = spark.read.schema(
-        "window_start timestamp, window_end timestamp, transactions bigint, amount decimal(22,2)"
-    ).parquet(out)
+    """Totals per window summed over all logged batches; none before the first batch."""
+    logged = read_if_there(
+        spark, "window_start timestamp, window_end timestamp, transactions bigint, amount decimal(22,2)", out)
     return logged.groupBy("window_start", "window_end").agg(
         F.sum("transactions").cast("bigint").alias("transactions"),
         F.sum("amount").cast(AMOUNT_SUM).alias("amount"),
@@ -205,7 +198,7 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, work: str | None =
     """Hourly transaction counts and amounts from the stream, two hours' lateness allowed."""
     work = work or new_path(spark, "hourly_stream")
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/user_transactions.parquet").schema
-    source = stream_table(spark, data_dir, schema, file_glob="user_transactions.parquet")
+    source = stream_table(spark, data_dir, schema, table="user_transactions")
     run_until_drained(start_hourly_totals(source, f"{work}/totals",
                                           f"{work}/checkpoint"))
     return hourly_totals(spark, f"{work}/totals")
