@@ -186,9 +186,13 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     A row that occurs several times stays once. Rows without an id all stay.
     """
-    classes = near_copy_classes(docs, doc_id, text, similarity)
-    kept = classes.where("doc = class_id").groupBy("doc", "version").count()
+    classes = near_copy_classes(docs, doc_id, text, similarity).checkpoint()
+    gone = classes.where("doc != class_id").select("doc", "version").distinct()
+    again = classes.where("doc = class_id").groupBy("doc", "version").count().where("count > 1").select("doc", "version")
     version = F.xxhash64(F.coalesce(docs[text], F.lit("")))
-    met = lambda some: docs.join(some, (docs[doc_id].cast("long") == some["doc"]) & (version == some["version"]), "left_semi")
-    once, more = met(kept.where("count = 1")), met(kept.where("count > 1"))
-    return once.unionByName(more.dropDuplicates([doc_id, text])).unionByName(docs.where(docs[doc_id].isNull()))
+
+    def met(keys: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+        return docs.join(keys, (docs[doc_id].cast("long") == keys["doc"]) & (version == keys["version"]), how)
+
+    return met(gone.union(again), "left_anti").unionByName(met(again, "left_semi").dropDuplicates([doc_id, text]))

@@ -1,7 +1,7 @@
 """Toxicity by two Kneser-Ney models of text, one of toxic and one of ordinary documents.
 
 Both models predict each byte from the four before it. What a class has not seen there falls back to shorter
-contexts whose continuation counts both classes share, so a rare expression speaks for neither. A document is
+contexts, and in the end to continuation counts that both classes share, so a rare expression speaks for neither. A document is
 as toxic as its worst passage: the highest mean difference of log-likelihoods over a dozen bytes, which a long
 ordinary text around an insult cannot dilute. A logistic curve turns that into a probability.
 """
@@ -18,6 +18,8 @@ from tierlake.llm.words import text_bytes
 
 PASSAGE_BYTES = 12
 DISCOUNT = 0.75
+#: Grams of up to this length have counts that both classes share.
+SHARED_LENGTHS = 2
 
 
 def _kneser_ney(counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray):
@@ -64,10 +66,12 @@ class ToxicityModel:
             return cls(None, float(np.log((share + 1e-3) / (1 - share + 1e-3))), 0.0)
         full = grams.by_class(kinds, codes, counts, 2)
         shared = (full[0], full[1].sum(axis=1, keepdims=True).repeat(2, axis=1))
-        levels = [grams.shorter(*shared, grams.ORDER - 1, distinct=True)]
-        for length in range(grams.ORDER - 2, 0, -1):
-            levels.insert(0, grams.shorter(*levels[0], length, distinct=True))
-        model = cls(grams.ContextModel([*levels, full], _kneser_ney), 0.0, 1.0)
+        own, both = [full], [shared]
+        for length in range(grams.ORDER - 1, 0, -1):
+            for levels in (own, both):
+                levels.insert(0, grams.shorter(*levels[0], length, distinct=True))
+        levels = both[:SHARED_LENGTHS] + own[SHARED_LENGTHS:]
+        model = cls(grams.ContextModel(levels, _kneser_ney), 0.0, 1.0)
         most = int(quarter * min(1.0, calibration_documents / sizes[0]))
         rest = labelled.where(F.col("part") < most)
         seen = rest.select(model._passages(rest.sparkSession, F.col("text")).alias("x"), "class").toArrow()
