@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.words import text_bytes
+from tierlake.llm.words import slices, text_bytes
 
 ORDER = 5
 SEGMENT_BYTES = 1 << 19
-_START = 0x0A  # what a text's first bytes have before them
+_START = 0x20  # what a text's first bytes have before them
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -55,14 +55,14 @@ def count_grams(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np
     all below one count, so that the size of the table has a bound and ties are treated alike."""
 
     def count(batches):
-        for batch in batches:
-            kinds = batch.column("class").to_numpy(zero_copy_only=False)
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            kinds = part.column("class").to_numpy(zero_copy_only=False)
             for kind in np.unique(kinds):
-                rows = batch.column("text").filter(pa.array(kinds == kind))
-                found = []
-                for row in rows:
+                found = [np.zeros(0, np.uint64)]
+                for row in part.column("text").filter(pa.array(kinds == kind)):
                     data, offsets = text_bytes(pa.array([row.as_py()], pa.large_string()))
-                    found += [np.unique(np.concatenate([np.zeros(0, np.uint64), *(c for _, _, c in segments(data, offsets))]))]
+                    own = [np.unique(codes) for _, _, codes in segments(data, offsets)]
+                    found += [np.unique(np.concatenate(own))] if len(own) > 1 else own
                 grams, times = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(grams), kind, np.int32)), pa.array(grams.astype(np.int64)), pa.array(times)],

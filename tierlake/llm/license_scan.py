@@ -103,7 +103,7 @@ class LicenseScanner:
 
         def scan(batches):
             for batch in batches:
-                for part in slices(batch, "text", 1 << 20):
+                for part in slices(batch, "text"):
                     yield scanner.value._scan_batch(part)
 
         return docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("text is not null").mapInArrow(

@@ -98,7 +98,7 @@ def signatures(cells: np.ndarray, first: np.ndarray, coordinates: int = COORDINA
 def _sign(batches):
     """(doc, version, set digest in two halves, signature) for each text that has words."""
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for part in slices(batch, "text"):
             cells, first = shingles(part.column("text"))
             some = np.flatnonzero(np.diff(first))
             rows = signatures(cells, first)[some]

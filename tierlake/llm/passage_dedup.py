@@ -58,7 +58,7 @@ def chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 def _chunk_rows(batches):
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for part in slices(batch, "text"):
             text, word, words, begin, digest = chunks(part.column("text"))
             number = np.arange(len(text)) - np.searchsorted(text, text)
             yield pa.RecordBatch.from_arrays(

@@ -95,12 +95,12 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(where, np.concatenate(ends), np.concatenate(hashes), np.searchsorted(where, offsets))
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
-    """Cut a batch into runs of rows that hold about ``most_bytes`` of text each (a longer text stands alone)."""
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20, most_rows: int = 1000):
+    """Cut a batch into runs of up to ``most_rows`` rows and ``most_bytes`` of text (a longer text stands alone)."""
     _, offsets = text_bytes(batch.column(column))
     begin = 0
     while begin < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[begin] + most_bytes, "right")) - 1
-        end = min(max(end, begin + 1), batch.num_rows)
+        end = min(max(end, begin + 1), begin + most_rows, batch.num_rows)
         yield batch.slice(begin, end - begin)
         begin = end
