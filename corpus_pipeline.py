@@ -47,8 +47,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text; ``text`` becomes what the ids decode to."""
     codec = BytePairColumns(spark, tokenizer_file())
-    ids = docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids"))
-    return ids.select("*", F.size("token_ids").alias("n_tokens"), codec.decode("token_ids").alias("text"))
+    coded = codec.round_trip(docs.select("doc_id", "lang", "source", "text"), decoded="text")
+    return coded.withColumn("n_tokens", F.size("token_ids"))
 
 
 def _sized(docs: DataFrame) -> DataFrame:

@@ -62,6 +62,9 @@ def test_encoding_columns(spark, vocabulary):
     assert [r[1] for r in got if not r[0]] == [0, 0]
     assert {r[3] for r in got if not r[0]} == {hashlib.sha256(b"").hexdigest()}
     assert docs.limit(0).select(codec.encode("text")).count() == 0
+    both = codec.round_trip(docs.withColumn("token_ids", F.lit("old")), decoded="text")
+    assert both.columns == ["doc_id", "doc", "version", "band", "token_ids", "text"]
+    assert sorted((r.text, len(r.token_ids)) for r in both.collect()) == sorted((r[0] or "", r[1]) for r in got)
 
 
 def test_shared_lines(spark):

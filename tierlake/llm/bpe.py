@@ -16,8 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+
+from tierlake.llm.words import slices
 
 #: Texts of more bytes are encoded in pieces.
 PIECE_BYTES = 1 << 16
@@ -145,14 +148,13 @@ class BytePairColumns:
 
         def encode(texts: pa.Array) -> pa.Array:
             encoder = _loaded(sent.value, piece_bytes)
-            rows = [encoder.encode(text.as_py() or "") for text in texts]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint32), *rows]).astype(np.int32))
+            return _lists([encoder.encode(text.as_py() or "") for text in texts])
 
         def decode(ids: pa.Array) -> pa.Array:
             encoder = _loaded(sent.value, piece_bytes)
             return pa.array([encoder.decode(row) for row in _rows(ids)], pa.string())
 
+        self._load = lambda: _loaded(sent.value, piece_bytes)
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "string")
 
@@ -165,6 +167,36 @@ class BytePairColumns:
         return self._decode(ids)
 
 
+    def round_trip(self, docs: DataFrame, text: str = "text", ids: str = "token_ids",
+                   decoded: str = "decoded_text") -> DataFrame:
+        """``docs`` with two more columns: each text's ids, and the text that they decode to.
+
+        Columns of these names are replaced, so ``decoded`` may be ``text`` itself. Every text is encoded once, and
+        about a megabyte of texts is held at a time.
+        """
+        new = {ids.lower(), decoded.lower()}
+        kept = [f for f in docs.schema.fields if f.name.lower() not in new]
+        schema = StructType([*kept, StructField(ids, ArrayType(IntegerType())), StructField(decoded, StringType())])
+        load = self._load
+
+        def convert(batches):
+            for part in (part for batch in batches for part in slices(batch, text)):
+                rows = [load().encode(t.as_py() or "") for t in part.column(text)]
+                texts = pa.array([load().decode(row) for row in rows], pa.string())
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), _lists(rows), texts],
+                                                 [*(f.name for f in kept), ids, decoded])
+
+        return docs.mapInArrow(convert, schema)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    values = np.empty(ends[-1], np.int32)
+    for begin, row in zip(ends, rows):
+        values[begin : begin + len(row)] = row
+    return pa.ListArray.from_arrays(ends, values)
+
+
 def _rows(ids: pa.Array) -> list[np.ndarray]:
     values = ids.flatten().cast(pa.int32()).to_numpy(zero_copy_only=False)
     ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))

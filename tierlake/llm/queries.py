@@ -31,12 +31,11 @@ def tokenizer_file() -> str:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text decoded from them."""
     codec = bpe.BytePairColumns(spark, tokenizer_file())
-    ids = table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return ids.select(
+    return codec.round_trip(table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        bpe.ids_digest("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        bpe.ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
