@@ -59,7 +59,7 @@ def keyed_table_write(spark: SparkSession, data_dir: str, out: str | None = None
     table = hot(spark, data_dir, "kv_store").select(*KV_COLUMNS)
     write_keyed_table(table, out, ["k"], n)
     upsert_into(spark, out, settled, ["k"])
-    return spark.read.schema(table.schema).parquet(out)
+    return spark.read.schema(table.schema).parquet(out).select(*KV_COLUMNS)
 
 
 def kv_state_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01T01:00:00Z") -> DataFrame:
