@@ -4,7 +4,8 @@
     tokens = corpus_pipeline.run(spark, "hdfs:///corpus")
 
 ``STAGES`` are applied in order by ``run``. Each takes the documents its predecessor kept and returns them with the
-same columns; the last returns token ids.
+same columns; the last returns token ids. Stages that work on texts in Python lower the session's
+``spark.sql.execution.arrow.maxBytesPerBatch``.
 """
 
 from __future__ import annotations
@@ -20,9 +21,18 @@ from tierlake.llm.near_copies import drop_near_copies
 from tierlake.llm.queries import table, tokenizer_file
 from tierlake.session import new_path, remove_path
 
+#: Texts of so many bytes go to a Python worker at a time. Spark's default of 64 MB is held several times over by
+#: every running task, in the executor and in its worker.
+BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language: without text or without a letter."""
+    _in_small_batches(spark)
     found = LanguageModel.fit(docs).detect(spark, docs["text"])
     return docs.where(found["lang"] != UNDETERMINED)
 
@@ -36,16 +46,19 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _in_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: documents lose words, or come a second time."""
+    _in_small_batches(spark)
     return _sized(Mix(docs, block_words=512).documents())
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text; ``text`` becomes what the ids decode to."""
+    _in_small_batches(spark)
     codec = BytePairColumns(spark, tokenizer_file())
     coded = codec.round_trip(docs.select("doc_id", "lang", "source", "text"), decoded="text")
     return coded.withColumn("n_tokens", F.size("token_ids"))
