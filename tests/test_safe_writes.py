@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.parse import text_amount, text_id
 from tierlake.operators.joins import key_join
 from tierlake.operators.upsert import settle_batch, upsert_into, write_keyed_table
-from tierlake.plans import kv, lifecycle, reads
+from tierlake.plans import kv, landing, lifecycle, reads
 from tierlake.plans.tables import ARCHIVE_COLUMNS, hot
 from tierlake.streaming import jobs
 
@@ -96,3 +96,16 @@ def test_a_taken_view_name_is_refused_and_left_alone(spark, data_root):
 def test_outer_join_carries_map_columns(spark):
     left = spark.sql("SELECT * FROM VALUES (1, map('a', 1)), (CAST(NULL AS INT), map('b', 2)) AS t(k, m)")
     assert key_join(left, spark.sql("SELECT 1 AS k, 'x' AS v"), ["k"]).count() == 2
+
+
+def test_drift_counts_a_transaction_once(spark, data_root, scratch):
+    _archive(spark, data_root, [(1, 10, 0, "old"), (1, 10, 5, "new"), (2, 11, 0, "same")]).write.parquet(
+        f"{scratch}/archived_transactions.parquet")
+    spark.createDataFrame(
+        [("1", "2026-03-10T00:00:00.000+0000", None, "new", None, "1"),
+         ("2", "2026-03-11T00:00:00.000+0000", None, "same", None, "1")],
+        "user_id string, transaction_date string, amount string, merchant string, session_id string, transaction_id string",
+    ).write.parquet(f"{scratch}/lake_transactions.parquet")
+    found = {r["column_name"]: (r["compared"], r["mismatched"])
+             for r in landing.export_archive_drift(spark, scratch).collect()}
+    assert found == {"transaction_date": (2, 0), "amount": (2, 0), "merchant": (2, 1), "session_id": (2, 0)}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,23 +69,19 @@ def land(classified: DataFrame, columns: list[str], typed_path: str, quarantine_
     """Write good rows typed to ``typed_path`` and failing rows, as received
     plus their reason, to ``quarantine_path``. Both paths must be new.
 
-    The classified rows are kept by the executors for the two writes
-    (spilling to disk when memory is short), so the export is scanned and
-    parsed once. Typed rows are sorted by ``sort_by`` within each file, so
-    lookups on the typed copy (by user, typically) skip most row groups.
+    Each write scans the export on its own, so no copy of it is held on the
+    executors; typing is cheap next to that. Typed rows are sorted by ``sort_by``
+    within each file, so lookups on the typed copy (by user, typically) skip
+    most row groups.
     """
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = kept.where(F.col("reason").isNull()).select(
-            *[F.col(f"typed_{c}").alias(c) for c in columns]
-        )
-        bad = kept.where(F.col("reason").isNotNull()).select(
-            *[F.col(f"raw_{c}").alias(c) for c in columns], "reason"
-        )
-        parquet_create(good, typed_path, sort_by=sort_by)
-        parquet_create(bad, quarantine_path)
-    finally:
-        kept.unpersist()
+    good = classified.where(F.col("reason").isNull()).select(
+        *[F.col(f"typed_{c}").alias(c) for c in columns]
+    )
+    bad = classified.where(F.col("reason").isNotNull()).select(
+        *[F.col(f"raw_{c}").alias(c) for c in columns], "reason"
+    )
+    parquet_create(good, typed_path, sort_by=sort_by)
+    parquet_create(bad, quarantine_path)
 
 
 def typed_transaction_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,15 +133,15 @@ DRIFT_COLUMNS = ["transaction_date", "amount", "merchant", "session_id"]
 
 
 def export_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column, how often the typed text export and the archive disagree.
-
-    Both lake copies hold older transactions. Distinct typed export rows with
-    a full key are paired with distinct archive rows of the same
-    (user_id, transaction_id); per compared column the output counts the pairs
-    (``compared``) and those whose values differ, NULL equal to NULL
-    (``mismatched``). A column that never disagrees can be served from the
-    archive alone. Each copy is reduced to distinct rows before the join, and
-    the per-column counts combine map-side.
+    """Per column, how many transactions differ between the typed text export and the archive.
+
+    Both lake copies hold older transactions. ``compared`` counts the
+    (user_id, transaction_id) that both have; ``mismatched`` those of them with
+    a copy in the export and one in the archive that differ in the column, NULL
+    equal to NULL. A column that never disagrees can be served from the archive
+    alone. Each copy is reduced to distinct rows before the join, the verdict
+    per transaction reuses the join's partitioning, and the per-column counts
+    combine map-side.
     """
     keys = ["user_id", "transaction_id"]
     export = typed_lake_transactions(lake(spark, data_dir, "lake_transactions")).where(
@@ -156,12 +151,12 @@ def export_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = export.select(*keys, *[F.col(c).alias(f"e_{c}") for c in DRIFT_COLUMNS]).join(
         archive.select(*keys, *[F.col(c).alias(f"a_{c}") for c in DRIFT_COLUMNS]), keys
     )
-    checks = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), (~F.col(f"e_{c}").eqNullSafe(F.col(f"a_{c}"))).alias("differs"))
-        for c in DRIFT_COLUMNS
+    verdicts = pairs.groupBy(*keys).agg(*[
+        F.bool_or(~F.col(f"e_{c}").eqNullSafe(F.col(f"a_{c}"))).alias(c) for c in DRIFT_COLUMNS
     ])
+    checks = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("differs")) for c in DRIFT_COLUMNS])
     return (
-        pairs.select(F.explode(checks).alias("check"))
+        verdicts.select(F.explode(checks).alias("check"))
         .groupBy(F.col("check.column_name").alias("column_name"))
         .agg(F.count(F.lit(1)).alias("compared"),
              F.count(F.when(F.col("check.differs"), 1)).alias("mismatched"))
@@ -235,8 +230,8 @@ LANDING_PROFILE_SQL = "\nUNION ALL\n".join([
 
 
 EXPORT_ARCHIVE_DRIFT_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{c}' AS column_name, count(*) AS compared,
-       count(*) FILTER (WHERE e.{c} IS DISTINCT FROM a.{c}) AS mismatched
+    f"""SELECT '{c}' AS column_name, count(DISTINCT (user_id, transaction_id)) AS compared,
+       count(DISTINCT (user_id, transaction_id)) FILTER (WHERE e.{c} IS DISTINCT FROM a.{c}) AS mismatched
 FROM (SELECT DISTINCT {sql_id('user_id')} AS user_id, {sql_id('transaction_id')} AS transaction_id,
              {sql_instant('transaction_date')} AS transaction_date, {sql_amount('amount')} AS amount, merchant,
              {sql_id('session_id')} AS session_id
