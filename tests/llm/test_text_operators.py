@@ -106,6 +106,23 @@ def test_near_copies(spark):
     assert near_copy_classes(documents(spark, [])).count() == 0
 
 
+def test_copies_that_are_alike_only_through_their_original(spark):
+    original = prose(20, 400)
+
+    def copy(seed: int) -> str:
+        words = list(original)
+        for at in random.Random(seed).sample(range(80), 7):
+            words[at * 5] = f"edit{seed}"
+        return " ".join(words)
+
+    rows = [(i, copy(i)) for i in range(1, 120)]
+    rows[60] = (61, " ".join(original))
+    sets = [set(zip(*[text.split()[i:] for i in range(5)])) for _, text in rows]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert min(alike(sets[60], s) for s in sets) >= 0.8 > max(alike(sets[0], s) for s in sets[1:60])
+    assert {r.class_id for r in near_copy_classes(documents(spark, rows)).collect()} == {1}
+
+
 def test_languages_of_texts_not_learned_from(spark):
     english = "the cat and the dog are in this house with all of them when it rains on that day".split()
     german = "der hund und die katze sind in diesem haus mit allen wenn es an dem tag regnet nicht".split()

@@ -132,9 +132,10 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts that links reach from it. Linked are texts whose shingles are ``similarity`` alike or more.
 
     Texts with equal shingles are one text from the start, so large groups of copies cost no more than their
-    number. Different texts that share a band are compared with that band's first and last text. Signatures settle
-    the clear cases; within three standard errors of the threshold the texts themselves are compared. Texts without words are near copies
-    of nothing. Rows without an id are left out.
+    number. Different texts that share a band are compared with that band's first and last text, and then with the
+    one that was most like such texts. Signatures settle the clear cases; within three standard errors of the
+    threshold the texts themselves are compared. Texts without words are near copies of nothing. Rows without an id
+    are left out.
     """
     work_root(docs.sparkSession)
     texts = docs.where(F.col(doc_id).isNotNull()).select(
@@ -146,21 +147,36 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ).select("set1", "set2", "first.doc", "first.version", "signature").checkpoint()
 
     width = 4 * BAND_ROWS
-    bands = sets.select("doc", "version", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)])).alias("band"))
     text_key = F.struct("doc", "version")
-    ends = bands.groupBy("band").agg(F.min(text_key).alias("low"), F.max(text_key).alias("high")).where("low != high")
-    pairs = (
-        bands.join(ends, "band").select(text_key.alias("a"), F.explode(F.array("low", "high")).alias("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
-    )
+
+    def banded(frame: DataFrame, *columns: str) -> DataFrame:
+        return frame.select(text_key.alias("text"), *columns, F.explode(F.array(*[
+            F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)])).alias("band"))
+
     side = lambda frame, name, *columns: frame.select(text_key.alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    def shares(met: DataFrame) -> DataFrame:
+        """How much of their signatures agrees, for all different pairs among ``met`` (a, b)."""
+        pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+        return (
+            pairs.join(side(sets, "a", "signature"), "a").join(side(sets, "b", "signature"), "b")
+            .select("a", "b", F.arrow_udf(_agreement, "double")("signature_a", "signature_b").alias("share"))
+        )
+
+    bands = banded(sets)
+    ends = bands.groupBy("band").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high")
+    with_ends = shares(bands.join(ends, "band").select(
+        F.col("text").alias("a"), F.explode(F.array("low", "high")).alias("b"))).checkpoint()
+    # The text that others were made from is the most like the ends, which may be unlike each other.
+    central = with_ends.select(F.explode(F.array("a", "b")).alias("text"), "share").groupBy("text").agg(
+        F.avg("share").alias("central")).select("text.*", "central")
+    ranked = banded(sets.join(central, ["doc", "version"]), "central")
+    hubs = ranked.groupBy("band").agg(
+        F.max(F.struct("central", "text")).alias("hub"), F.min("text").alias("low"), F.max("text").alias("high"),
+        F.count("*").alias("texts")).where("texts > 3 and hub.text != low and hub.text != high")
+    with_hubs = shares(ranked.join(hubs, "band").select(F.col("text").alias("a"), F.col("hub.text").alias("b")))
     margin = 3 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
-    judged = (
-        pairs.join(side(sets, "a", "signature"), "a").join(side(sets, "b", "signature"), "b")
-        .select("a", "b", F.arrow_udf(_agreement, "double")("signature_a", "signature_b").alias("share"))
-        .where(F.col("share") >= similarity - margin).checkpoint()
-    )
+    judged = with_ends.unionByName(with_hubs).where(F.col("share") >= similarity - margin).distinct().checkpoint()
     unsure = judged.where(F.col("share") < similarity + margin)
     needed = unsure.select(F.explode(F.array("a", "b")).alias("k")).select("k.doc", "k.version").distinct()
     # Few texts are wanted as a rule; then their keys go to all texts, and not all texts to the keys.
