@@ -127,9 +127,15 @@ class BytePairEncoder:
             tokens *= 4
 
 
-@functools.lru_cache(maxsize=4)
-def _loaded(definition: str, piece_bytes: int) -> BytePairEncoder:
-    return BytePairEncoder(definition, piece_bytes)
+class _Vocabulary:
+    """Sent to the tasks as text. A Python worker builds the encoder once and lets go of it with the broadcast."""
+
+    def __init__(self, definition: str, piece_bytes: int):
+        self.definition, self.piece_bytes = definition, piece_bytes
+
+    @functools.cached_property
+    def encoder(self) -> BytePairEncoder:
+        return BytePairEncoder(self.definition, self.piece_bytes)
 
 
 class BytePairColumns:
@@ -144,17 +150,17 @@ class BytePairColumns:
             definition = f.read(64 << 20)
             if f.read(1):
                 raise ValueError(f"{tokenizer_file} is too large for a vocabulary")
-        sent = spark.sparkContext.broadcast(definition)
+        sent = spark.sparkContext.broadcast(_Vocabulary(definition, piece_bytes))
 
         def encode(texts: pa.Array) -> pa.Array:
-            encoder = _loaded(sent.value, piece_bytes)
+            encoder = sent.value.encoder
             return _lists([encoder.encode(text.as_py() or "") for text in texts])
 
         def decode(ids: pa.Array) -> pa.Array:
-            encoder = _loaded(sent.value, piece_bytes)
+            encoder = sent.value.encoder
             return pa.array([encoder.decode(row) for row in _rows(ids)], pa.string())
 
-        self._load = lambda: _loaded(sent.value, piece_bytes)
+        self._sent = sent
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "string")
 
@@ -172,17 +178,17 @@ class BytePairColumns:
         """``docs`` with two more columns: each text's ids, and the text that they decode to.
 
         Columns of these names are replaced, so ``decoded`` may be ``text`` itself. Every text is encoded once, and
-        about a megabyte of texts is held at a time.
+        about 256 KB of texts are held at a time.
         """
         new = {ids.lower(), decoded.lower()}
         kept = [f for f in docs.schema.fields if f.name.lower() not in new]
         schema = StructType([*kept, StructField(ids, ArrayType(IntegerType())), StructField(decoded, StringType())])
-        load = self._load
+        sent = self._sent
 
         def convert(batches):
             for part in (part for batch in batches for part in slices(batch, text)):
-                rows = [load().encode(t.as_py() or "") for t in part.column(text)]
-                texts = pa.array([load().decode(row) for row in rows], pa.string())
+                rows = [sent.value.encoder.encode(t.as_py() or "") for t in part.column(text)]
+                texts = pa.array([sent.value.encoder.decode(row) for row in rows], pa.string())
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), _lists(rows), texts],
                                                  [*(f.name for f in kept), ids, decoded])
 

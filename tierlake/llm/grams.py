@@ -2,7 +2,7 @@
 
 A gram is a run of ``order`` bytes packed into one integer: a context and the byte that followed it.
 Spark counts grams per class; the counts become a frozen table of log-probabilities that tasks look up
-in NumPy, a segment of a few hundred kilobytes at a time.
+in NumPy, a segment of 128 KB at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tierlake.llm.words import slices, text_bytes
 
 ORDER = 5
-SEGMENT_BYTES = 1 << 19
+SEGMENT_BYTES = 1 << 17
 _START = 0x20  # what a text's first bytes have before them
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20

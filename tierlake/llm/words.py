@@ -1,7 +1,7 @@
 """Words of many texts at once: their byte spans and 64-bit hashes, computed in NumPy.
 
 A word is a run of letters, digits and non-ASCII bytes. Hashes fold A-Z to a-z. The work goes in
-segments of about a megabyte, so memory stays bounded however long a text is.
+segments of 256 KB, so memory stays bounded however long a text is.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U64 = 1 << 64
 
@@ -95,7 +95,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(where, np.concatenate(ends), np.concatenate(hashes), np.searchsorted(where, offsets))
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20, most_rows: int = 1000):
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 18, most_rows: int = 250):
     """Cut a batch into runs of up to ``most_rows`` rows and ``most_bytes`` of text (a longer text stands alone)."""
     _, offsets = text_bytes(batch.column(column))
     begin = 0
