@@ -123,6 +123,30 @@ def test_copies_that_are_alike_only_through_their_original(spark):
     assert {r.class_id for r in near_copy_classes(documents(spark, rows)).collect()} == {1}
 
 
+def test_copies_among_many_texts_from_one_template(spark):
+    template = prose(30, 400)
+    rows = []
+    for pair in range(300):
+        draw = random.Random(pair)
+        places = draw.sample(range(80), 10)
+        for copy, own in enumerate((places[2:6], places[6:])):
+            words = list(template)
+            for at in places[:2]:
+                words[at * 5] = f"pair{pair}"
+            for at in own:
+                words[at * 5] = f"copy{pair}x{copy}"
+            rows.append((2 * pair + copy, " ".join(words)))
+    sets = [set(zip(*[text.split()[i:] for i in range(5)])) for _, text in rows]
+    want = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if both >= 0.8 * (len(a) + len(sets[j]) - both) and want[i] != want[j]:
+                want = [min(want[i], want[j]) if w in (want[i], want[j]) else w for w in want]
+    assert len(set(want)) > 200
+    assert {r.doc: r.class_id for r in near_copy_classes(documents(spark, rows)).collect()} == dict(enumerate(want))
+
+
 def test_languages_of_texts_not_learned_from(spark):
     english = "the cat and the dog are in this house with all of them when it rains on that day".split()
     german = "der hund und die katze sind in diesem haus mit allen wenn es an dem tag regnet nicht".split()

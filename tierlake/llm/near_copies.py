@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.llm.vectors import sorted_groups
 from tierlake.llm.words import find_words, mix, slices, text_bytes
 from tierlake.operators.components import connected_components
 from tierlake.session import work_root
@@ -25,6 +26,10 @@ BANDS, BAND_ROWS = 25, 5
 COORDINATES = BANDS * BAND_ROWS
 #: Keys of 16 bytes that may be sent to every task.
 BROADCAST_KEYS = 500_000
+#: Texts of a band that meet those of another part at a time.
+PART_TEXTS = 256
+#: A group in which two parts of a band meet.
+_MEETING = ["band", "p", "q"]
 #: Chance that a region of one weight by one rank holds at most 0, 1, 2, ... darts: Poisson with mean 1.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(16)])
 
@@ -126,6 +131,78 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+def _sides(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a group of the texts of its first part and of its second."""
+    part = group["part"].to_numpy()
+    return np.flatnonzero(part == group["p"][0].as_py()), np.flatnonzero(part == group["q"][0].as_py())
+
+
+def _merge(labels: np.ndarray, members: np.ndarray) -> None:
+    """Give the classes of ``members`` one label."""
+    met = np.unique(labels[members])
+    if len(met) > 1:
+        labels[np.isin(labels, met)] = met[0]
+
+
+def _agreements(a: np.ndarray, b: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures a x signatures b: at how many coordinates they agree, and whether on a band before ``number``."""
+    same, met = np.zeros((len(a), len(b)), np.uint8), np.zeros((len(a), len(b)), bool)
+    for band in range(BANDS):
+        every = np.zeros(same.shape, np.uint8)
+        for i in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
+            every += a[:, i][:, None] == b[:, i][None, :]
+        same += every
+        if band < number:
+            met |= every == BAND_ROWS
+    return same, met
+
+
+def _meet(least: float):
+    """The texts of each group whose signature has a share of ``least`` in common with one of another class."""
+
+    def meet(batches):
+        for group in sorted_groups(batches, _MEETING):
+            classes = group["class_id"].to_numpy()
+            if (classes == classes[0]).all():
+                continue
+            a, b = _sides(group)
+            rows = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
+            same, met = _agreements(rows[a], rows[b], group["number"][0].as_py())
+            # A pair is looked at in the first band that it shares.
+            near = (same >= least * COORDINATES) & ~met & (classes[a][:, None] != classes[b][None, :])
+            some = np.union1d(a[near.any(axis=1)], b[near.any(axis=0)])
+            yield from group.select([*_MEETING, "part", "doc", "version", "class_id"]).take(pa.array(some)).to_batches()
+
+    return meet
+
+
+def _meet_exactly(similarity: float):
+    """Compare the shingles of all texts of different classes in each group."""
+
+    def meet(batches):
+        for group in sorted_groups(batches, _MEETING):
+            labels = group["class_id"].to_numpy().copy()
+            a, b = _sides(group)
+            cells, first = shingles(group["text"].combine_chunks())
+            codes, sizes = np.unique(cells, return_inverse=True)[1], np.diff(first)
+            held = np.zeros(len(cells), bool)
+            others = np.concatenate([codes[first[j] : first[j + 1]] for j in b]) if len(b) else codes[:0]
+            begins = np.concatenate(([0], np.cumsum(sizes[b])[:-1])).astype(np.int64)
+            for i in a if len(b) else ():
+                if (labels[b] == labels[i]).all():
+                    continue
+                own = codes[first[i] : first[i + 1]]
+                held[own] = True
+                both = np.add.reduceat(held[others], begins, dtype=np.int64)
+                held[own] = False
+                _merge(labels, np.append(b[both / (sizes[i] + sizes[b] - both) >= similarity], i))
+            changed = labels != group["class_id"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [group["class_id"].combine_chunks().filter(pa.array(changed)), pa.array(labels[changed])], ["class_id", "label"])
+
+    return meet
+
+
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       similarity: float = 0.8) -> DataFrame:
     """For each row with an id: ``doc``, ``version`` (a hash of its text) and ``class_id``, the smallest id among the
@@ -133,9 +210,10 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Texts with equal shingles are one text from the start, so large groups of copies cost no more than their
     number. Different texts that share a band are compared with that band's first and last text, and then with the
-    one that was most like such texts. Signatures settle the clear cases; within three standard errors of the
-    threshold the texts themselves are compared. Texts without words are near copies of nothing. Rows without an id
-    are left out.
+    one that was most like such texts. That joins most copies; then all texts that share a band and are still in
+    different classes are compared, in groups of at most about two times ``PART_TEXTS``. Signatures settle the clear
+    cases; within four standard errors of the threshold, and before such classes are joined, the texts themselves are
+    compared. Texts without words are near copies of nothing. Rows without an id are left out.
     """
     work_root(docs.sparkSession)
     texts = docs.where(F.col(doc_id).isNotNull()).select(
@@ -150,8 +228,8 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     text_key = F.struct("doc", "version")
 
     def banded(frame: DataFrame, *columns: str) -> DataFrame:
-        return frame.select(text_key.alias("text"), *columns, F.explode(F.array(*[
-            F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)])).alias("band"))
+        return frame.select(text_key.alias("text"), *columns, F.posexplode(F.array(*[
+            F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)])).alias("number", "band"))
 
     side = lambda frame, name, *columns: frame.select(text_key.alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
@@ -175,21 +253,55 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.max(F.struct("central", "text")).alias("hub"), F.min("text").alias("low"), F.max("text").alias("high"),
         F.count("*").alias("texts")).where("texts > 3 and hub.text != low and hub.text != high")
     with_hubs = shares(ranked.join(hubs, "band").select(F.col("text").alias("a"), F.col("hub.text").alias("b")))
-    margin = 3 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
+    margin = 4 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
     judged = with_ends.unionByName(with_hubs).where(F.col("share") >= similarity - margin).distinct().checkpoint()
     unsure = judged.where(F.col("share") < similarity + margin)
-    needed = unsure.select(F.explode(F.array("a", "b")).alias("k")).select("k.doc", "k.version").distinct()
-    # Few texts are wanted as a rule; then their keys go to all texts, and not all texts to the keys.
-    met = F.broadcast(needed) if needed.count() <= BROADCAST_KEYS else needed
-    bodies = texts.join(met, ["doc", "version"]).dropDuplicates(["doc", "version"])
+
+    def bodies_of(keys: DataFrame) -> DataFrame:
+        needed = keys.select("doc", "version").distinct()
+        # Few texts are wanted as a rule; then their keys go to all texts, and not all texts to the keys.
+        met = F.broadcast(needed) if needed.count() <= BROADCAST_KEYS else needed
+        return texts.join(met, ["doc", "version"]).dropDuplicates(["doc", "version"])
+
+    bodies = bodies_of(unsure.select(F.explode(F.array("a", "b")).alias("k")).select("k.*"))
     compared = (
         unsure.join(side(bodies, "a", "text"), "a").join(side(bodies, "b", "text"), "b")
         .where(F.arrow_udf(_similarity, "double")("text_a", "text_b") >= similarity)
     )
     links = judged.where(F.col("share") >= similarity + margin).select("a", "b").unionByName(compared.select("a", "b"))
     classes = connected_components(links.select(F.col("a.doc").alias("src"), F.col("b.doc").alias("dst")))
-    named = sets.select("set1", "set2", F.col("doc").alias("node")).join(classes, "node", "left").select(
-        "set1", "set2", F.coalesce("component", "node").alias("class_id"))
+    named = sets.withColumnRenamed("doc", "node").join(classes, "node", "left").select(
+        "set1", "set2", F.col("node").alias("doc"), "version", "signature",
+        F.coalesce("component", "node").alias("class_id")).checkpoint()
+
+    # In each band the texts of the largest class meet the others, and the others meet each other. The parts of the
+    # others come first.
+    places = banded(named, "class_id")
+    parts = lambda n: F.ceil(n / PART_TEXTS).cast("int")
+    mixed = places.groupBy("band", "class_id").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
+        "band", F.col("main.class_id").alias("main"), parts(F.col("n") - F.col("main.n")).alias("few"),
+        parts(F.col("main.n")).alias("many"))
+    chosen = F.xxhash64("text")
+    own = F.when(F.col("class_id") == F.col("main"), F.col("few") + F.pmod(chosen, "many")).otherwise(F.pmod(chosen, "few"))
+    last = F.when(F.col("class_id") == F.col("main"), F.col("few")).otherwise(F.col("few") + F.col("many")) - 1
+    groups = places.join(mixed, "band").withColumn("part", own.cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), last))).select(
+        "text.*", "class_id", "number", "band", "part", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+    asked = (
+        groups.join(named.select("doc", "version", "signature"), ["doc", "version"])
+        .repartition(*_MEETING).sortWithinPartitions(*_MEETING)
+        .mapInArrow(_meet(similarity - margin), "band long, p int, q int, part int, doc long, version long, class_id long")
+        .checkpoint()
+    )
+    joined = (
+        asked.join(bodies_of(asked), ["doc", "version"]).repartition(*_MEETING).sortWithinPartitions(*_MEETING)
+        .mapInArrow(_meet_exactly(similarity), "class_id long, label long")
+    )
+    joined = connected_components(joined.select(F.col("class_id").alias("src"), F.col("label").alias("dst"))).withColumnRenamed(
+        "node", "class_id")
+    named = named.join(joined, "class_id", "left").select(
+        "set1", "set2", F.coalesce("component", "class_id").alias("class_id"))
     worded = signed.select("doc", "version", "set1", "set2").join(named, ["set1", "set2"]).select(
         "doc", "version", "class_id")
     wordless = texts.where(~F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]")).select(
