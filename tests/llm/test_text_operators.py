@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierlake.llm import bpe
+from tierlake.llm.grams import segments
 from tierlake.llm.language_id import LanguageModel
 from tierlake.llm.license_scan import LicenseScanner
 from tierlake.llm.line_dedup import drop_shared_lines
@@ -18,6 +19,7 @@ from tierlake.llm.mixing import Mix
 from tierlake.llm.near_copies import drop_near_copies, near_copy_classes, shingles, signatures
 from tierlake.llm.passage_dedup import repeated_passages
 from tierlake.llm.toxicity import ToxicityModel
+from tierlake.llm.words import text_bytes
 
 SYLLABLES = ["ba", "ko", "ri", "tun", "ser", "mil", "dov", "gha", "pel", "zu"]
 
@@ -174,6 +176,21 @@ def test_toxicity_of_texts_not_learned_from(spark):
     assert spark.range(1).select(blank.score(spark, F.lit("x"))).first()[0] < 0.5
 
 
+def test_small_classes_keep_what_was_seen_once(spark):
+    # Random letters have millions of different grams.
+    noise = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=2_600_000)) for i in range(2)]
+    rare = " ".join(prose(70, 300))
+    model = LanguageModel.fit(spark.createDataFrame([(noise[0], "many"), (rare, "few")], "text string, lang string"))
+    found = spark.createDataFrame([(rare[300:900],)], "text string").select(model.detect(spark, "text").lang).first()
+    assert found[0] == "few"
+
+    insults = ["".join(random.Random(i).choices("0123456789", k=40)) for i in range(20)]
+    rows = [*((text, 0) for text in noise), *((text, 1) for text in insults), *((" ".join(prose(i, 9)), 0) for i in range(20))]
+    levels = ToxicityModel.fit(spark.createDataFrame(rows, "text string, toxic int")).contexts.levels
+    known = [levels[-1].grams.find(next(segments(*text_bytes(pa.array([text]))))[2]) >= 0 for text in insults]
+    assert sum(all(k) for k in known) >= 10
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(prose(i, 30 + i)), "abcd"[i % 4] if i % 4 < 3 else None) for i in range(1, 200)]
     rows += [(500, None, "a"), (501, "", "a"), (None, "five words without an id", "a"), (7, rows[6][1], rows[6][2])]

@@ -49,10 +49,10 @@ def segments(data: np.ndarray, offsets: np.ndarray, before: int = 0) -> Iterator
         yield begin - skip, skip, codes[begin - skip - low :]
 
 
-def count_grams(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def count_grams(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(class, gram, documents) for ``texts`` (columns ``class`` int and ``text``): in how many texts of the class
-    the gram occurs. Counted on the cluster. If there are over ``most`` rows, those of the rarest grams go:
-    all below one count, so that the size of the table has a bound and ties are treated alike."""
+    the gram occurs. Counted on the cluster. All grams are kept, also those seen once, which may be all that a small
+    class has; so the table grows with the texts, and callers bound it by how many texts they give."""
 
     def count(batches):
         for part in (part for batch in batches for part in slices(batch, "text")):
@@ -72,11 +72,8 @@ def count_grams(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np
         texts.select("class", "text").mapInArrow(count, "class int, gram long, documents long")
         .groupBy("class", "gram").agg(F.sum("documents").alias("documents"))
     )
-    top = counted.orderBy(F.desc("documents"), "class", "gram").limit(most + 1).toArrow()
-    kinds, grams, times = (top.column(c).to_numpy() for c in ("class", "gram", "documents"))
-    if len(times) > most:
-        full = times > times[-1]
-        kinds, grams, times = kinds[full], grams[full], times[full]
+    found = counted.toArrow()
+    kinds, grams, times = (found.column(c).to_numpy() for c in ("class", "gram", "documents"))
     return kinds, grams.astype(np.uint64), times.astype(np.float64)
 
 

@@ -33,11 +33,11 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: DataFrame, text: str = "text", language: str = "lang",
-            documents_per_language: int = 2000, most_grams: int = 1_000_000) -> LanguageModel:
+            documents_per_language: int = 2000) -> LanguageModel:
         """Learn from labelled texts. Rows with a null text or language teach nothing.
 
         Of a language with more than ``documents_per_language`` texts, about that many are used, picked by the
-        hash of the text. The statistics keep at most ``most_grams`` entries.
+        hash of the text.
         """
         labelled = texts.select(F.col(text).alias("text"), F.col(language).alias("name")).dropna()
         sizes = {r["name"]: r["count"] for r in labelled.groupBy("name").count().collect()}
@@ -51,7 +51,7 @@ class LanguageModel:
             own = F.col("name") == name
             kept = kept | (own & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))))
             kind = F.when(own, i).otherwise(kind)
-        found = grams.count_grams(labelled.where(kept).select(kind.alias("class"), "text"), most_grams)
+        found = grams.count_grams(labelled.where(kept).select(kind.alias("class"), "text"))
         full = grams.by_class(*found, len(names))
         levels = [grams.shorter(*full, length) for length in range(1, grams.ORDER)] + [full]
         return cls(names, grams.ContextModel(levels, _escape))

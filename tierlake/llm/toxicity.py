@@ -49,17 +49,17 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, texts: DataFrame, text: str = "text", toxic: str = "toxic",
-            most_grams: int = 2_000_000, calibration_documents: int = 20_000) -> ToxicityModel:
+            calibration_documents: int = 20_000) -> ToxicityModel:
         """Learn from labelled texts (1 toxic, 0 ordinary; rows with a null or another label teach nothing).
 
         Three quarters of the texts are counted; the other quarter, or about ``calibration_documents`` of it, sets
-        the logistic curve. The counts keep at most ``most_grams`` entries. Without both classes among the counted
+        the logistic curve. Without both classes among the counted
         texts nothing can be told apart, and every text scores the share of toxic labels.
         """
         labelled = texts.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("class")).where(
             "text is not null and class in (0, 1)").withColumn("part", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
         quarter = 1 << 28
-        kinds, codes, counts = grams.count_grams(labelled.where(F.col("part") >= quarter), most_grams)
+        kinds, codes, counts = grams.count_grams(labelled.where(F.col("part") >= quarter))
         sizes = labelled.where(F.col("part") < quarter).agg(F.count("*"), F.sum("class")).first()
         if len(np.unique(kinds)) < 2 or not sizes[0] or sizes[1] in (0, sizes[0]):
             share = labelled.agg(F.coalesce(F.avg("class"), F.lit(0.0))).first()[0]
