@@ -229,3 +229,26 @@ def test_license_notices(spark):
     assert [(r.doc, r.license) for r in found] == [(1, "MIT"), (2, "Apache-2.0")]
     assert found[0].passage == notice and (found[0].begin, found[0].end) == (2, 2 + len(notice))
     assert 0.9 < found[0].coverage <= 1 and found[1].coverage == 1
+
+
+def test_license_versions_are_told_apart():
+    grant = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by " \
+            "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        grant.format("program", "General Public License", "2"): "GPL-2.0",
+        grant.format("program", "General Public License", "3"): "GPL-3.0",
+        grant.format("library", "Lesser General Public License", "2.1"): "LGPL-2.1",
+        grant.format("program", "Lesser General Public License", "3"): "LGPL-3.0",
+        grant.format("program", "Affero General Public License", "3"): "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "Released under the MIT License.": "MIT",
+        "Released under the Foo License.": None,
+        "Some words. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+    }
+    found = LicenseScanner()._scan_batch(pa.record_batch({"doc": list(range(len(texts))), "text": list(texts)}))
+    assert list(zip(found["doc"].to_pylist(), found["license"].to_pylist())) == [
+        (i, name) for i, name in enumerate(texts.values()) if name]

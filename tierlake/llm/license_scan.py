@@ -8,6 +8,8 @@ tells how much of it is there, and where.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,13 +61,22 @@ def align(notice: np.ndarray, words: np.ndarray, shift: int, band: int) -> list[
     return pairs[::-1]
 
 
+def contains(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of a phrase stand side by side in a text."""
+    return len(words) >= len(phrase) and bool(
+        (np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
+
+
 class LicenseScanner:
-    """An index of notices. Its size depends on them alone; a scan needs no shuffle."""
+    """An index of notices. Its size depends on them alone; a scan needs no shuffle. Of a notice's words, those in square
+    brackets must all be there for it to be found."""
 
     def __init__(self, notices=NOTICES, least_coverage: float = 0.8, band: int = 8):
         self.names, self.least, self.band = [name for name, _ in notices], least_coverage, band
         words = find_words(*text_bytes(pa.array([text for _, text in notices])))
         self.notices = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
+        self.needed = [[find_words(*text_bytes(pa.array([phrase]))).hashes for phrase in re.findall(r"\[(.*?)\]", text)]
+                       for _, text in notices]
         found = [(*pair, n) for n, notice in enumerate(self.notices) for pair in zip(*fingerprints(notice))]
         found.sort()
         self.keys, self.places, self.owners = (np.array(c, t) for c, t in zip(zip(*found), (np.uint64, int, int)))
@@ -88,7 +99,8 @@ class LicenseScanner:
                 if last is None or shift > last + self.band // 2:
                     last = shift
                     pairs = align(self.notices[n], hashes, shift, self.band)
-                    if len(pairs) >= self.least * len(self.notices[n]):
+                    if len(pairs) >= self.least * len(self.notices[n]) and all(
+                            contains(hashes[pairs[0][1] : pairs[-1][1] + 1], phrase) for phrase in self.needed[n]):
                         found.append((len(pairs), n, pairs[0][1], pairs[-1][1]))
         kept: list[tuple[int, float, int, int]] = []
         for matched, n, begin, end in sorted(found, key=lambda x: (-x[0], x[1], x[2])):
