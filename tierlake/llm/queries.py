@@ -14,6 +14,7 @@ from tierlake.llm.line_dedup import drop_shared_lines
 from tierlake.llm.mixing import Mix
 from tierlake.llm.near_copies import near_copy_classes
 from tierlake.llm.passage_dedup import repeated_passages
+from tierlake.llm.target_sampling import rank_by_target
 from tierlake.llm.top_vectors import top_inner_products
 from tierlake.llm.toxicity import ToxicityModel
 from tierlake.llm.vector_dedup import near_copy_vectors
@@ -112,3 +113,8 @@ def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_copy_vectors(table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
                         (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the tenth that is drawn by it."""
+    return rank_by_target(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
