@@ -160,7 +160,7 @@ class BytePairColumns:
             encoder = sent.value.encoder
             return pa.array([encoder.decode(row) for row in _rows(ids)], pa.string())
 
-        self._sent = sent
+        self.vocabulary = sent
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "string")
 
@@ -183,7 +183,7 @@ class BytePairColumns:
         new = {ids.lower(), decoded.lower()}
         kept = [f for f in docs.schema.fields if f.name.lower() not in new]
         schema = StructType([*kept, StructField(ids, ArrayType(IntegerType())), StructField(decoded, StringType())])
-        sent = self._sent
+        sent = self.vocabulary
 
         def convert(batches):
             for part in (part for batch in batches for part in slices(batch, text)):

@@ -13,6 +13,7 @@ from tierlake.llm.license_scan import LicenseScanner
 from tierlake.llm.line_dedup import drop_shared_lines
 from tierlake.llm.mixing import Mix
 from tierlake.llm.near_copies import near_copy_classes
+from tierlake.llm.packing import pack_documents
 from tierlake.llm.passage_dedup import repeated_passages
 from tierlake.llm.target_sampling import rank_by_target
 from tierlake.llm.top_vectors import top_inner_products
@@ -118,3 +119,8 @@ def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and its rank among the tenth that is drawn by it."""
     return rank_by_target(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of 1,024 tokens."""
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer_file())
