@@ -167,12 +167,15 @@ def test_unified_transactions_rule(spark, lake_rows, hot_keys):
     for u, t, s, m, w in lake_rows:
         if (u, t) in want and want[(u, t)][0] == "hot":
             continue
-        # Latest write first, then the smaller values in column order, NULL last.
-        rank = (-w, s is None, s or 0, m is None, m or "")
+        # Latest write first, then the smaller values in column order, NULL smallest.
+        rank = (-w, s is not None, s or 0, m is not None, m or "")
         if (u, t) not in want or rank < want[(u, t)][3]:
             want[(u, t)] = ("lake", s, m, rank)
     assert got == {k: v[:3] for k, v in want.items()}
     assert list(unified_transactions(hot_df, lake_df).columns) == [*HOT_TRANSACTION_COLUMNS, "source"]
+    # A report on fewer columns sees the same copies.
+    assert {(r.user_id, r.transaction_id): r.merchant
+            for r in unified_transactions(hot_df, lake_df, ["merchant"]).collect()} == {k: v[2] for k, v in got.items()}
 
 
 column_ttls = st.lists(

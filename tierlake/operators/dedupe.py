@@ -22,11 +22,13 @@ def pick_one_per_key(
     keys: Sequence[str],
     order: Sequence[Column],
     drop_null_keys: bool = True,
+    null_smallest: bool = False,
 ) -> DataFrame:
     """One row per key: the first row by ``order``.
 
-    Remaining ties are broken by all other columns, so the choice is
-    repeatable, and identical repeats count once. Rows with a NULL key part are
+    Remaining ties go to the smallest values of all other columns in turn (NULL
+    last, or first with ``null_smallest``), so the choice is repeatable, and
+    identical repeats count once. Rows with a NULL key part are
     dropped (``drop_null_keys``) rather than gathered into one group.
     """
     if drop_null_keys:
@@ -35,14 +37,15 @@ def pick_one_per_key(
             term = F.col(k).isNotNull()
             cond = term if cond is None else cond & term
         df = df.where(cond)
-    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+    rest = [F.col(c).asc_nulls_first() if null_smallest else F.col(c).asc_nulls_last()
+            for c in df.columns if c not in keys]
     w = Window.partitionBy(*keys).orderBy(*order, *rest)
     return df.withColumn("__pick", F.row_number().over(w)).where("__pick = 1").drop("__pick")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str, null_smallest: bool = False) -> DataFrame:
     """One row per key: the latest ``ts`` (ties broken by the other columns)."""
-    return pick_one_per_key(df, keys, [F.col(ts).desc_nulls_last()])
+    return pick_one_per_key(df, keys, [F.col(ts).desc_nulls_last()], null_smallest=null_smallest)
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:

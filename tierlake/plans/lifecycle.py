@@ -239,7 +239,7 @@ def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) ->
         return []
     lake_days = stored.where(F.col("transaction_day").isin(candidates))
     kept = lake_days.join(incoming.select(*TRANSACTION_KEYS), TRANSACTION_KEYS, "left_anti")
-    merged = latest_per_key(kept, TRANSACTION_KEYS, "written_at").unionByName(incoming)
+    merged = latest_per_key(kept, TRANSACTION_KEYS, "written_at", null_smallest=True).unionByName(incoming)
     # Staged first, under the work root: the rewrite must not read the
     # partitions it replaces.
     staged = new_path(spark, "late_row_merge_stage")
@@ -534,8 +534,8 @@ h AS (SELECT user_id, transaction_id, transaction_day, transaction_date, session
       WHERE transaction_day IN (SELECT transaction_day FROM scope)),
 a AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY user_id, transaction_id
-          ORDER BY written_at DESC NULLS LAST, transaction_day, transaction_date, session_id, amount, merchant,
-                   ttl_seconds) AS rn
+          ORDER BY written_at DESC NULLS LAST, transaction_day NULLS FIRST, transaction_date NULLS FIRST,
+                   session_id NULLS FIRST, amount NULLS FIRST, merchant NULLS FIRST, ttl_seconds NULLS FIRST) AS rn
         FROM archived_transactions) WHERE rn = 1)
 SELECT * FROM h
 UNION ALL

@@ -45,21 +45,19 @@ def unified_transactions(hot_txn: DataFrame, archive: DataFrame, columns: list[s
     A key stored hot takes all values from the hot row (``source`` 'hot');
     otherwise the archive row, status NULL (``source`` 'lake'). Identical
     archive repeats count once; differing copies resolve to the latest
-    written_at. Expiry is not applied.
+    written_at, then to the smallest values in column order (NULL smallest).
+    Expiry is not applied.
 
-    ``columns`` limits the output to the keys, ``source`` and those columns;
-    only they (and written_at) are read, so a report that needs three columns
-    does not scan ten.
+    ``columns`` limits the output to the keys, ``source`` and those columns.
+    All columns are read even so, because each can decide which copy wins:
+    every report on the tiers sees the same copy.
     """
-    keep = HOT_TRANSACTION_COLUMNS if columns is None else [
-        c for c in HOT_TRANSACTION_COLUMNS if c in TRANSACTION_KEYS or c == "written_at" or c in columns
-    ]
-    hot_rows = hot_txn.select(*keep).withColumn("source", F.lit("hot"))
-    lake_cols = [F.lit(None).cast("string").alias(c) if c == "status" else F.col(c) for c in keep]
+    hot_rows = hot_txn.select(*HOT_TRANSACTION_COLUMNS).withColumn("source", F.lit("hot"))
+    lake_cols = [F.lit(None).cast("string").alias(c) if c == "status" else F.col(c) for c in HOT_TRANSACTION_COLUMNS]
     lake_rows = archive.select(*lake_cols).withColumn("source", F.lit("lake"))
     both = hot_rows.unionByName(lake_rows)
     picked = pick_one_per_key(
-        both, TRANSACTION_KEYS, [F.col("source").asc(), F.col("written_at").desc_nulls_last()]
+        both, TRANSACTION_KEYS, [F.col("source").asc(), F.col("written_at").desc_nulls_last()], null_smallest=True
     )
     if columns is None:
         return picked
@@ -358,8 +356,9 @@ WITH both_tiers AS (
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY user_id, transaction_id
-    ORDER BY source, written_at DESC NULLS LAST, transaction_day, transaction_date, session_id,
-             amount, merchant, status, ttl_seconds) AS rn
+    ORDER BY source, written_at DESC NULLS LAST, transaction_day NULLS FIRST, transaction_date NULLS FIRST,
+             session_id NULLS FIRST, amount NULLS FIRST, merchant NULLS FIRST, status NULLS FIRST,
+             ttl_seconds NULLS FIRST) AS rn
   FROM both_tiers) WHERE rn = 1
 """
 
