@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duckdb_rows
-from tierlake.plans import joins, kv, landing, lifecycle, reads, tiers
+from tierlake.plans import joins, kv, landing, lifecycle, reads, reports, retention, tiers
 
 from tierlake.streaming import jobs as streams
 
@@ -73,6 +73,13 @@ CASES = [
     ("upsert_batch_settle", kv.upsert_batch_settle, kv.UPSERT_BATCH_SETTLE_SQL),
     ("keyed_table_write", kv.keyed_table_write, kv.KEYED_TABLE_WRITE_SQL),
     ("kv_state_as_of", kv.kv_state_as_of, kv.KV_STATE_AS_OF_SQL),
+    ("purchase_session_attribution", reports.purchase_session_attribution, reports.PURCHASE_SESSION_ATTRIBUTION_SQL),
+    ("session_duration_by_app_version", reports.session_duration_by_app_version,
+     reports.SESSION_DURATION_BY_APP_VERSION_SQL),
+    ("merchant_spelling_map", reports.merchant_spelling_map, reports.MERCHANT_SPELLING_MAP_SQL),
+    ("expire_archived_rows", retention.expire_archived_rows, retention.EXPIRE_ARCHIVED_ROWS_SQL),
+    ("user_erasure", retention.user_erasure, retention.USER_ERASURE_SQL),
+    ("export_backfill", retention.export_backfill, retention.EXPORT_BACKFILL_SQL),
 ]
 
 

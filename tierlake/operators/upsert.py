@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tierlake.session import new_path, remove_path, work_root
 from tierlake.sinks.files import parquet_partitioned
+from tierlake.sinks.replace import finish_replacements, replace_partitions
 
 BUCKET_COLUMN = "key_bucket"
 # Beside the buckets; readers skip names that begin with an underscore.
@@ -86,9 +87,11 @@ def upsert_into(spark: SparkSession, path: str, settled: DataFrame, keys: Sequen
     merged and replaced (dynamic partition overwrite); every other bucket's
     files stay as they are, so the cost follows the batch, not the table. The
     merged buckets are staged under the work root first, because a write may
-    not read the partitions it replaces. Repeating an upsert changes nothing.
+    not read the partitions it replaces. Repeating an upsert changes nothing,
+    and an upsert that was stopped while it replaced buckets is finished first.
     """
     work_root(spark)
+    finish_replacements(spark, path)
     # Settled once, so that every step sees the same batch.
     batch = settled.withColumn(BUCKET_COLUMN, key_bucket(keys, stored_buckets(spark, path))).checkpoint()
     # One row per touched bucket: bounded by their number.
@@ -100,6 +103,6 @@ def upsert_into(spark: SparkSession, path: str, settled: DataFrame, keys: Sequen
     merged = upsert(current, batch.select(*current.columns), keys)
     staged = new_path(spark, "upsert_stage")
     parquet_partitioned(merged, staged, [BUCKET_COLUMN], one_file_per_partition=False, mode="errorifexists")
-    parquet_partitioned(spark.read.parquet(staged), path, [BUCKET_COLUMN], one_file_per_partition=False)
+    replace_partitions(spark, path, staged, BUCKET_COLUMN, touched)
     remove_path(spark, staged)
     return len(touched)

@@ -34,6 +34,7 @@ from tierlake.sinks.files import parquet_append as append_files
 from tierlake.sinks.files import parquet_create as create_dataset
 from tierlake.sinks.files import json_write as write_json
 from tierlake.sinks.files import parquet_partitioned, parquet_single_file as write_one_file
+from tierlake.sinks.replace import finish_replacements, replace_partitions
 from tierlake.sources.files import json_scan as read_json
 from tierlake.sources.files import read_if_there
 
@@ -222,8 +223,10 @@ def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) ->
     rows are staged once, and only days whose content differs from the lake
     (by row count and checksum) are replaced, through dynamic partition
     overwrite; all other days are never rewritten. The hot rows are read once:
-    what arrives during the merge waits for the next one.
+    what arrives during the merge waits for the next one. A merge that was
+    stopped while it replaced days is finished from its staged rows first.
     """
+    finish_replacements(spark, lake_path)
     stored = read_if_there(spark, _select_schema(hot_rows, ARCHIVE_COLUMNS), lake_path)
     scope = stored.select("transaction_day").distinct()
     work_root(spark)
@@ -251,12 +254,8 @@ def merge_late_rows(spark: SparkSession, lake_path: str, hot_rows: DataFrame) ->
     ).select("transaction_day", F.col("a.n").isNull().alias("emptied")).collect()
     days = sorted(r["transaction_day"] for r in changed)
     if days:
-        parquet_partitioned(staged_rows.where(F.col("transaction_day").isin(days)), lake_path,
-                            ["transaction_day"], one_file_per_partition=False)
-    # A dynamic overwrite leaves a day alone that has no rows left, so it gets an empty file.
-    for day in (r["transaction_day"] for r in changed if r["emptied"]):
-        staged_rows.drop("transaction_day").limit(0).write.mode("overwrite").parquet(
-            f"{lake_path}/transaction_day={day.isoformat()}")
+        replace_partitions(spark, lake_path, staged, "transaction_day", days,
+                           [r["transaction_day"] for r in changed if r["emptied"]])
     remove_path(spark, staged)
     return days
 

@@ -423,17 +423,16 @@ SELECT DISTINCT * FROM ({typed_lake_sessions_sql()})
 WHERE user_id IS NOT NULL AND session_id IS NOT NULL
 """
 
+UNIFIED_SESSIONS_SQL = f"""
+SELECT user_id, session_id, session_start FROM user_sessions
+UNION ALL
+SELECT user_id, session_id, min(session_start) FROM ({_LAKE_SESSION_ROWS_SQL})
+WHERE session_start IS NOT NULL AND (user_id, session_id) NOT IN (SELECT (user_id, session_id) FROM user_sessions)
+GROUP BY user_id, session_id
+"""
+
 LATEST_SESSIONS_PER_USER_SQL = f"""
-WITH lk AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id, session_id
-      ORDER BY session_start, session_date, ip_address, mac_address, session_end, user_agent) AS rn
-    FROM ({_LAKE_SESSION_ROWS_SQL}) WHERE session_start IS NOT NULL) WHERE rn = 1),
-s AS (
-  SELECT user_id, session_id, session_start FROM user_sessions
-  UNION ALL
-  SELECT user_id, session_id, session_start FROM lk
-  WHERE (user_id, session_id) NOT IN (SELECT (user_id, session_id) FROM user_sessions))
+WITH s AS ({UNIFIED_SESSIONS_SQL})
 SELECT user_id, session_id, session_start, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY session_start DESC, session_id DESC) AS rank
   FROM s) WHERE rank <= 3

@@ -23,6 +23,7 @@ HOST_OPTION = "spark.cassandra.connection.host"
 PORT_OPTION = "spark.cassandra.connection.port"
 READ_CONSISTENCY_OPTION = "spark.cassandra.input.consistency.level"
 WRITE_CONSISTENCY_OPTION = "spark.cassandra.output.consistency.level"
+TTL_OPTION = "spark.cassandra.output.ttl"
 PUSHDOWN_OPTION = "pushdown"
 
 # Consistency levels a read may ask for.
@@ -93,15 +94,17 @@ class Store:
         opts.update({k: str(v) for k, v in read_options.items()})
         return spark.read.format(self.format).options(**opts).load()
 
-    def append(self, df: DataFrame, table: str, **write_options: str) -> None:
-        """Write ``df`` into ``table`` of this store.
+    def append(self, df: DataFrame, table: str, ttl_seconds: int | None = None, **write_options: str) -> None:
+        """Write ``df`` into ``table`` of this store; with ``ttl_seconds`` the store purges the rows after that time.
 
         A keyed store applies each row as an upsert by its primary key (a row
         with an existing key replaces the stored values). A file-backed store
-        only adds files; use :func:`tierlake.operators.upsert.upsert_into` on
-        a keyed table there to get the same replace-by-key behaviour.
+        only adds files and purges nothing; :func:`tierlake.sinks.store.upsert_rows`
+        gives both the same replace-by-key behaviour.
         """
         opts = self.table_options(table)
+        if ttl_seconds is not None:
+            opts[TTL_OPTION] = str(ttl_seconds)
         opts.update({k: str(v) for k, v in write_options.items()})
         df.write.format(self.format).mode("append").options(**opts).save()
 
