@@ -79,6 +79,9 @@ CASES = [
     ("merchant_spelling_map", reports.merchant_spelling_map, reports.MERCHANT_SPELLING_MAP_SQL),
     ("expire_archived_rows", retention.expire_archived_rows, retention.EXPIRE_ARCHIVED_ROWS_SQL),
     ("user_erasure", retention.user_erasure, retention.USER_ERASURE_SQL),
+    ("stream_hourly_totals_watermarked", streams.stream_hourly_totals_watermarked,
+     streams.STREAM_HOURLY_TOTALS_WATERMARKED_SQL),
+    ("stream_record_purchases", streams.stream_record_purchases, streams.STREAM_RECORD_PURCHASES_SQL),
     ("export_backfill", retention.export_backfill, retention.EXPORT_BACKFILL_SQL),
 ]
 
