@@ -24,6 +24,9 @@ from tierlake.session import work_root
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 25, 5
 COORDINATES = BANDS * BAND_ROWS
+#: Signatures travel with the low byte of each hash. Two bytes are equal by chance once in 256 times, which raises an
+#: estimate by less than 0.001 where it matters; five in a row make a band.
+SIGNATURE_TYPE = np.uint8
 #: Keys of 16 bytes that may be sent to every task.
 BROADCAST_KEYS = 500_000
 #: Texts of a band that meet those of another part at a time.
@@ -112,12 +115,12 @@ def _sign(batches):
             some = pa.array(some)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc").take(some), part.column("version").take(some), *map(pa.array, sums),
-                 pa.array([row.tobytes() for row in rows], pa.binary())],
+                 pa.array([row.tobytes() for row in rows.astype(SIGNATURE_TYPE)], pa.binary())],
                 ["doc", "version", "set1", "set2", "signature"])
 
 
 def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, COORDINATES) for x in (left, right))
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), SIGNATURE_TYPE).reshape(-1, COORDINATES) for x in (left, right))
     return pa.array((a == b).mean(axis=1))
 
 
@@ -166,7 +169,7 @@ def _meet(least: float):
             if (classes == classes[0]).all():
                 continue
             a, b = _sides(group)
-            rows = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
+            rows = np.frombuffer(b"".join(group["signature"].to_pylist()), SIGNATURE_TYPE).reshape(-1, COORDINATES)
             same, met = _agreements(rows[a], rows[b], group["number"][0].as_py())
             # A pair is looked at in the first band that it shares.
             near = (same >= least * COORDINATES) & ~met & (classes[a][:, None] != classes[b][None, :])
@@ -224,7 +227,7 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.min(F.struct("doc", "version")).alias("first"), F.first("signature").alias("signature")
     ).select("set1", "set2", "first.doc", "first.version", "signature").checkpoint()
 
-    width = 4 * BAND_ROWS
+    width = BAND_ROWS * np.dtype(SIGNATURE_TYPE).itemsize
     text_key = F.struct("doc", "version")
 
     def banded(frame: DataFrame, *columns: str) -> DataFrame:
