@@ -45,7 +45,7 @@ def test_pieces_join_to_the_whole_text_s_ids(vocabulary):
 
     with open(vocabulary, encoding="utf-8") as f:
         definition = f.read()
-    whole, encoder, draw = Tokenizer.from_str(definition), bpe.BytePairEncoder(definition, piece_bytes=64), random.Random(1)
+    whole, encoder, draw = Tokenizer.from_str(definition), bpe.BytePairEncoder(bpe.read_vocabulary(definition), piece_bytes=64), random.Random(1)
     parts = ["a", "aab", "' ", "'", "'re", "s", " ", "  ", "\n\n", "é", "the", "ing", "<|endoftext|>", "<|endo", "!", "1",
              "\xa0", "日本", "x" * 50, " " * 40, "\x1c"]
     for _ in range(500):
@@ -83,6 +83,23 @@ def test_shared_lines(spark):
     assert drop_shared_lines(documents(spark, [])).count() == 0
 
 
+def test_shared_lines_of_random_texts_and_a_long_one(spark):
+    draw = random.Random(2)
+    some = [f"{' ' * (i % 2)}Line number {i}" for i in range(30)] + ["", "short"]
+    rows = [(i, "\n".join(draw.choices(some, k=draw.randint(1, 12)))) for i in range(80)]
+    # A long text must take time in proportion to its lines: some seconds, not hours.
+    rows.append((99, "\n".join(f"line number {i}" for i in range(200_000))))
+    owners = {}
+    for i, text in rows:
+        for key in {line.strip().lower() for line in text.split("\n")}:
+            owners.setdefault(key, i)
+    got = {r.doc_id: r for r in drop_shared_lines(documents(spark, rows)).collect()}
+    for i, text in rows:
+        lines = text.split("\n")
+        kept = [line for line in lines if len(line.strip()) < 10 or owners[line.strip().lower()] == i]
+        assert (got[i].text, got[i].n_lines, got[i].n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+
+
 def test_signatures_estimate_similarity():
     base = prose(1, 2000)
     cells, first = shingles(pa.array([" ".join(base), " ".join(base[:1800] + prose(2, 200)), "one two", ""]))

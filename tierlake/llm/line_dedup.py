@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.session import new_path
+
 SPACES = " \t\n\v\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -25,7 +27,9 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     are replaced. A null or empty text is one empty line. Rows with the same id are one document: a line that
     only they share stays in each. A row without an id keeps its lines and makes no other row lose any.
 
-    Only hashes of lines (128 bits) travel to be counted; the texts move once, to meet the line numbers to drop.
+    Only hashes of lines (128 bits) travel to be counted; the texts move once, to meet the line numbers to drop. The
+    hashes that documents share are written to the session's shared folder before lines meet them, so that adaptive
+    execution can deal a very common line to several tasks.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = docs.where(F.col(doc_id).isNotNull()).select(
@@ -37,6 +41,9 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         hashed.groupBy("h1", "h2").agg(F.countDistinct("doc").alias("docs"), F.min("doc").alias("owner"))
         .where(F.col("docs") >= min_docs).select("h1", "h2", "owner")
     )
+    path = new_path(docs.sparkSession, "shared-lines")
+    shared.write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
     dropped = (
         hashed.join(shared, ["h1", "h2"]).where(F.col("doc") != F.col("owner"))
         .groupBy("doc", "version").agg(F.collect_set("at").alias("dropped"))
@@ -47,8 +54,9 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     all_lines = F.split(F.coalesce(docs[text], F.lit("")), "\n")
     numbers = F.sequence(F.lit(0), F.size(all_lines) - 1)
     kept = F.array_except(numbers, dropped["dropped"])
-    left = F.when(dropped["dropped"].isNull(), docs[text]).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n"))
+    # The outer function's only task is to split a text once, and not again for every line.
+    rest = F.transform(F.array(all_lines), lambda lines: F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    left = F.when(dropped["dropped"].isNull(), docs[text]).otherwise(rest[0])
     same = [docs[c] for c in docs.columns if c.lower() not in (text.lower(), "n_lines", "n_dropped")]
     order = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     return joined.select(
