@@ -38,23 +38,28 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def read_vocabulary(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The tokens and the added tokens in the JSON text of a tokenizer file of byte-level BPE, with their ids."""
+    file = json.loads(definition)
+    model, split = file["model"], file.get("pre_tokenizer") or {}
+    if (model.get("type"), split.get("type"), split.get("add_prefix_space")) != ("BPE", "ByteLevel", False) \
+            or file.get("normalizer"):
+        raise ValueError("only byte-level BPE without normalising is supported")
+    added = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
+    letters = _byte_letters()
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("merges must be numbered in the order in which they apply")
+    return {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items() if token not in added}, added
+
+
 class BytePairEncoder:
-    """Encoder and decoder for a tokenizer file of byte-level BPE. ``definition`` is the file's JSON text."""
+    """Encoder and decoder for the tokens that :func:`read_vocabulary` finds in a file."""
 
-    def __init__(self, definition: str, piece_bytes: int = PIECE_BYTES, threads: int = 2):
+    def __init__(self, tokens: tuple[dict[bytes, int], dict[str, int]], piece_bytes: int = PIECE_BYTES, threads: int = 2):
         import tiktoken
 
-        file = json.loads(definition)
-        model, split = file["model"], file.get("pre_tokenizer") or {}
-        if (model.get("type"), split.get("type"), split.get("add_prefix_space")) != ("BPE", "ByteLevel", False) \
-                or file.get("normalizer"):
-            raise ValueError("only byte-level BPE without normalising is supported")
-        added = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
-        letters = _byte_letters()
-        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items() if token not in added}
-        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
-        if merged != sorted(merged):
-            raise ValueError("merges must be numbered in the order in which they apply")
+        ranks, added = tokens
         self.core = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
         self.piece_bytes, self.threads = piece_bytes, threads
         self.added = [t.encode() for t in added]
@@ -128,14 +133,15 @@ class BytePairEncoder:
 
 
 class _Vocabulary:
-    """Sent to the tasks as text. A Python worker builds the encoder once and lets go of it with the broadcast."""
+    """Sent to the tasks as tokens and their ids. A Python worker builds the encoder once, from those alone, and lets go of
+    it with the broadcast."""
 
     def __init__(self, definition: str, piece_bytes: int):
-        self.definition, self.piece_bytes = definition, piece_bytes
+        self.tokens, self.piece_bytes = read_vocabulary(definition), piece_bytes
 
     @functools.cached_property
     def encoder(self) -> BytePairEncoder:
-        return BytePairEncoder(self.definition, self.piece_bytes)
+        return BytePairEncoder(self.tokens, self.piece_bytes)
 
 
 class BytePairColumns:
