@@ -82,6 +82,8 @@ CASES = [
     ("stream_hourly_totals_watermarked", streams.stream_hourly_totals_watermarked,
      streams.STREAM_HOURLY_TOTALS_WATERMARKED_SQL),
     ("stream_record_purchases", streams.stream_record_purchases, streams.STREAM_RECORD_PURCHASES_SQL),
+    ("restore_purged_transactions", retention.restore_purged_transactions, retention.RESTORE_PURGED_TRANSACTIONS_SQL),
+    ("weekly_user_retention", reports.weekly_user_retention, reports.WEEKLY_USER_RETENTION_SQL),
     ("export_backfill", retention.export_backfill, retention.EXPORT_BACKFILL_SQL),
 ]
 

@@ -45,7 +45,9 @@ def colocated_hot_join(spark: SparkSession, data_dir: str, buckets: int | None =
 
     Both tables are laid out in the same number of buckets hashed on
     (user_id, session_id) and sorted by them, so the sort-merge join reads
-    matching buckets side by side: no exchange of rows and no sort. Pass
+    matching buckets side by side: no exchange of rows and no sort.
+    Transactions outside any session match nothing and would share one bucket
+    for each user, so they are left out of the layout and added afterwards. Pass
     ``tables`` (transactions, sessions) to join catalog tables laid out
     earlier; otherwise both are laid out first. The bucket count defaults to
     the session's shuffle partition count; choose it so a bucket of the
@@ -55,11 +57,14 @@ def colocated_hot_join(spark: SparkSession, data_dir: str, buckets: int | None =
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         tag = uuid.uuid4().hex[:10]
         names = []
-        for table in ("user_transactions", "user_sessions"):
+        alone = F.col("session_id").isNull()
+        for table, rows in (("user_transactions", hot(spark, data_dir, "user_transactions").where(~alone)),
+                            ("user_sessions", hot(spark, data_dir, "user_sessions"))):
             name = f"{table}_by_session_{tag}"
-            bucketed_table(hot(spark, data_dir, table), name, SESSION_KEYS, n, new_path(spark, name))
+            bucketed_table(rows, name, SESSION_KEYS, n, new_path(spark, name))
             names.append(name)
-        tables = (names[0], names[1])
+        joined = key_join(spark.table(names[0]), spark.table(names[1]), SESSION_KEYS, colocated=True)
+        return joined.unionByName(hot(spark, data_dir, "user_transactions").where(alone), allowMissingColumns=True)
     return key_join(spark.table(tables[0]), spark.table(tables[1]), SESSION_KEYS, colocated=True)
 
 

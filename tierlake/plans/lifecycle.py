@@ -272,33 +272,28 @@ def late_row_merge(spark: SparkSession, data_dir: str, out: str | None = None) -
 # ---------------------------------------------------------------- archive and expiry
 
 
-def archive_rows(spark: SparkSession, rows: DataFrame, predicate: Column, history: str,
-                 snapshot: bool = True) -> DataFrame:
-    """Copy rows where ``predicate`` holds to ``history``, verify, return the rest.
+def archive_rows(spark: SparkSession, rows: DataFrame, predicate: Column, history: str, keys: Sequence[str]) -> DataFrame:
+    """Copy rows where ``predicate`` holds to ``history``, verify the copy, return the rows that it doesn't hold.
 
-    The copy is checked against the selected rows (count and checksum) before
-    anything is returned; a mismatch raises. Rows whose predicate is NULL stay.
+    The history is checked against the stored rows of its ``keys`` (count and checksum) before anything is returned; a
+    mismatch raises. Rows whose predicate is NULL stay.
 
-    A live store can change between the copy and the rows returned (a pending
-    row turning completed would be in neither), so with ``snapshot`` the input
-    is first checkpointed to the session's checkpoint folder and every step
-    reads that one snapshot. Turn it off only for inputs that cannot change.
+    A live store can change meanwhile. What is returned depends on what the history holds, not on the predicate, so a row
+    that finishes after the copy stays, and no snapshot of the store is needed.
     """
-    if snapshot:
-        work_root(spark)
-        rows = rows.checkpoint(eager=True)
-    chosen = rows.where(predicate)
-    create_dataset(chosen, history)
-    if row_checksum(spark.read.parquet(history).select(*rows.columns)) != row_checksum(chosen):
+    create_dataset(rows.where(predicate), history)
+    copied = spark.read.schema(rows.schema).parquet(history)
+    if row_checksum(copied.select(*rows.columns)) != row_checksum(
+            rows.where(predicate).join(copied.select(*keys), list(keys), "left_semi").select(*rows.columns)):
         raise RuntimeError(f"archive at {history} does not hold exactly the selected rows")
-    return rows.where(~F.coalesce(predicate, F.lit(False)))
+    return rows.join(copied.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 
 def archive_completed(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Archive completed hot transactions and return the rows that stay hot."""
     history = history or new_path(spark, "completed_history")
     txn = hot(spark, data_dir, "user_transactions")
-    return archive_rows(spark, txn, F.col("status") == F.lit("completed"), history)
+    return archive_rows(spark, txn, F.col("status") == F.lit("completed"), history, TRANSACTION_KEYS)
 
 
 def ttl_expire(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AT) -> DataFrame:
@@ -468,15 +463,19 @@ def add_column(spark: SparkSession, data_dir: str, since: str = "2026-03-10") ->
 
     The typed lake sessions become a catalog table, the table gains the column
     with ``ALTER TABLE ... ADD COLUMNS``, and the newer hot sessions are
-    inserted with their values.
+    inserted with their values. The catalog forgets the table afterwards; its
+    files stay and are what is returned.
     """
     name = f"sessions_{uuid.uuid4().hex[:10]}"
     old = typed_lake_sessions(lake(spark, data_dir, "lake_sessions")).where(keys_present("user_id", "session_id"))
-    old.write.option("path", new_path(spark, name)).format("parquet").saveAsTable(name)
+    path = new_path(spark, name)
+    old.write.option("path", path).format("parquet").saveAsTable(name)
     spark.sql(f"ALTER TABLE {name} ADD COLUMNS (app_version STRING)")
     newer = hot(spark, data_dir, "user_sessions").where(F.col("session_start") >= instant(f"{since}T00:00:00Z"))
     newer.select(*HOT_SESSION_COLUMNS).write.insertInto(name)
-    return spark.table(name).select(*HOT_SESSION_COLUMNS)
+    schema = spark.table(name).schema
+    spark.sql(f"DROP TABLE {name}")
+    return spark.read.schema(schema).parquet(path).select(*HOT_SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- JSON Lines copies

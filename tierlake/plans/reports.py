@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.operators.asof import asof_join
@@ -58,6 +58,25 @@ def merchant_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
         "merchant", F.col("best.trimmed").alias("canonical"), "export_rows", "archive_rows")
 
 
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who first started a session in a given week, how many started one in each later week.
+
+    Weeks begin on Monday, UTC; sessions come from both tiers. A user's many sessions become one row per week before the
+    user's first week is sought, so a heavy user weighs no more than the weeks in the data.
+    """
+    days = F.floor(F.unix_micros("session_start") / F.lit(1440 * MINUTE))
+    # Day 0, 1 January 1970, was a Thursday.
+    weeks = session_starts(spark, data_dir).where(F.col("session_start").isNotNull()).select(
+        "user_id", F.floor((days + 3) / 7).alias("week")).distinct()
+    weeks = weeks.withColumn("cohort", F.min("week").over(Window.partitionBy("user_id")))
+    active = weeks.groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    # One row per pair of weeks from here on.
+    whole = F.max(F.when(F.col("week") == F.col("cohort"), F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return active.select(F.date_from_unix_date((F.col("cohort") * 7 - 3).cast("int")).alias("cohort_week"),
+                         (F.col("week") - F.col("cohort")).cast("int").alias("weeks_later"), "active_users",
+                         whole.alias("cohort_users"))
+
+
 # Result SQL: plain-SQL statements of what the jobs above return, over the tables registered under their own names.
 
 PURCHASE_SESSION_ATTRIBUTION_SQL = f"""
@@ -87,3 +106,12 @@ t AS (SELECT folded, trimmed, row_number() OVER (PARTITION BY folded ORDER BY su
       FROM s GROUP BY folded, trimmed)
 SELECT s.merchant, t.trimmed AS canonical, s.export_rows, s.archive_rows FROM s JOIN t ON s.folded = t.folded AND t.place = 1
 """
+
+WEEKLY_USER_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', session_start)) AS DATE) AS week
+           FROM ({UNIFIED_SESSIONS_SQL}) WHERE session_start IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+n AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, count(*) AS active_users, any_value(cohort_users) AS cohort_users
+FROM w JOIN c USING (user_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week
+"""

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tierlake.functions.parse import ID_PATTERN, text_id
 from tierlake.functions.sql_rules import sql_id
 from tierlake.functions.ttl import instant
+from tierlake.operators.dedupe import latest_per_key
 from tierlake.operators.upsert import settle_batch
 from tierlake.plans.landing import TYPED_TRANSACTION_LANDING_SQL, classify_transactions, land
 from tierlake.plans.lifecycle import SNAPSHOT_AT
+from tierlake.plans.tiers import TIER_UNION_TRANSACTIONS_SQL
 from tierlake.plans.tables import (
     ARCHIVE_COLUMNS,
     HOT_TRANSACTION_COLUMNS,
@@ -69,6 +71,28 @@ def expire_archived_rows(spark: SparkSession, data_dir: str, written_at: str = S
     return store.table(spark, "user_transactions").select(*HOT_TRANSACTION_COLUMNS)
 
 
+def restore_purged(spark: SparkSession, store: Store, archive: DataFrame, since: dt.date, written_at: str | dt.datetime,
+                   ttl_seconds: int, consistency: str | None = None) -> None:
+    """Write archived transactions of the days from ``since`` on that the store no longer has back into it, to live for
+    ``ttl_seconds``. Stored rows stay as they are, and a second run finds nothing to restore."""
+    stored = store.table(spark, "user_transactions").select(*TRANSACTION_KEYS)
+    # All days are settled first: the copy that wins may lie on an earlier day.
+    rows = latest_per_key(archive.select(*ARCHIVE_COLUMNS), TRANSACTION_KEYS, "written_at", null_smallest=True)
+    purged = rows.where(F.col("transaction_day") >= F.lit(since)).join(stored, TRANSACTION_KEYS, "left_anti").withColumns({
+        "status": F.lit(None).cast("string"), "written_at": instant(written_at), "ttl_seconds": F.lit(ttl_seconds).cast("int")})
+    upsert_rows(spark, store, "user_transactions", purged.select(*HOT_TRANSACTION_COLUMNS), TRANSACTION_KEYS, ttl_seconds,
+                consistency)
+
+
+def restore_purged_transactions(spark: SparkSession, data_dir: str, since: str = "2026-03-02", written_at: str = SNAPSHOT_AT,
+                                ttl_seconds: int = 604_800, consistency: str = "LOCAL_QUORUM") -> DataFrame:
+    """Bring purged purchases of the last 30 days back from the archive for a week; return the hot table after that."""
+    store = writable_store(spark, hot_store(data_dir, spark), "user_transactions", TRANSACTION_KEYS)
+    restore_purged(spark, store, lake(spark, data_dir, "archived_transactions"), dt.date.fromisoformat(since), written_at,
+                   ttl_seconds, consistency)
+    return store.table(spark, "user_transactions").select(*HOT_TRANSACTION_COLUMNS)
+
+
 # ---------------------------------------------------------------- erasure of a user
 
 # Tables with rows of users, in both tiers.
@@ -173,6 +197,14 @@ SELECT * EXCLUDE (due) REPLACE (
   CASE WHEN due THEN 604800 ELSE ttl_seconds END AS ttl_seconds) FROM d
 """
 
+# Keys that the hot tier lacks are those whose winning copy comes from the lake.
+RESTORE_PURGED_TRANSACTIONS_SQL = f"""
+SELECT * FROM user_transactions
+UNION ALL
+SELECT * EXCLUDE (source) REPLACE (TIMESTAMPTZ '2026-04-01 00:00:00+00' AS written_at, 604800 AS ttl_seconds)
+FROM ({TIER_UNION_TRANSACTIONS_SQL}) WHERE source = 'lake' AND transaction_day >= DATE '2026-03-02'
+"""
+
 
 def _erasure_sql(table: str) -> str:
     text = table.startswith("lake_")
