@@ -64,6 +64,9 @@ def colocated_hot_join(spark: SparkSession, data_dir: str, buckets: int | None =
             bucketed_table(rows, name, SESSION_KEYS, n, new_path(spark, name))
             names.append(name)
         joined = key_join(spark.table(names[0]), spark.table(names[1]), SESSION_KEYS, colocated=True)
+        # The join knows its files and buckets by now, so the catalog may forget the tables.
+        for name in names:
+            spark.sql(f"DROP TABLE {name}")
         return joined.unionByName(hot(spark, data_dir, "user_transactions").where(alone), allowMissingColumns=True)
     return key_join(spark.table(tables[0]), spark.table(tables[1]), SESSION_KEYS, colocated=True)
 

@@ -28,6 +28,7 @@ from tierlake.plans.tables import (
     lake,
     typed_lake_sessions,
 )
+from tierlake.session import work_root
 
 AMOUNT_SUM = "decimal(22,2)"
 
@@ -307,12 +308,15 @@ def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each device links its users to the device's least user id (a star, never
     all pairs), and the connected components of those links are the groups.
-    Users with a device but no sharing form groups of one.
+    Users with a device but no sharing form groups of one. The least ids are
+    checkpointed before users meet them, so that adaptive execution can deal
+    the users of a very common device to several tasks.
     """
+    work_root(spark)
     hot_s = hot(spark, data_dir, "user_sessions").select("user_id", "mac_address")
     lake_s = lake(spark, data_dir, "lake_sessions").select(text_id("user_id").alias("user_id"), "mac_address")
     use = hot_s.unionByName(lake_s).where(keys_present("user_id", "mac_address")).distinct()
-    hub = use.groupBy("mac_address").agg(F.min("user_id").alias("hub"))
+    hub = use.groupBy("mac_address").agg(F.min("user_id").alias("hub")).checkpoint()
     edges = use.join(hub, "mac_address").select(F.col("user_id").alias("src"), F.col("hub").alias("dst"))
     groups = connected_components(edges)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
