@@ -26,38 +26,51 @@ from tierlake.session import new_path, remove_path
 BATCH_BYTES = 4 << 20
 
 
+#: Texts in a language of the corpus take 2 to 5 bits a byte under its model, others 16 or more. Texts of fewer bytes than
+#: ``SHORT_BYTES`` show too little to tell.
+FOREIGN_BITS, SHORT_BYTES = 14, 20
+
+
 def _in_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: without text or without a letter."""
+    """Drop documents that are in no language of the corpus: without a letter, or unlike all that its labels teach.
+
+    Null and empty texts go, repeated rows all stay. If no document has a label, every text with a letter stays.
+    """
     _in_small_batches(spark)
-    found = LanguageModel.fit(docs).detect(spark, docs["text"])
-    return docs.where(found["lang"] != UNDETERMINED)
+    model = LanguageModel.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = model.detect(spark, docs["text"])
+    known = (found["bits_per_byte"] < FOREIGN_BITS) | (F.octet_length(docs["text"]) < SHORT_BYTES)
+    return docs.where((found["lang"] != UNDETERMINED) & known)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that another document has too, and documents that have no other lines."""
+    """Drop lines that a document of a smaller id has too, and documents that have no other lines. Rows without an id
+    keep their lines."""
     kept = drop_shared_lines(docs)
     left = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
     return _sized(kept.where(left).select(*docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, that of the smallest id. Rows without an id all stay."""
     _in_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: documents lose words, or come a second time."""
+    """Bring the sources to their target weights: documents lose words, or come a second time. A null source is one too."""
     _in_small_batches(spark)
     return _sized(Mix(docs, block_words=512).documents())
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text; ``text`` becomes what the ids decode to."""
+    """Encode every text; ``text`` becomes what the ids decode to. Null texts have no ids and become empty."""
     _in_small_batches(spark)
     codec = BytePairColumns(spark, tokenizer_file())
     coded = codec.round_trip(docs.select("doc_id", "lang", "source", "text"), decoded="text")
