@@ -18,11 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.plans import joins, kv, landing, lifecycle, reads, tiers
+from tierlake.plans import joins, kv, landing, lifecycle, reads, reports, retention, tiers
 from tierlake.session import build_session
 from tierlake.streaming import jobs as streams
 
-_MODULES = (reads, joins, landing, lifecycle, tiers, kv, streams)
+_MODULES = (reads, reports, retention, joins, landing, lifecycle, tiers, kv, streams)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
