@@ -223,10 +223,10 @@ def test_upsert_into_rewrites_only_touched_buckets(spark, scratch):
     table = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v long")
     path = f"{scratch}/kv"
     write_keyed_table(table, path, ["k"], 16)
-    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*/*.parquet")}
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/key_bucket=*/*.parquet")}
     batch = spark.createDataFrame([("k7", 700)], "k string, v long")
     assert upsert_into(spark, path, batch, ["k"]) == 1
-    after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/*/*.parquet")}
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/key_bucket=*/*.parquet")}
     changed = {os.path.dirname(f) for f in before if after.get(f) != before[f]}
     changed |= {os.path.dirname(f) for f in after if f not in before}
     assert len(changed) == 1
