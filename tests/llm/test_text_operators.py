@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tierlake.llm import bpe
+from tierlake.llm import bpe, near_copies
 from tierlake.llm.grams import segments
 from tierlake.llm.language_id import LanguageModel
 from tierlake.llm.license_scan import LicenseScanner
@@ -166,6 +167,33 @@ def test_copies_among_many_texts_from_one_template(spark):
     assert {r.doc: r.class_id for r in near_copy_classes(documents(spark, rows)).collect()} == dict(enumerate(want))
 
 
+def test_near_copies_are_compared_once(spark, monkeypatch, tmp_path):
+    def noted(name):
+        compare, notes = getattr(near_copies, name), str(tmp_path / name)
+
+        def noting(left: pa.Array, right: pa.Array) -> pa.Array:
+            with open(notes, "a") as f:
+                f.writelines(f"{hash_of(a)} {hash_of(b)}\n" for a, b in zip(left.to_pylist(), right.to_pylist()))
+            return compare(left, right)
+
+        return noting
+
+    hash_of = lambda x: hashlib.sha256(x if isinstance(x, bytes) else x.encode()).hexdigest()
+    for name in ("_similarity", "_agreement"):
+        monkeypatch.setattr(near_copies, name, noted(name))
+    template, rows = prose(40, 300), []
+    for i in range(40):
+        words = list(template)
+        for at in random.Random(i).sample(range(300), 1 + i % 6):
+            words[at] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    near_copy_classes(documents(spark, rows)).collect()
+    texts, signed = (Counter((tmp_path / name).read_text().splitlines()) for name in ("_similarity", "_agreement"))
+    assert set(texts.values()) == {1}
+    # Once with the ends of their bands, and once with what is most like those.
+    assert set(signed.values()) <= {1, 2}
+
+
 def test_languages_of_texts_not_learned_from(spark):
     english = "the cat and the dog are in this house with all of them when it rains on that day".split()
     german = "der hund und die katze sind in diesem haus mit allen wenn es an dem tag regnet nicht".split()
@@ -225,6 +253,12 @@ def test_mix_meets_its_targets(spark):
     assert Mix(docs.limit(0)).report().count() == 0 and Mix(docs.limit(0)).documents().count() == 0
 
 
+def test_mix_reads_its_plan_without_python_workers(spark):
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 30)), "ab"[i % 2]) for i in range(9)], "doc_id long, text string, source string")
+    counts = Mix(docs).slots._jdf.queryExecution().analyzed().toString()
+    assert "LocalRelation" in counts and "LogicalRDD" not in counts
+
+
 def test_passages_survive_insertions(spark):
     passage, filler = prose(50, 60), [prose(60 + i, 80) for i in range(4)]
     rows = [(1, " ".join(filler[0] + passage)), (2, " ".join(["Inserted"] + filler[1] + [w.upper() for w in passage] + filler[2])),

@@ -11,7 +11,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.words import mix
@@ -78,9 +78,9 @@ class Mix:
         goals = targets(sizes, np.resize(np.array(weights, float), len(sizes)), share * sizes.sum(), most)
         # Bins of about ``bin_words`` keep any task's share of a large source small.
         bins = {r["source"]: max(1, -(-int(r["size"]) // bin_words)) for r in found}
-        plan = spark.createDataFrame(
-            [(i, r["source"], int(r["size"]), float(goals[i]), bins[r["source"]]) for i, r in enumerate(found)],
-            "number int, source string, source_size long, target double, bins long")
+        plan = _small_table(
+            spark, [(i, r["source"], int(r["size"]), float(goals[i]), bins[r["source"]]) for i, r in enumerate(found)],
+            number=pa.int32(), source=pa.string(), source_size=pa.int64(), target=pa.float64(), bins=pa.int64())
         binned = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).select(
             "number", "doc", "version", "size", "source_size", "target",
             F.pmod(F.xxhash64("doc", "version"), "bins").alias("bin"))
@@ -109,7 +109,8 @@ class Mix:
             counts = draw.multinomial(slots, np.full(shards, 1 / shards))
             rows += [(int(i), int(blocks[i]), shard, int(end - n), int(n))
                      for shard, (n, end) in enumerate(zip(counts, np.cumsum(counts))) if n]
-        counts = spark.createDataFrame(rows, "number int, blocks long, shard int, first long, slots long")
+        counts = _small_table(spark, rows, number=pa.int32(), blocks=pa.int64(), shard=pa.int32(), first=pa.int64(),
+                              slots=pa.int64())
 
         def map_slots(batches):
             for batch in batches:
@@ -162,6 +163,13 @@ class Mix:
         return joined.select(*[cut.alias(c) if c.lower() == text.lower() else docs[c] for c in docs.columns])
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
+    """Rows made here, as part of the plan. Given as tuples, they would need Python workers of their own on every
+    executor, which stay there beside those that work on texts."""
+    values = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(columns.values())]
+    return spark.createDataFrame(pa.table(values, names=[*columns]))
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The words in the spans, with the white space between them; a line feed where words are left out."""
     out = []

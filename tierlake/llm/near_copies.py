@@ -255,7 +255,9 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     hubs = ranked.groupBy("band").agg(
         F.max(F.struct("central", "text")).alias("hub"), F.min("text").alias("low"), F.max("text").alias("high"),
         F.count("*").alias("texts")).where("texts > 3 and hub.text != low and hub.text != high")
-    with_hubs = shares(ranked.join(hubs, "band").select(F.col("text").alias("a"), F.col("hub.text").alias("b")))
+    # Written before it is filtered: a filter moves below the comparison and makes each task run it twice, in two workers.
+    with_hubs = shares(ranked.join(hubs, "band").select(
+        F.col("text").alias("a"), F.col("hub.text").alias("b"))).checkpoint()
     margin = 4 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
     judged = with_ends.unionByName(with_hubs).where(F.col("share") >= similarity - margin).distinct().checkpoint()
     unsure = judged.where(F.col("share") < similarity + margin)
@@ -272,7 +274,9 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .where(F.arrow_udf(_similarity, "double")("text_a", "text_b") >= similarity)
     )
     links = judged.where(F.col("share") >= similarity + margin).select("a", "b").unionByName(compared.select("a", "b"))
-    classes = connected_components(links.select(F.col("a.doc").alias("src"), F.col("b.doc").alias("dst")))
+    # Links are read in both directions and for their nodes; written once, they cost one comparison of the texts.
+    links = links.select(F.col("a.doc").alias("src"), F.col("b.doc").alias("dst")).checkpoint()
+    classes = connected_components(links)
     named = sets.withColumnRenamed("doc", "node").join(classes, "node", "left").select(
         "set1", "set2", F.col("node").alias("doc"), "version", "signature",
         F.coalesce("component", "node").alias("class_id")).checkpoint()
@@ -299,7 +303,7 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     )
     joined = (
         asked.join(bodies_of(asked), ["doc", "version"]).repartition(*_MEETING).sortWithinPartitions(*_MEETING)
-        .mapInArrow(_meet_exactly(similarity), "class_id long, label long")
+        .mapInArrow(_meet_exactly(similarity), "class_id long, label long").checkpoint()
     )
     joined = connected_components(joined.select(F.col("class_id").alias("src"), F.col("label").alias("dst"))).withColumnRenamed(
         "node", "class_id")
