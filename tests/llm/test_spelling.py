@@ -24,7 +24,7 @@ def near(a: str, b: str) -> bool:
 def some_words(letters: str, count: int, longest: int, seed: int) -> list[str]:
     draw = random.Random(seed)
     words = {"".join(draw.choices(letters, k=draw.randint(1, longest))) for _ in range(count)}
-    for word in list(words):
+    for word in sorted(words):
         cut = draw.randrange(len(word))
         words.add(word[:cut] + draw.choice(letters) + word[cut + draw.randint(0, 1) :])
     return sorted(words)
