@@ -37,6 +37,22 @@ def test_watermark_survives_restarts(spark, scratch, stops):
     assert got == {(1, 3): one, (1, 20): one, (1, 1): one, (1, 18): one, (2, 9): one, (2, 7): one}
 
 
+def test_running_stream_reads_its_log_only_at_the_start(spark, scratch, monkeypatch):
+    reads = []
+    read = jobs.read_if_there
+    monkeypatch.setattr(jobs, "read_if_there", lambda spark, schema, path: reads.append(path) or read(spark, schema, path))
+    schema = "transaction_date timestamp, amount decimal(12,2)"
+    os.mkdir(f"{scratch}/feed")
+    # No rows, no time, then rows that the watermark has passed in a batch of their own, and one that it hasn't.
+    for rows in ([], [None], [at(3, 1)], [at(1, 1), at(1, 2)], [None], [at(1, 5), at(3, 0)]):
+        frame = spark.createDataFrame([(t, Decimal("1.50")) for t in rows], schema)
+        frame.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    source = jobs.stream_table(spark, f"{scratch}/feed", schema, max_files=1)
+    jobs.run_until_drained(jobs.start_watermarked_totals(source, f"{scratch}/log", f"{scratch}/checkpoint"))
+    assert reads == [f"{scratch}/log"]
+    assert {r.window_start for r in jobs.hourly_totals(spark, f"{scratch}/log").collect()} == {at(3, 1), at(3, 0)}
+
+
 def test_records_are_written_once_for_any_batches(spark, scratch):
     schema = "user_id long, transaction_id long, transaction_date timestamp, transaction_day date, amount decimal(12,2)"
     rows = [(u, i, at(d, 1), dt.date(2026, 3, d), a and Decimal(a)) for i, (u, d, a) in enumerate(

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -229,7 +229,7 @@ def start_watermarked_totals(rows: DataFrame, out: str, checkpoint: str, delay:
     stays fixed within a batch, and a row is dropped when its window ends at or before it. Each batch logs its totals and
     each window's latest time under its batch id. So the watermark comes from the log: it survives restarts, and a
     replayed batch sees the same one. (Dropped rows are older than the watermark, so they can't move it.) A running
-    query remembers it and reads no more than its own batch's log.
+    query learns it from the rows as it writes them, and reads the log only when it starts.
     """
     spark = rows.sparkSession
     latest: dict[int, int | None] = {}  # up to and with a batch, in microseconds
@@ -242,11 +242,11 @@ def start_watermarked_totals(rows: DataFrame, out: str, checkpoint: str, delay:
         windows = batch.withColumn("window", F.window("transaction_date", "1 hour"))
         if before is not None:
             windows = windows.where(F.col("window.end") > F.timestamp_micros(F.lit(before)) - F.expr(f"INTERVAL {delay}"))
-        log = f"{out}/batch={batch_id}"
         newest = F.max(F.unix_micros("transaction_date")).alias("latest")
-        _window_sums(windows, newest).coalesce(1).write.mode("overwrite").parquet(log)
-        own = read_if_there(spark, "latest bigint", log).agg(F.max("latest")).first()[0]
-        latest[batch_id] = max((t for t in (before, own) if t is not None), default=None)
+        written = Observation()
+        sums = _window_sums(windows, newest).coalesce(1).observe(written, F.max("latest").alias("latest"))
+        sums.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        latest[batch_id] = max((t for t in (before, written.get["latest"]) if t is not None), default=None)
 
     return (
         rows.writeStream.foreachBatch(write)
