@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
+from tierlake.llm import vector_dedup
 from tierlake.llm.top_vectors import top_inner_products
 from tierlake.llm.vector_dedup import near_copy_vectors
 
@@ -47,3 +49,29 @@ def test_near_copy_vectors(spark):
     assert all(got[i][0] <= want[i][0] for i in want)
     assert sum(got[i][1] != want[i][1] for i in want) <= 2
     assert near_copy_vectors(table.limit(0)).count() == 0
+
+
+def test_near_copy_vectors_with_repeated_and_missing_ids(spark):
+    a, b, c = [1.0, 0.0, 0.0, 0.0], [1.0, 0.1, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, c), (None, a), (4, None), (4, a), (5, [None, 1.0, 0.0, 0.0]), (6, [1.0, 0.0])]
+    found = near_copy_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 3, 1), (1, 3, 1), (2, 3, 1), (2, 4, 1), (3, 4, 1), (4, 0, 4), (4, 3, 1), (5, 0, 5), (6, 0, 6)]
+
+
+def test_groups_of_one_length_share_a_rotation(monkeypatch):
+    made, rotation = [], vector_dedup.rotation
+    monkeypatch.setattr(vector_dedup, "rotation", lambda length, number: made.append(length) or rotation(length, number))
+    keys = ["length", "band", "key", "p", "q"]
+
+    def batch(length, key, p, q):
+        """Rows 0 and 1 are alike and in different parts if there are two; row 2 is unlike them."""
+        unit = np.eye(length)[[0, 0, 1]]
+        same = dict(zip(keys, (length, 0, key, p, q)))
+        return pa.RecordBatch.from_pylist([
+            same | {"id": 10 * key + i, "part": (p, q, q)[i], "copies": i + 1, "unit": unit[i].tolist(), "keys": [key]} for i in range(3)])
+
+    groups = [batch(8, 1, 0, 0), batch(8, 2, 0, 0), batch(8, 3, 0, 1), batch(16, 4, 0, 0), batch(16, 5, 0, 1)]
+    found = [b.to_pylist() for b in vector_dedup.group_links(groups, keys, 0.95)]
+    assert found == [[{"id": 10 * k, "label": 10 * k, "n": 2}, {"id": 10 * k + 1, "label": 10 * k, "n": 1}] for k in range(1, 6)]
+    assert made == [8, 16]

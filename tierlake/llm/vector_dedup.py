op9_embedding_copies: make the rotation once per task

Symptom: op9_embedding_copies spent most of its time in Python, comparing the vectors of many small buckets.
Evidence: A profile showed that almost half of that time went into making the same random rotation again for every bucket. Vectors of an undivided bucket were also rotated twice.
Fix: A task makes the rotation once for each vector length and rotates an undivided bucket once. Ids and band keys are unpacked only for buckets that hold links.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 396 -> 311 s, shuffle 1.51 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 3386 -> 1533 s, shuffle 23.21 -> 20.10 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 65 -> 43 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 421 -> 305 s, shuffle 1.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -9,6 +9,7 @@ reaches the threshold are computed exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +48,11 @@ def band_keys(unit: np.ndarray, bits: int, bands: int) -> np.ndarray:
     return mix(np.stack(packed, axis=1)).view(np.int64)
 
 
-def linked(unit_a: np.ndarray, unit_b: np.ndarray, cosine: float) -> np.ndarray:
-    """Rows of a x rows of b: whether their cosine reaches ``cosine``. Vectors have length 1."""
+def linked(unit_a: np.ndarray, unit_b: np.ndarray, turn: np.ndarray, cosine: float) -> np.ndarray:
+    """Rows of a x rows of b: whether their cosine reaches ``cosine``. Vectors have length 1; ``turn`` rotates them."""
     length = unit_a.shape[1]
-    turn = rotation(length, 0)
-    a, b = unit_a @ turn.T, unit_b @ turn.T
+    a = unit_a @ turn.T
+    b = a if unit_b is unit_a else unit_b @ turn.T
     signs = np.where(a > 0, 1.0, -1.0) / math.sqrt(length)
     factor = np.einsum("ij,ij->i", signs, a)  # how much of each vector its signs keep
     estimate = (signs @ b.T) / factor[:, None]
@@ -75,6 +76,38 @@ def _labels(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
         labels = fresh
 
 
+def group_links(batches: Iterable[pa.RecordBatch], keys: list[str], cosine: float) -> Iterator[pa.RecordBatch]:
+    """For each row with links in its group: ``id``, ``label`` (the least id that they reach) and ``n`` (how many rows it
+    links with that share no earlier band).
+
+    Batches are sorted by ``keys``, by length first, so the rotation is made once for each length.
+    """
+    turn = np.empty((0, 0))
+    for group in sorted_groups(batches, keys):
+        band, p, q = (group[c][0].as_py() for c in ("band", "p", "q"))
+        unit = matrix(group["unit"])
+        if len(turn) != unit.shape[1]:
+            turn = rotation(unit.shape[1], 0)
+        if p == q:
+            links = linked(unit, unit, turn, cosine)
+            np.fill_diagonal(links, False)
+        else:
+            part = group["part"].to_numpy()
+            a, b = np.flatnonzero(part == p), np.flatnonzero(part == q)
+            links = np.zeros((len(unit), len(unit)), bool)
+            links[np.ix_(a, b)] = linked(unit[a], unit[b], turn, cosine)
+        if not links.any():
+            continue
+        links |= links.T
+        ids, copies, signs = group["id"].to_numpy(), group["copies"].to_numpy(), matrix(group["keys"])
+        labels = _labels(links, ids)
+        for before in range(band):  # a pair counts in the first band that it shares
+            links &= signs[:, before][:, None] != signs[:, before][None, :]
+        some = links.any(axis=1) | (labels != ids)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[some]), pa.array(labels[some]), pa.array((links @ copies)[some])], ["id", "label", "n"])
+
+
 def near_copy_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", cosine: float = 0.95,
                       part_rows: int = 1024) -> DataFrame:
     """For each row ``id``, ``n_links`` (other rows with a cosine of at least ``cosine``) and ``component_id`` (the
@@ -119,31 +152,9 @@ def near_copy_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str =
                      F.greatest("part", "other").alias("q"))
     keys = ["length", "band", "key", "p", "q"]
 
-    def compare(batches):
-        for group in sorted_groups(batches, keys):
-            band, p, q = (group[c][0].as_py() for c in ("band", "p", "q"))
-            ids, copies, part = (group[c].to_numpy() for c in ("id", "copies", "part"))
-            unit, signs = matrix(group["unit"]), matrix(group["keys"])
-            a, b = np.flatnonzero(part == p), np.flatnonzero(part == q)
-            found = linked(unit[a], unit[b], cosine)
-            if p == q:
-                found |= found.T
-                np.fill_diagonal(found, False)
-            if not found.any():
-                continue
-            links = np.zeros((len(ids), len(ids)), bool)
-            links[np.ix_(a, b)] = found
-            links |= links.T
-            labels = _labels(links, ids)
-            for before in range(band):  # a pair counts in the first band that it shares
-                links &= signs[:, before][:, None] != signs[:, before][None, :]
-            some = links.any(axis=1) | (labels != ids)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[some]), pa.array(labels[some]), pa.array((links @ copies)[some])], ["id", "label", "n"])
-
     found = (
         met.join(signed.select("id", "copies", "unit", "keys"), "id").repartition(*keys).sortWithinPartitions(*keys)
-        .mapInArrow(compare, "id long, label long, n long").checkpoint()
+        .mapInArrow(lambda batches: group_links(batches, keys, cosine), "id long, label long, n long").checkpoint()
     )
     classes = connected_components(found.where("id != label").select(F.col("id").alias("src"), F.col("label").alias("dst")))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
