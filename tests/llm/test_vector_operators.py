@@ -69,9 +69,21 @@ def test_groups_of_one_length_share_a_rotation(monkeypatch):
         unit = np.eye(length)[[0, 0, 1]]
         same = dict(zip(keys, (length, 0, key, p, q)))
         return pa.RecordBatch.from_pylist([
-            same | {"id": 10 * key + i, "part": (p, q, q)[i], "copies": i + 1, "unit": unit[i].tolist(), "keys": [key]} for i in range(3)])
+            same | {"id": 10 * key + i, "part": (p, q, q)[i], "copies": i + 1, "unit": unit[i].tolist(), "earlier": [i]} for i in range(3)])
 
     groups = [batch(8, 1, 0, 0), batch(8, 2, 0, 0), batch(8, 3, 0, 1), batch(16, 4, 0, 0), batch(16, 5, 0, 1)]
     found = [b.to_pylist() for b in vector_dedup.group_links(groups, keys, 0.95)]
     assert found == [[{"id": 10 * k, "label": 10 * k, "n": 2}, {"id": 10 * k + 1, "label": 10 * k, "n": 1}] for k in range(1, 6)]
     assert made == [8, 16]
+
+
+def test_pairs_link_in_the_first_band_that_they_share():
+    keys = ["length", "band", "key", "p", "q"]
+    # All are alike. In an earlier band rows 0 and 1 met, and so did rows 2 and 3.
+    for p, q in ((0, 0), (0, 1)):
+        rows = [dict(zip(keys, (2, 1, 7, p, q))) | {"id": i, "part": (p, q)[i % 2], "copies": 1, "unit": [1.0, 0.0], "earlier": [i // 2]}
+                for i in range(4)]
+        found = [r for b in vector_dedup.group_links([pa.RecordBatch.from_pylist(rows)], keys, 0.95) for r in b.to_pylist()]
+        links = {0: (2, 3), 1: (2, 3), 2: (0, 1), 3: (0, 1)} if p == q else {0: (3,), 1: (2,), 2: (1,), 3: (0,)}
+        assert [(r["id"], r["n"]) for r in found] == [(i, len(links[i])) for i in range(4)]
+        assert [r["label"] for r in found] == ([0, 0, 0, 0] if p == q else [0, 1, 1, 0])

op9_embedding_copies: compare a pair only in the first band that it shares

Symptom: op9_embedding_copies worked out the cosine of two similar vectors again in every band that they share, and in both directions.
Evidence: Timing the steps of a comparison showed half of the time in exact cosines, over one million for three of the 22 bands. Only those of a pair's first shared band counted.
Fix: Pairs that met in an earlier band are left out before their cosine is worked out, and each pair is looked at once. A copy of a vector carries only its keys of earlier bands.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 396 -> 311 s, shuffle 1.51 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 3386 -> 1533 s, shuffle 23.21 -> 20.10 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 65 -> 43 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 421 -> 305 s, shuffle 1.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -48,8 +48,13 @@ def band_keys(unit: np.ndarray, bits: int, bands: int) -> np.ndarray:
     return mix(np.stack(packed, axis=1)).view(np.int64)
 
 
-def linked(unit_a: np.ndarray, unit_b: np.ndarray, turn: np.ndarray, cosine: float) -> np.ndarray:
-    """Rows of a x rows of b: whether their cosine reaches ``cosine``. Vectors have length 1; ``turn`` rotates them."""
+def linked(unit_a: np.ndarray, unit_b: np.ndarray, met_a: np.ndarray, met_b: np.ndarray, turn: np.ndarray,
+           cosine: float) -> np.ndarray:
+    """Rows of a x rows of b: whether their cosine reaches ``cosine`` and they have not met before.
+
+    Vectors have length 1; ``turn`` rotates them. Rows have met if they are equal in a column of ``met_a`` and ``met_b``.
+    If b is a itself, each pair is looked at once and stands above the diagonal only.
+    """
     length = unit_a.shape[1]
     a = unit_a @ turn.T
     b = a if unit_b is unit_a else unit_b @ turn.T
@@ -57,10 +62,15 @@ def linked(unit_a: np.ndarray, unit_b: np.ndarray, turn: np.ndarray, cosine: flo
     factor = np.einsum("ij,ij->i", signs, a)  # how much of each vector its signs keep
     estimate = (signs @ b.T) / factor[:, None]
     error = DEVIATIONS * np.sqrt(np.maximum(1 / factor**2 - 1, 0) / max(1, length - 1))
+    near = estimate + error[:, None] >= cosine
+    i, j = np.nonzero(near | near.T if unit_b is unit_a else near)
+    if unit_b is unit_a:
+        i, j = i[i < j], j[i < j]
     out = np.zeros(estimate.shape, bool)
-    i, j = np.nonzero(estimate + error[:, None] >= cosine)
-    for at in range(0, len(i), 1 << 16):
-        p, q = i[at : at + (1 << 16)], j[at : at + (1 << 16)]
+    for at in range(0, len(i), 1 << 14):
+        p, q = i[at : at + (1 << 14)], j[at : at + (1 << 14)]
+        new = (met_a[p] != met_b[q]).all(axis=1)
+        p, q = p[new], q[new]
         out[p, q] = np.einsum("ij,ij->i", unit_a[p], unit_b[q]) >= cosine
     return out
 
@@ -77,33 +87,30 @@ def _labels(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def group_links(batches: Iterable[pa.RecordBatch], keys: list[str], cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each row with links in its group: ``id``, ``label`` (the least id that they reach) and ``n`` (how many rows it
-    links with that share no earlier band).
+    """For each row with new links in its group: ``id``, ``label`` (the least id that they reach) and ``n`` (how many rows
+    they lead to).
 
+    A pair is compared in the first band that it shares; ``earlier`` holds a row's keys in the bands before the group's.
     Batches are sorted by ``keys``, by length first, so the rotation is made once for each length.
     """
     turn = np.empty((0, 0))
     for group in sorted_groups(batches, keys):
-        band, p, q = (group[c][0].as_py() for c in ("band", "p", "q"))
-        unit = matrix(group["unit"])
+        p, q = (group[c][0].as_py() for c in ("p", "q"))
+        unit, earlier = matrix(group["unit"]), matrix(group["earlier"])
         if len(turn) != unit.shape[1]:
             turn = rotation(unit.shape[1], 0)
         if p == q:
-            links = linked(unit, unit, turn, cosine)
-            np.fill_diagonal(links, False)
+            links = linked(unit, unit, earlier, earlier, turn, cosine)
         else:
             part = group["part"].to_numpy()
             a, b = np.flatnonzero(part == p), np.flatnonzero(part == q)
             links = np.zeros((len(unit), len(unit)), bool)
-            links[np.ix_(a, b)] = linked(unit[a], unit[b], turn, cosine)
+            links[np.ix_(a, b)] = linked(unit[a], unit[b], earlier[a], earlier[b], turn, cosine)
         if not links.any():
             continue
         links |= links.T
-        ids, copies, signs = group["id"].to_numpy(), group["copies"].to_numpy(), matrix(group["keys"])
-        labels = _labels(links, ids)
-        for before in range(band):  # a pair counts in the first band that it shares
-            links &= signs[:, before][:, None] != signs[:, before][None, :]
-        some = links.any(axis=1) | (labels != ids)
+        ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
+        labels, some = _labels(links, ids), links.any(axis=1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids[some]), pa.array(labels[some]), pa.array((links @ copies)[some])], ["id", "label", "n"])
 
@@ -153,7 +160,9 @@ def near_copy_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str =
     keys = ["length", "band", "key", "p", "q"]
 
     found = (
-        met.join(signed.select("id", "copies", "unit", "keys"), "id").repartition(*keys).sortWithinPartitions(*keys)
+        met.join(signed.select("id", "copies", "unit", "keys"), "id")
+        .withColumn("earlier", F.slice("keys", F.lit(1), F.col("band"))).drop("keys")
+        .repartition(*keys).sortWithinPartitions(*keys)
         .mapInArrow(lambda batches: group_links(batches, keys, cosine), "id long, label long, n long").checkpoint()
     )
     classes = connected_components(found.where("id != label").select(F.col("id").alias("src"), F.col("label").alias("dst")))
